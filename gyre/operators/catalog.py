@@ -9,12 +9,12 @@ one cached product frame.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyre.functions import gid_digits, lenient_decimal, norm_option, optional_decimal, slug, strip_ws
 from gyre.functions.numbers import MONEY
+from gyre.operators.abbr import ABBR_MAX, merge_attribute, resolve_component
 from gyre.operators.allow_list import gift_gids
 
 # Option name of the placeholder option of simple products.
@@ -35,8 +35,6 @@ DEFAULT_GROUP = "Products"
 GIFT_GROUP = "Donation"
 PRICE_LIST = "Standard Selling"
 PRICE_CURRENCY = "CAD"
-# Longest abbreviation an attribute value may have.
-ABBR_MAX = 140
 
 
 def _nonempty(c: Column) -> Column:
@@ -277,23 +275,6 @@ def _component_key(s: Column) -> Column:
     return F.regexp_replace(F.substring(s, 1, 130), "[0-9]+$", "")
 
 
-def _resolve_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy abbreviation choice, in rank order, inside one collision component."""
-    pdf = pdf.sort_values("rank")
-    taken: set[str] = set()
-    out = []
-    for base in pdf["base"]:
-        abbr, i = base, 1
-        while abbr in taken:
-            suffix = str(i)
-            abbr = base[: ABBR_MAX - len(suffix)] + suffix
-            i += 1
-        taken.add(abbr)
-        out.append(abbr)
-    return pd.DataFrame({"attribute": pdf["attribute"].values, "value": pdf["value"].values,
-                         "abbr": out})
-
-
 def unique_abbr(values: DataFrame) -> DataFrame:
     """Abbreviation per (attribute, value), unique within the attribute.
 
@@ -313,45 +294,11 @@ def unique_abbr(values: DataFrame) -> DataFrame:
         "attribute", "value", F.col("base").alias("abbr"))
     resolved = (dirty.select("attribute", "value", "rank", "base", "_ck")
                 .groupBy("attribute", "_ck")
-                .applyInPandas(lambda pdf: _resolve_component(pdf.drop(columns=["_ck"])),
+                .applyInPandas(lambda pdf: resolve_component(pdf.drop(columns=["_ck"])),
                                "attribute string, value string, abbr string"))
     return clean_rows.unionByName(resolved)
 
 
-def _merge_attribute(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge rule for one attribute: keep existing values and abbreviations, append new ones."""
-    pdf = pdf.sort_values(["origin_rank", "rank"])
-    seen: set[str] = set()
-    taken: set[str] = set()
-    rows = []
-    n_existing = int((pdf["origin_rank"] == 0).sum())
-
-    def fresh(value: str) -> str:
-        b = (value or "")[:ABBR_MAX] or "v"
-        a, i = b, 1
-        while a in taken:
-            s = str(i)
-            a = b[: ABBR_MAX - len(s)] + s
-            i += 1
-        return a
-
-    for r in pdf.itertuples(index=False):
-        v = r.value
-        if not v or v.lower() in seen:
-            continue
-        seen.add(v.lower())
-        if r.origin_rank == 0 and r.abbr and r.abbr not in taken:
-            a = r.abbr
-        else:
-            a = fresh(v)
-        taken.add(a)
-        rows.append((r.attribute, v, a, "existing" if r.origin_rank == 0 else "new"))
-    out = pd.DataFrame(rows, columns=["attribute", "value", "abbr", "origin"])
-    out["position"] = range(len(out))
-    out["changed"] = len(out) != n_existing
-    return out
-
-
 def attribute_merge(existing: DataFrame, new_values: DataFrame) -> DataFrame:
     """Merge catalog values into existing attribute definitions.
 
@@ -368,7 +315,7 @@ def attribute_merge(existing: DataFrame, new_values: DataFrame) -> DataFrame:
                                            F.col("rank").cast("bigint").alias("rank"),
                                            F.lit(1).alias("origin_rank"))))
     return rows.groupBy("attribute").applyInPandas(
-        _merge_attribute,
+        merge_attribute,
         "attribute string, value string, abbr string, origin string, position long, changed boolean")
 
 

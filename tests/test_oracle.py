@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from gyre.plans import catalog, customers, gifts, members, quality, sales, store_orders
+from gyre.plans import catalog, customers, gifts, loads, members, quality, sales, store_orders
 from gyre.plans.oracle import ORACLE_SQL
 from tests.oracle import diff
 
 PLANS = {}
-for module in (store_orders, catalog, customers, gifts, members, quality, sales):
+for module in (store_orders, catalog, customers, gifts, members, quality, sales, loads):
     for name in ORACLE_SQL:
         if hasattr(module, name):
             PLANS[name] = getattr(module, name)

@@ -42,6 +42,17 @@ def only_loaded(gifts: DataFrame, erp_donations: DataFrame) -> DataFrame:
     return gifts.join(keys, cond, "left_semi")
 
 
+def customer_join_key(customer_id: Column, order_id: Column) -> Column:
+    """Join key on the store customer id that spreads guest rows out.
+
+    Guests have a blank id; joining on it would send every guest row to one
+    shuffle partition. Their key becomes a per-order value no customer id can
+    equal (it starts with a NUL character), so they spread evenly and match
+    nothing.
+    """
+    return F.when(customer_id != "", customer_id).otherwise(F.concat(F.lit("\u0000"), order_id))
+
+
 def contact_by_customer(erp_contacts: DataFrame) -> DataFrame:
     """Smallest contact name per non-blank store customer id."""
     return (erp_contacts
@@ -71,19 +82,16 @@ def contact_resolution(headers: DataFrame, erp_contacts: DataFrame) -> DataFrame
 
 def _resolve(kept: DataFrame, erp_contacts: DataFrame) -> DataFrame:
     contacts = contact_by_customer(erp_contacts)
-    store = kept.where(F.col("customer_id") != "")
-    guests = kept.where(F.col("customer_id") == "")
-    firsts = first_order_per_customer(store).select(F.col("_first").alias("order_id"),
-                                                    F.lit(True).alias("_is_first"))
-    s = (store.join(contacts, F.col("customer_id") == F.col("_cid"), "left")
-         .join(firsts, "order_id", "left")
-         .withColumn("action", F.when(F.col("existing_contact").isNotNull(), F.lit("reused"))
-                     .when(F.col("_is_first"), F.lit("created"))
-                     .otherwise(F.lit("reused_new")))
-         .drop("_cid", "_is_first"))
-    g = (guests.withColumn("existing_contact", F.lit(None).cast("string"))
-         .withColumn("action", F.lit("created")))
-    return s.unionByName(g)
+    firsts = first_order_per_customer(kept).select(F.col("_first").alias("order_id"),
+                                                   F.lit(True).alias("_is_first"))
+    key = customer_join_key(F.col("customer_id"), F.col("order_id"))
+    return (kept.join(contacts, key == F.col("_cid"), "left")
+            .join(firsts, "order_id", "left")
+            .withColumn("action", F.when(F.col("customer_id") == "", F.lit("created"))
+                        .when(F.col("existing_contact").isNotNull(), F.lit("reused"))
+                        .when(F.col("_is_first"), F.lit("created"))
+                        .otherwise(F.lit("reused_new")))
+            .drop("_cid", "_is_first"))
 
 
 def new_contact_name(key: Column) -> Column:
@@ -118,11 +126,8 @@ def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: D
     gifts = O.gift_rows(kept, "fold", keep=["donor_email"])
     new = without_loaded(gifts, erp_donations)
     contacts = contact_by_customer(erp_contacts)
-    store = (new.where(F.col("donor_customer_id") != "")
-             .join(contacts, F.col("donor_customer_id") == F.col("_cid"), "left").drop("_cid"))
-    guests = new.where(F.col("donor_customer_id") == "").withColumn(
-        "existing_contact", F.lit(None).cast("string"))
-    both = store.unionByName(guests)
+    join_key = customer_join_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
+    both = new.join(contacts, join_key == F.col("_cid"), "left").drop("_cid")
     key = contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
     return (both
             .withColumn("contact_is_new", F.col("existing_contact").isNull())

@@ -55,8 +55,8 @@ def _customer_names(erp_customers: DataFrame) -> DataFrame:
 def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame) -> DataFrame:
     """One sales order per paid order with at least one resolved merchandise line.
 
-    Guest orders (no customer id) skip the customer join and take the guest
-    customer directly, so the null key never piles onto one shuffle partition.
+    Guest orders (no customer id) join on a per-order key that matches no
+    customer, so the null key never piles onto one shuffle partition.
     """
     resolved = (sales_order_lines(headers, lookup).where(F.col("resolved"))
                 .groupBy("order_id")
@@ -71,14 +71,13 @@ def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame
                    F.nullif(F.col("currency_code"), F.lit("")), F.lit("CAD")).alias("currency"))
     orders = paid.join(resolved, "order_id")
     names = _customer_names(erp_customers)
-    known = (orders.where(F.col("customer_id").isNotNull())
-             .join(names, F.col("customer_id") == F.col("_cid"), "left")
+    key = F.when(F.col("customer_id").isNotNull(), F.col("customer_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("order_id")))
+    named = (orders.join(names, key == F.col("_cid"), "left")
              .withColumn("customer", F.coalesce(F.col("_customer"), F.lit(GUEST_CUSTOMER))))
-    guests = orders.where(F.col("customer_id").isNull()).withColumn("customer", F.lit(GUEST_CUSTOMER))
     cols = ["shopify_order_id", "shopify_order_name", "customer", "transaction_date", "currency",
             "n_items", "total_amount"]
-    return (known.unionByName(guests, allowMissingColumns=True)
-            .withColumnRenamed("order_id", "shopify_order_id").select(*cols))
+    return named.withColumnRenamed("order_id", "shopify_order_id").select(*cols)
 
 
 def not_yet_written(sales: DataFrame, erp_sales_orders: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +68,15 @@ def _with_written(spark: SparkSession, root: str, out: str | None, name: str) ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a plan used by several writes (reliable checkpoint when configured)."""
+    """Compute a frame used by several branches once.
+
+    With a shared checkpoint folder configured this is a reliable checkpoint
+    (lineage cut, survives lost executors); otherwise the frame is persisted
+    in memory and on disk, and lost blocks are recomputed from lineage.
+    """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _append(df: DataFrame, out: str, name: str) -> None:
@@ -111,7 +117,7 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     """
     start = since or stored_cursor(spark, out) or O.DEFAULT_START
     orders = read_table(spark, root, "shop_orders")
-    headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
+    headers = materialize(O.current_headers(orders, read_table(spark, root, "gift_products")))
     if limit is not None:
         newest = O.newest_orders(O.current_orders(orders), limit).select("order_id")
         headers = headers.join(newest, "order_id", "left_semi")
@@ -178,7 +184,7 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
 def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
                         dry_run: bool = False) -> RunResult:
     """Member contacts and lifetime / monthly gifts not loaded yet (no tags)."""
-    members = M.member_rows(read_table(spark, root, "member_pages"))
+    members = materialize(M.member_rows(read_table(spark, root, "member_pages")))
     pledge = read_table(spark, root, "pledge_pages")
     plan = materialize(membership_plan(members, pledge, _with_written(spark, root, out, "erp_contacts"),
                                        _with_written(spark, root, out, "erp_donations")))
@@ -233,7 +239,7 @@ CUSTOMER_SYNC_COLUMNS = ["shopify_customer_id", "customer_name", "customer_type"
 def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
                       dry_run: bool = False) -> RunResult:
     """New store customers (with at least one order) and their shipping addresses."""
-    cur = K.current_customers(read_table(spark, root, "shop_customers"))
+    cur = materialize(K.current_customers(read_table(spark, root, "shop_customers")))
     orders = read_table(spark, root, "shop_orders")
     erp_customers = _with_written(spark, root, out, "erp_customers")
     plan_full = materialize(K.customer_sync_plan(cur, orders, erp_customers))
@@ -266,8 +272,8 @@ def customer_sync(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = None,
                              dry_run: bool = False) -> RunResult:
     """One sales order per paid order with resolvable merchandise lines, not yet written."""
-    headers = O.current_headers(read_table(spark, root, "shop_orders"),
-                                read_table(spark, root, "gift_products"))
+    headers = materialize(O.current_headers(read_table(spark, root, "shop_orders"),
+                                            read_table(spark, root, "gift_products")))
     lookup = C.item_lookup(read_table(spark, root, "erp_items"))
     customers = read_table(spark, root, "erp_customers")
     written = _with_written(spark, root, out, "erp_sales_orders")

@@ -100,12 +100,10 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     if made is not None:
         contacts = contacts.unionByName(made.select("name", "shopify_customer_id"))
     known = L.contact_by_customer(contacts)
-    store = (new.where(F.col("donor_customer_id") != "")
-             .join(known, F.col("donor_customer_id") == F.col("_cid"), "left").drop("_cid"))
-    guests = new.where(F.col("donor_customer_id") == "").withColumn(
-        "existing_contact", F.lit(None).cast("string"))
+    join_key = L.customer_join_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
+    both = new.join(known, join_key == F.col("_cid"), "left").drop("_cid")
     key = L.contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
-    planned = (store.unionByName(guests)
+    planned = (both
                .withColumn("contact_is_new", F.col("existing_contact").isNull())
                .withColumn("contact", F.coalesce(F.col("existing_contact"), L.new_contact_name(key)))
                .withColumn("contact_key", key)

@@ -7,8 +7,8 @@ WITH cp AS (
   SELECT 'gid://shopify/Product/' || product_id AS gid, coalesce(recurring, false) AS recurring FROM gift_products
 ), p AS (
   SELECT cp.*, g.gid IS NOT NULL AS is_gift, coalesce(g.recurring, false) AS is_recurring,
-         len(list_filter(coalesce(variants.edges, []), e -> e.node IS NOT NULL)) AS n_var,
-         list_filter(list_transform(coalesce(options, []), o -> coalesce(o.name, '')), n -> n <> 'Title') AS real_options,
+         len(list_filter(coalesce(variants.edges, []), lambda e: e.node IS NOT NULL)) AS n_var,
+         list_filter(list_transform(coalesce(options, []), lambda o: coalesce(o.name, '')), lambda n: n <> 'Title') AS real_options,
          regexp_replace(productType, '^\s+|\s+$', '', 'g') AS ptype
   FROM cp LEFT JOIN gifts g ON g.gid = cp.id
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,24 @@ def count_actions(parts: list[DataFrame], actions: list[str]) -> DataFrame:
         "action", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def count_entity_actions(parts: list[DataFrame], pairs: list[tuple[str, str]]) -> DataFrame:
-    """Count rows per (entity, action); absent pairs give 0."""
-    rows = reduce(DataFrame.unionByName, parts)
-    names = rows.sparkSession.createDataFrame(pairs, "entity string, action string")
-    counts = rows.groupBy("entity", "action").agg(F.count(F.lit(1)).alias("n"))
-    return names.join(counts, ["entity", "action"], "left").select(
-        "entity", "action", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+def hit(cond: Column) -> Column:
+    """1 for rows meeting ``cond``, else 0 (null counts as not met)."""
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def tally(df: DataFrame, sums: dict[tuple[str, ...], Column],
+          names: tuple[str, ...] = ("action",)) -> DataFrame:
+    """One row per counter, in the given order, from a single pass over ``df``.
+
+    ``sums`` maps each counter's name parts (one per column of ``names``) to
+    a per-row number to add up (use :func:`hit` to count rows meeting a
+    condition). Spark runs this as one partial-then-final aggregation, so the
+    rows behind several counters are read once, not once per counter.
+    """
+    cols = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"_c{i}")
+            for i, c in enumerate(sums.values())]
+    rows = F.array(*[
+        F.struct(*[F.lit(part).alias(n) for part, n in zip(key, names)], F.col(f"_c{i}").alias("n"))
+        for i, key in enumerate(sums)])
+    return df.agg(*cols).select(F.explode(rows).alias("_r")).select(
+        *[F.col(f"_r.{n}").alias(n) for n in names], F.col("_r.n").alias("n"))

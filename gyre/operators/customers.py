@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyre.functions import clean, country_fix, gid_digits, join_names, strip_ws
-from gyre.operators.counters import count_actions
+from gyre.operators.counters import hit, tally
 
 CUSTOMER_GROUP = "Individual"
 TERRITORY = "All Territories"
@@ -103,24 +103,36 @@ def customer_sync_plan(cur: DataFrame, orders: DataFrame, erp_customers: DataFra
     with_orders = customers_with_orders(cur, orders).select(F.col("customer_id").alias("_cid"))
     rows = customer_rows(cur).join(with_orders, F.col("shopify_customer_id") == F.col("_cid"),
                                    "left_semi")
-    new = new_customers(rows, erp_customers)
+    return new_customers(rows, erp_customers).withColumn("has_address", has_address())
+
+
+def has_address() -> Column:
+    """The default address exists and its first line is not blank."""
     a = F.col("_address")
-    has_address = a.isNotNull() & (F.coalesce(strip_ws(a["address1"]), F.lit("")) != "")
-    return new.withColumn("has_address", has_address)
+    return a.isNotNull() & (F.coalesce(strip_ws(a["address1"]), F.lit("")) != "")
 
 
 def customer_stats(cur: DataFrame, orders: DataFrame, erp_customers: DataFrame) -> DataFrame:
-    with_orders = customers_with_orders(cur, orders).select("customer_id")
-    seen = cur.select(F.col("id").alias("customer_id")).join(with_orders, "customer_id", "left_semi")
-    existing = erp_customers.select(F.col("shopify_customer_id").alias("customer_id")).distinct()
-    plan = customer_sync_plan(cur, orders, erp_customers)
-    parts = [
-        seen.select(F.lit("seen").alias("action")),
-        seen.join(existing, "customer_id", "left_semi").select(F.lit("skipped_existing").alias("action")),
-        plan.select(F.lit("created").alias("action")),
-        plan.where("has_address").select(F.lit("address_created").alias("action")),
-    ]
-    return count_actions(parts, ["seen", "skipped_existing", "created", "address_created"])
+    """Counters of one customer load, from one pass over the customers in scope.
+
+    Customers with orders are marked existing by a left join on the ERP ids;
+    a new customer is exactly one the load creates, so all four counters come
+    from the same rows.
+    """
+    with_orders = customers_with_orders(cur, orders).select(F.col("customer_id").alias("_cid"))
+    rows = customer_rows(cur).join(with_orders, F.col("shopify_customer_id") == F.col("_cid"),
+                                   "left_semi")
+    existing = (erp_customers.where(F.col("shopify_customer_id").isNotNull())
+                .groupBy(F.col("shopify_customer_id").alias("_id"))
+                .agg(F.lit(True).alias("_existing")))
+    marked = rows.join(existing, F.col("shopify_customer_id") == F.col("_id"), "left")
+    is_new = F.col("_existing").isNull()
+    return tally(marked, {
+        ("seen",): F.lit(1),
+        ("skipped_existing",): hit(~is_new),
+        ("created",): hit(is_new),
+        ("address_created",): hit(is_new & has_address()),
+    })
 
 
 def customer_current_merge(customers: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gyre.functions import clean, parse_instant, strip_ws
 from gyre.operators import orders as O
-from gyre.operators.counters import count_entity_actions
+from gyre.operators.counters import tally
 
 GIFT_SOURCE = "Shopify"
 MEMBER_SOURCE = "Patreon"
@@ -150,38 +150,65 @@ def new_contacts(plan: DataFrame, headers: DataFrame) -> DataFrame:
                     "donor_type", "donor_name"))
 
 
-RUN_STAT_ROWS = [
-    ("order", "seen"), ("order", "skipped_test"), ("order", "skipped_unpaid"),
-    ("order", "skipped_not_gift"), ("order", "transformed"), ("contact", "created"),
-    ("contact", "reused"), ("gift", "created"), ("gift", "skipped_existing"), ("tag", "applied"),
-]
+def _tags_of(line: Column, skip: tuple[str, ...] = O.TAG_SKIP_LIST) -> Column:
+    """Number of tags a gift line gets (the rule of ``gift_tags``), computed inside the row."""
+    tags = F.array_distinct(F.concat(F.coalesce(line["node"]["product"]["tags"], F.array()),
+                                     F.coalesce(F.col("order_tags"), F.array())))
+    return F.size(F.filter(tags, lambda t: t.isNotNull() & (t != "") & ~t.isin(*skip)))
 
 
 def run_stats(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFrame,
               start: str = O.DEFAULT_START) -> DataFrame:
-    """Counters of one gift run; the same with or without dry run."""
+    """Counters of one gift run; the same with or without dry run.
+
+    One pipeline over the current orders, with no branch that would read
+    and reduce the orders a second time: gift lines of kept orders are
+    exploded (other orders keep one row with no line) and marked existing
+    by a left join on the two key columns; rows are then summed per store
+    customer (a partial aggregation, so the walk-in account and the guests
+    collapse map-side), joined to the existing contacts per customer, and
+    summed once more into the ten counters.
+    """
     read = O.with_gate(run_headers(headers, start))
-    orders = read.select(F.lit("order").alias("entity"),
-                         F.when(F.col("reason") == "kept", F.lit("transformed"))
-                         .otherwise(F.concat(F.lit("skipped_"), F.col("reason"))).alias("action"))
-    seen = read.select(F.lit("order").alias("entity"), F.lit("seen").alias("action"))
-    kept = read.where(F.col("kept")).select(
-        "order_id", "processed_at", F.coalesce(F.col("customer.id"), F.lit("")).alias("customer_id"))
-    resolved = _resolve(kept, erp_contacts)
-    contacts = resolved.select(F.lit("contact").alias("entity"),
-                               F.when(F.col("action") == "created", F.lit("created"))
-                               .otherwise(F.lit("reused")).alias("action"))
-    gifts = O.gift_rows(read.where(F.col("kept")), "fold")
-    created = without_loaded(gifts, erp_donations)
-    existing = only_loaded(gifts, erp_donations)
-    tags = O.gift_tags(read)
-    tag_rows = tags.join(created.select("shopify_order_id", "shopify_line_item_id"),
-                         ["shopify_order_id", "shopify_line_item_id"], "left_semi")
-    parts = [seen, orders, contacts,
-             created.select(F.lit("gift").alias("entity"), F.lit("created").alias("action")),
-             existing.select(F.lit("gift").alias("entity"), F.lit("skipped_existing").alias("action")),
-             tag_rows.select(F.lit("tag").alias("entity"), F.lit("applied").alias("action"))]
-    return count_entity_actions(parts, RUN_STAT_ROWS)
+    gifts = F.when(F.col("kept"), F.filter("lines", lambda x: x["is_gift"])).otherwise(F.array())
+    rows = read.select(
+        "order_id", "reason", "kept",
+        F.coalesce(F.col("customer.id"), F.lit("")).alias("customer_id"),
+        F.posexplode_outer(F.transform(gifts, lambda x: F.struct(
+            x["node"]["id"].alias("line_id"), _tags_of(x).alias("n_tags")))).alias("pos", "g"))
+    keys = gift_keys(erp_donations).withColumn("_loaded", F.lit(True))
+    # Rows without a gift line hash on the order id alone, so they spread too.
+    marked = rows.join(keys, (F.col("order_id") == keys._o) & (F.col("g.line_id") == keys._l), "left")
+    is_order_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    is_gift = F.col("g").isNotNull()
+    existing = F.coalesce(F.col("_loaded"), F.lit(False))
+    per_customer = marked.groupBy("customer_id").agg(
+        F.count(F.when(is_order_row, 1)).alias("seen"),
+        F.count(F.when(is_order_row & (F.col("reason") == "test"), 1)).alias("skipped_test"),
+        F.count(F.when(is_order_row & (F.col("reason") == "unpaid"), 1)).alias("skipped_unpaid"),
+        F.count(F.when(is_order_row & (F.col("reason") == "not_gift"), 1)).alias("skipped_not_gift"),
+        F.count(F.when(is_order_row & F.col("kept"), 1)).alias("transformed"),
+        F.count(F.when(is_gift & ~existing, 1)).alias("gift_created"),
+        F.count(F.when(is_gift & existing, 1)).alias("gift_existing"),
+        F.sum(F.when(is_gift & ~existing, F.col("g.n_tags")).otherwise(0)).alias("tags"))
+    contacts = contact_by_customer(erp_contacts)
+    linked = per_customer.join(contacts, F.col("customer_id") == F.col("_cid"), "left")
+    created = (F.when(F.col("customer_id") == "", F.col("transformed"))
+               .when(F.col("existing_contact").isNull() & (F.col("transformed") > 0), F.lit(1))
+               .otherwise(F.lit(0)))
+    sums = {
+        ("order", "seen"): F.col("seen"),
+        ("order", "skipped_test"): F.col("skipped_test"),
+        ("order", "skipped_unpaid"): F.col("skipped_unpaid"),
+        ("order", "skipped_not_gift"): F.col("skipped_not_gift"),
+        ("order", "transformed"): F.col("transformed"),
+        ("contact", "created"): created,
+        ("contact", "reused"): F.col("transformed") - created,
+        ("gift", "created"): F.col("gift_created"),
+        ("gift", "skipped_existing"): F.col("gift_existing"),
+        ("tag", "applied"): F.col("tags"),
+    }
+    return tally(linked, sums, ("entity", "action"))
 
 
 def dedup_gift_keys(all_headers: DataFrame) -> DataFrame:

@@ -397,31 +397,29 @@ def _instant_or_oldest(col: Column) -> Column:
 def contacts_newest(headers: DataFrame) -> DataFrame:
     """One contact per store customer (from its newest kept order) and one per guest order.
 
-    The group-by on customer id is a partial (map-side) aggregation, so the
+    A single aggregation on the contact key: the store customer id, or a
+    per-order key for guests. It runs partial (map-side) first, so the
     walk-in account that holds a large share of orders is combined before
-    the shuffle instead of landing whole on one task.
+    the shuffle instead of landing whole on one task, and guest rows, each
+    with its own key, spread evenly.
     """
     kept = kept_headers(headers)
     donors = kept.select("order_id", "processed_at",
                          *[c.alias(n) for n, c in donor_columns().items()
                            if n in ("customer_id", "donor_name", "email", "donor_type")])
-    guests = donors.where(F.col("customer_id") == "").select(
-        F.concat(F.lit("guest:"), F.col("order_id")).alias("contact_key"),
-        F.col("order_id").alias("source_order_id"),
-        "donor_name", "email", "donor_type", F.lit(1).cast("bigint").alias("n_orders"))
+    key = F.when(F.col("customer_id") != "", F.col("customer_id")).otherwise(
+        F.concat(F.lit("guest:"), F.col("order_id")))
     ordering = F.struct(_instant_or_oldest(F.col("processed_at")).alias("t"),
                         F.col("order_id").alias("o"))
     picked = F.struct("order_id", "donor_name", "email", "donor_type")
-    store = (donors.where(F.col("customer_id") != "")
-             .groupBy("customer_id")
-             .agg(F.max_by(picked, ordering).alias("p"), F.count(F.lit(1)).alias("n_orders"))
-             .select(F.col("customer_id").alias("contact_key"),
-                     F.col("p.order_id").alias("source_order_id"),
-                     F.col("p.donor_name").alias("donor_name"),
-                     F.col("p.email").alias("email"),
-                     F.col("p.donor_type").alias("donor_type"),
-                     "n_orders"))
-    return store.unionByName(guests)
+    return (donors.groupBy(key.alias("contact_key"))
+            .agg(F.max_by(picked, ordering).alias("p"), F.count(F.lit(1)).alias("n_orders"))
+            .select("contact_key",
+                    F.col("p.order_id").alias("source_order_id"),
+                    F.col("p.donor_name").alias("donor_name"),
+                    F.col("p.email").alias("email"),
+                    F.col("p.donor_type").alias("donor_type"),
+                    "n_orders"))
 
 
 def guest_contacts_by_email(headers: DataFrame) -> DataFrame:
@@ -433,13 +431,14 @@ def guest_contacts_by_email(headers: DataFrame) -> DataFrame:
               .where(F.col("customer_id") == ""))
     first = F.struct(_instant_or_oldest(F.col("processed_at")).alias("t"),
                      F.col("order_id").alias("o"))
-    with_email = (guests.where(F.col("email").isNotNull())
-                  .groupBy("email")
-                  .agg(F.min_by("order_id", first).alias("first_order_id"),
-                       F.count(F.lit(1)).alias("n_orders")))
-    alone = guests.where(F.col("email").isNull()).select(
-        "email", F.col("order_id").alias("first_order_id"), F.lit(1).cast("bigint").alias("n_orders"))
-    return with_email.unionByName(alone)
+    # One aggregation: orders with an e-mail group on it, the others each on their own order.
+    key = F.when(F.col("email").isNotNull(), F.concat(F.lit("email:"), F.col("email"))).otherwise(
+        F.concat(F.lit("order:"), F.col("order_id")))
+    return (guests.groupBy(key.alias("_key"))
+            .agg(F.max("email").alias("email"),
+                 F.min_by("order_id", first).alias("first_order_id"),
+                 F.count(F.lit(1)).alias("n_orders"))
+            .drop("_key"))
 
 
 # --------------------------------------------------------------------------

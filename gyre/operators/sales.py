@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gyre.functions import is_iso_timestamp, optional_decimal
-from gyre.operators.counters import count_actions
+from gyre.operators.counters import hit, tally
 from gyre.operators.orders import order_lines
 
 # Statuses the backfill loads (exact, case-sensitive).
@@ -118,8 +118,10 @@ BACKFILL_ACTIONS = ["seen", "skipped_unpaid", "skipped_existing", "skipped_gift_
 
 
 def backfill_stats(outcomes: DataFrame) -> DataFrame:
-    return count_actions([outcomes.select(F.lit("seen").alias("action")),
-                         outcomes.select("action")], BACKFILL_ACTIONS)
+    """Counters of a backfill run from one pass over the per-order actions."""
+    sums = {("seen",): F.lit(1)}
+    sums.update({(a,): hit(F.col("action") == a) for a in BACKFILL_ACTIONS if a != "seen"})
+    return tally(outcomes, sums)
 
 
 def backfill_errors(headers: DataFrame, lookup: DataFrame) -> DataFrame:

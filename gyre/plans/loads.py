@@ -7,6 +7,7 @@ A second run over the same input therefore plans nothing. The plan is
 materialised once per run (a reliable checkpoint in the cluster's shared
 checkpoint folder when one is configured) so every write reuses it instead
 of recomputing the joins, and a lost executor only costs a recomputed task.
+A dry run only builds the plan: nothing is computed until it is read.
 
 The ``(spark, root)`` functions return the plan of a run with no earlier
 output, which is what a dry run reports.
@@ -116,18 +117,22 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     a full (unlimited) run that is not a dry run.
     """
     start = since or stored_cursor(spark, out) or O.DEFAULT_START
+    writing = bool(out) and not dry_run
     orders = read_table(spark, root, "shop_orders")
-    headers = materialize(O.current_headers(orders, read_table(spark, root, "gift_products")))
+    headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
+    if writing:
+        headers = materialize(headers)
     if limit is not None:
         newest = O.newest_orders(O.current_orders(orders), limit).select("order_id")
         headers = headers.join(newest, "order_id", "left_semi")
     contacts = _with_written(spark, root, out, "erp_contacts")
     donations = _with_written(spark, root, out, "erp_donations")
-    plan = materialize(L.gift_sync_plan(headers, contacts, donations, start))
+    plan = L.gift_sync_plan(headers, contacts, donations, start)
     counters = L.run_stats(headers, contacts, donations, start)
+    if not writing:
+        return RunResult(plan=plan, counters=counters)
+    plan = materialize(plan)
     result = RunResult(plan=plan, counters=counters)
-    if dry_run or not out:
-        return result
     run_id = _run_id()
     new_contacts = L.new_contacts(plan, headers).select(
         "name", "first_name", "last_name", "email_id", "shopify_customer_id", "donor_type",
@@ -184,10 +189,15 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
 def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
                         dry_run: bool = False) -> RunResult:
     """Member contacts and lifetime / monthly gifts not loaded yet (no tags)."""
-    members = materialize(M.member_rows(read_table(spark, root, "member_pages")))
+    writing = bool(out) and not dry_run
+    members = M.member_rows(read_table(spark, root, "member_pages"))
+    if writing:
+        members = materialize(members)
     pledge = read_table(spark, root, "pledge_pages")
-    plan = materialize(membership_plan(members, pledge, _with_written(spark, root, out, "erp_contacts"),
-                                       _with_written(spark, root, out, "erp_donations")))
+    plan = membership_plan(members, pledge, _with_written(spark, root, out, "erp_contacts"),
+                           _with_written(spark, root, out, "erp_donations"))
+    if writing:
+        plan = materialize(plan)
     counters = count_actions(
         [members.select(F.lit("seen").alias("action")),
          members.where(F.col("patron_status").isNull() | (F.col("patron_status") == ""))
@@ -197,7 +207,7 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
          .select(F.lit("contact_created").alias("action"))],
         ["seen", "skipped_status", "contact_created", "gift_created"])
     result = RunResult(plan=plan, counters=counters)
-    if dry_run or not out:
+    if not writing:
         return result
     run_id = _run_id()
     new_contacts = (plan.where("contact_is_new")
@@ -239,14 +249,19 @@ CUSTOMER_SYNC_COLUMNS = ["shopify_customer_id", "customer_name", "customer_type"
 def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
                       dry_run: bool = False) -> RunResult:
     """New store customers (with at least one order) and their shipping addresses."""
-    cur = materialize(K.current_customers(read_table(spark, root, "shop_customers")))
+    writing = bool(out) and not dry_run
+    cur = K.current_customers(read_table(spark, root, "shop_customers"))
+    if writing:
+        cur = materialize(cur)
     orders = read_table(spark, root, "shop_orders")
     erp_customers = _with_written(spark, root, out, "erp_customers")
-    plan_full = materialize(K.customer_sync_plan(cur, orders, erp_customers))
+    plan_full = K.customer_sync_plan(cur, orders, erp_customers)
+    if writing:
+        plan_full = materialize(plan_full)
     plan = plan_full.select(*CUSTOMER_SYNC_COLUMNS)
     counters = K.customer_stats(cur, orders, erp_customers)
     result = RunResult(plan=plan, counters=counters)
-    if dry_run or not out:
+    if not writing:
         return result
     run_id = _run_id()
     customers = plan_full.select(
@@ -272,15 +287,20 @@ def customer_sync(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = None,
                              dry_run: bool = False) -> RunResult:
     """One sales order per paid order with resolvable merchandise lines, not yet written."""
-    headers = materialize(O.current_headers(read_table(spark, root, "shop_orders"),
-                                            read_table(spark, root, "gift_products")))
+    writing = bool(out) and not dry_run
+    headers = O.current_headers(read_table(spark, root, "shop_orders"),
+                                read_table(spark, root, "gift_products"))
+    if writing:
+        headers = materialize(headers)
     lookup = C.item_lookup(read_table(spark, root, "erp_items"))
     customers = read_table(spark, root, "erp_customers")
     written = _with_written(spark, root, out, "erp_sales_orders")
-    plan = materialize(S.not_yet_written(S.sales_orders(headers, lookup, customers), written))
+    plan = S.not_yet_written(S.sales_orders(headers, lookup, customers), written)
+    if writing:
+        plan = materialize(plan)
     counters = S.backfill_stats(S.backfill_outcomes(headers, lookup, customers, written))
     result = RunResult(plan=plan, counters=counters)
-    if dry_run or not out:
+    if not writing:
         return result
     run_id = _run_id()
     orders = plan.select(
@@ -345,15 +365,17 @@ def catalog_summary(plans: dict[str, DataFrame]) -> DataFrame:
 def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
                      publish: bool = True) -> RunResult:
     """Plan and write items, variants, prices, listings, groups and attribute values."""
+    writing = bool(out) and not dry_run
     cur = C.current_products(read_table(spark, root, "shop_products"),
                              read_table(spark, root, "gift_products"))
-    cur = materialize(cur)
+    if writing:
+        cur = materialize(cur)
     plans = catalog_plan(cur, read_table(spark, root, "erp_items"),
                          read_table(spark, root, "erp_item_prices"), publish)
     counters = C.catalog_stats(cur, read_table(spark, root, "erp_items"),
                                read_table(spark, root, "erp_item_prices"))
     result = RunResult(plan=catalog_summary(plans), counters=counters)
-    if dry_run or not out:
+    if not writing:
         return result
     run_id = _run_id()
     for name, df in plans.items():

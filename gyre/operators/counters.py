@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_actions(parts: list[DataFrame], actions: list[str]) -> DataFrame:
-    """Count rows per ``action`` over the union of ``parts``; absent actions give 0."""
-    rows = reduce(DataFrame.unionByName, parts)
-    names = rows.sparkSession.createDataFrame([(a,) for a in actions], "action string")
-    counts = rows.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
-    return names.join(counts, "action", "left").select(
-        "action", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-
-
 def hit(cond: Column) -> Column:
     """1 for rows meeting ``cond``, else 0 (null counts as not met)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
@@ -31,10 +20,15 @@ def tally(df: DataFrame, sums: dict[tuple[str, ...], Column],
     condition). Spark runs this as one partial-then-final aggregation, so the
     rows behind several counters are read once, not once per counter.
     """
-    cols = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"_c{i}")
-            for i, c in enumerate(sums.values())]
+    return tally_aggregates(df, {k: F.sum(c) for k, c in sums.items()}, names)
+
+
+def tally_aggregates(df: DataFrame, aggs: dict[tuple[str, ...], Column],
+                     names: tuple[str, ...] = ("action",)) -> DataFrame:
+    """Like :func:`tally`, with each counter given as an aggregate expression."""
+    cols = [F.coalesce(c, F.lit(0)).cast("bigint").alias(f"_c{i}") for i, c in enumerate(aggs.values())]
     rows = F.array(*[
         F.struct(*[F.lit(part).alias(n) for part, n in zip(key, names)], F.col(f"_c{i}").alias("n"))
-        for i, key in enumerate(sums)])
+        for i, key in enumerate(aggs)])
     return df.agg(*cols).select(F.explode(rows).alias("_r")).select(
         *[F.col(f"_r.{n}").alias(n) for n in names], F.col("_r.n").alias("n"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -30,7 +31,7 @@ from gyre.operators import loads as L
 from gyre.operators import members as M
 from gyre.operators import orders as O
 from gyre.operators import sales as S
-from gyre.operators.counters import count_actions
+from gyre.operators.counters import hit, tally, tally_aggregates
 from gyre.session import checkpoint_dir
 from gyre.sources import read_table
 from gyre.sources.schemas import SCHEMAS
@@ -38,11 +39,22 @@ from gyre.sources.schemas import SCHEMAS
 
 @dataclass
 class RunResult:
-    """Plan of a run and the tables it wrote (empty on a dry run)."""
+    """Plan of a run, the tables it wrote (empty on a dry run) and its counters.
+
+    The counters are built on first use, so a caller that only reads the
+    plan does not pay for planning them.
+    """
 
     plan: DataFrame
+    make_counters: Callable[[], DataFrame]
     written: dict[str, DataFrame] = field(default_factory=dict)
-    counters: DataFrame | None = None
+    _counters: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def counters(self) -> DataFrame:
+        if self._counters is None:
+            self._counters = self.make_counters()
+        return self._counters
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -128,11 +140,13 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     contacts = _with_written(spark, root, out, "erp_contacts")
     donations = _with_written(spark, root, out, "erp_donations")
     plan = L.gift_sync_plan(headers, contacts, donations, start)
-    counters = L.run_stats(headers, contacts, donations, start)
+    def counters() -> DataFrame:
+        return L.run_stats(headers, contacts, donations, start)
+
     if not writing:
-        return RunResult(plan=plan, counters=counters)
+        return RunResult(plan=plan, make_counters=counters)
     plan = materialize(plan)
-    result = RunResult(plan=plan, counters=counters)
+    result = RunResult(plan=plan, make_counters=counters)
     run_id = _run_id()
     new_contacts = L.new_contacts(plan, headers).select(
         "name", "first_name", "last_name", "email_id", "shopify_customer_id", "donor_type",
@@ -152,7 +166,7 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     _append(new_contacts, out, "erp_contacts")
     _append(gift_rows, out, "erp_donations")
     _append(tags.withColumn("run_id", F.lit(run_id)), out, "gift_tags")
-    _append(counters.withColumn("run_id", F.lit(run_id)), out, "gift_run_stats")
+    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "gift_run_stats")
     _append(quarantine, out, "order_quarantine")
     if limit is None:
         cursor = O.high_water(headers, start).withColumn("run_id", F.lit(run_id))
@@ -186,6 +200,17 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
             .select(*MEMBERSHIP_COLUMNS))
 
 
+def membership_stats(members: DataFrame, plan: DataFrame) -> DataFrame:
+    """Counters of a membership run: members seen and skipped, contacts and gifts created."""
+    status = F.col("patron_status")
+    by_member = tally(members, {("seen",): F.lit(1),
+                                ("skipped_status",): hit(status.isNull() | (status == ""))})
+    by_gift = tally_aggregates(plan, {
+        ("contact_created",): F.count_distinct(F.when(F.col("contact_is_new"), F.col("contact"))),
+        ("gift_created",): F.count(F.lit(1))})
+    return by_member.unionByName(by_gift)
+
+
 def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
                         dry_run: bool = False) -> RunResult:
     """Member contacts and lifetime / monthly gifts not loaded yet (no tags)."""
@@ -198,15 +223,10 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
                            _with_written(spark, root, out, "erp_donations"))
     if writing:
         plan = materialize(plan)
-    counters = count_actions(
-        [members.select(F.lit("seen").alias("action")),
-         members.where(F.col("patron_status").isNull() | (F.col("patron_status") == ""))
-         .select(F.lit("skipped_status").alias("action")),
-         plan.select(F.lit("gift_created").alias("action")),
-         plan.where("contact_is_new").select("contact").distinct()
-         .select(F.lit("contact_created").alias("action"))],
-        ["seen", "skipped_status", "contact_created", "gift_created"])
-    result = RunResult(plan=plan, counters=counters)
+    def counters() -> DataFrame:
+        return membership_stats(members, plan)
+
+    result = RunResult(plan=plan, make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
@@ -228,7 +248,7 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
         F.lit(0).alias("includes_tip"), F.current_timestamp().alias("modified"))
     _append(new_contacts, out, "erp_contacts")
     _append(gifts, out, "erp_donations")
-    _append(counters.withColumn("run_id", F.lit(run_id)), out, "membership_run_stats")
+    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "membership_run_stats")
     result.written = {"erp_contacts": new_contacts, "erp_donations": gifts}
     return result
 
@@ -259,8 +279,7 @@ def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
     if writing:
         plan_full = materialize(plan_full)
     plan = plan_full.select(*CUSTOMER_SYNC_COLUMNS)
-    counters = K.customer_stats(cur, orders, erp_customers)
-    result = RunResult(plan=plan, counters=counters)
+    result = RunResult(plan=plan, make_counters=lambda: K.customer_stats(cur, orders, erp_customers))
     if not writing:
         return result
     run_id = _run_id()
@@ -270,7 +289,7 @@ def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
     addrs = K.addresses(plan_full)
     _append(customers, out, "erp_customers")
     _append(addrs.withColumn("run_id", F.lit(run_id)), out, "erp_addresses")
-    _append(counters.withColumn("run_id", F.lit(run_id)), out, "customer_run_stats")
+    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "customer_run_stats")
     result.written = {"erp_customers": customers, "erp_addresses": addrs}
     return result
 
@@ -298,8 +317,10 @@ def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = N
     plan = S.not_yet_written(S.sales_orders(headers, lookup, customers), written)
     if writing:
         plan = materialize(plan)
-    counters = S.backfill_stats(S.backfill_outcomes(headers, lookup, customers, written))
-    result = RunResult(plan=plan, counters=counters)
+    def counters() -> DataFrame:
+        return S.backfill_stats(S.backfill_outcomes(headers, lookup, customers, written))
+
+    result = RunResult(plan=plan, make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
@@ -314,7 +335,7 @@ def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = N
     _append(orders, out, "erp_sales_orders")
     _append(items.withColumn("run_id", F.lit(run_id)), out, "erp_sales_order_items")
     _append(errors, out, "sales_order_errors")
-    _append(counters.withColumn("run_id", F.lit(run_id)), out, "backfill_run_stats")
+    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "backfill_run_stats")
     result.written = {"erp_sales_orders": orders, "erp_sales_order_items": items}
     return result
 
@@ -372,15 +393,17 @@ def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry
         cur = materialize(cur)
     plans = catalog_plan(cur, read_table(spark, root, "erp_items"),
                          read_table(spark, root, "erp_item_prices"), publish)
-    counters = C.catalog_stats(cur, read_table(spark, root, "erp_items"),
+    def counters() -> DataFrame:
+        return C.catalog_stats(cur, read_table(spark, root, "erp_items"),
                                read_table(spark, root, "erp_item_prices"))
-    result = RunResult(plan=catalog_summary(plans), counters=counters)
+
+    result = RunResult(plan=catalog_summary(plans), make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
     for name, df in plans.items():
         _overwrite(df.withColumn("run_id", F.lit(run_id)), os.path.join(out, "catalog_plan"), name)
-    _append(counters.withColumn("run_id", F.lit(run_id)), out, "catalog_run_stats")
+    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "catalog_run_stats")
     result.written = plans
     return result
 

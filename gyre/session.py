@@ -18,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
     "spark.ui.enabled": "false",
+    # Plans here are built from many small Column calls; recording the Python
+    # call site of each one costs several JVM round trips per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -52,22 +52,31 @@ def current_order_rows(orders: DataFrame) -> DataFrame:
 
 
 def current_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id: its current status and the landing history."""
-    part = Window.partitionBy("id")
-    w = part.orderBy(*_version_order(), F.col("processedAt").asc_nulls_first())
-    slim = orders.select("id", "displayFinancialStatus", "processedAt", "landed_at")
-    return (slim
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("n_rows", F.count(F.lit(1)).over(part))
-            .withColumn("n_versions", F.size(F.collect_set("landed_at").over(part)).cast("bigint"))
-            .withColumn("status_changed",
-                        F.size(F.collect_set("displayFinancialStatus").over(part)) > 1)
-            .withColumn("first_landed_at", F.min("landed_at").over(part))
-            .where(F.col("_rn") == 1)
-            .select(F.col("id").alias("order_id"),
-                    F.col("displayFinancialStatus").alias("status"),
-                    F.col("processedAt").alias("processed_at"),
-                    "first_landed_at", "landed_at", "n_rows", "n_versions", "status_changed"))
+    """One row per order id: its current status and the landing history.
+
+    A single aggregation on the id, so every copy of a re-delivered order
+    is combined map-side before the shuffle: the current row is a ``min_by``
+    on (latest landed_at, smallest status, smallest processedAt, nulls
+    first), a status change is two distinct non-null statuses (min != max),
+    and the only distinct count (landed_at values) is planned by Spark as a
+    two-step aggregation on (id, landed_at), so even an order landed a huge
+    number of times never gathers its rows in one task.
+    """
+    status, processed = F.col("displayFinancialStatus"), F.col("processedAt")
+    ordering = F.struct((-F.unix_micros("landed_at")).alias("l"),
+                        status.isNotNull().alias("s0"), status.alias("s"),
+                        processed.isNotNull().alias("p0"), processed.alias("p"))
+    current = F.struct(status.alias("status"), processed.alias("processed_at"))
+    return (orders.groupBy("id")
+            .agg(F.min_by(current, ordering).alias("cur"),
+                 F.count(F.lit(1)).alias("n_rows"),
+                 F.count_distinct("landed_at").alias("n_versions"),
+                 (F.min(status) != F.max(status)).alias("_changed"),
+                 F.min("landed_at").alias("first_landed_at"),
+                 F.max("landed_at").alias("landed_at"))
+            .select(F.col("id").alias("order_id"), "cur.status", "cur.processed_at",
+                    "first_landed_at", "landed_at", "n_rows", "n_versions",
+                    F.coalesce(F.col("_changed"), F.lit(False)).alias("status_changed")))
 
 
 # --------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from gyre.functions import gid_digits, lenient_decimal, norm_option, optional_de
 from gyre.functions.numbers import MONEY
 from gyre.operators.abbr import ABBR_MAX, merge_attribute, resolve_component
 from gyre.operators.allow_list import gift_gids
+from gyre.operators.versions import current_version
 
 # Option name of the placeholder option of simple products.
 TEMPLATE_OPTION_NAME = "Title"
@@ -52,13 +53,7 @@ def current_products(products: DataFrame, gift_products: DataFrame,
     Keeps nested arrays for later explodes and adds: is_gift, is_recurring,
     n_variants, n_versions, is_template, real_options, item_code, item_group.
     """
-    part = Window.partitionBy("id")
-    w = part.orderBy(F.col("landed_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
-                     F.xxhash64(*[F.col(c) for c in products.columns]))
-    cur = (products
-           .withColumn("_rn", F.row_number().over(w))
-           .withColumn("n_versions", F.count(F.lit(1)).over(part))
-           .where(F.col("_rn") == 1).drop("_rn"))
+    cur = current_version(products, "id", ["status"], {"n_versions": F.count(F.lit(1))})
     if not include_archived:
         cur = cur.where(F.col("status") == "ACTIVE")
     gids = gift_gids(gift_products)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gyre.functions import clean, country_fix, gid_digits, join_names, strip_ws
 from gyre.operators.counters import hit, tally
+from gyre.operators.versions import current_version
 
 CUSTOMER_GROUP = "Individual"
 TERRITORY = "All Territories"
@@ -17,12 +18,7 @@ TITLE_MAX = 140
 
 def current_customers(customers: DataFrame) -> DataFrame:
     """Latest snapshot per customer id (ties: smaller state), with snapshot counts."""
-    part = Window.partitionBy("id")
-    w = part.orderBy(F.col("landed_at").desc_nulls_last(), F.col("state").asc_nulls_first(),
-                     F.xxhash64(*[F.col(c) for c in customers.columns]))
-    return (customers.withColumn("_rn", F.row_number().over(w))
-            .withColumn("n_snapshots", F.count(F.lit(1)).over(part))
-            .where(F.col("_rn") == 1).drop("_rn"))
+    return current_version(customers, "id", ["state"], {"n_snapshots": F.count(F.lit(1))})
 
 
 def customer_name_col() -> Column:
@@ -136,14 +132,12 @@ def customer_stats(cur: DataFrame, orders: DataFrame, erp_customers: DataFrame)
 
 
 def customer_current_merge(customers: DataFrame) -> DataFrame:
-    """Current customer table from all snapshots (latest wins)."""
-    distinct = (customers.groupBy("id")
-                .agg(F.count_distinct(F.struct(*[F.col(c) for c in customers.columns]))
-                     .alias("n_distinct")))
-    cur = current_customers(customers)
-    return (cur.join(distinct, "id")
-            .select(F.col("id").alias("customer_id"), "landed_at",
-                    F.lower(clean(F.col("email"))).alias("email"),
-                    F.upper(F.col("state")).alias("state"),
-                    F.col("n_snapshots").cast("bigint").alias("n_snapshots"),
-                    F.col("n_distinct").cast("bigint").alias("n_distinct")))
+    """Current customer table from all snapshots (latest wins), in one aggregation."""
+    distinct = F.count_distinct(F.struct(*[F.col(c) for c in customers.columns]))
+    cur = current_version(customers, "id", ["state"], {"n_snapshots": F.count(F.lit(1)),
+                                                        "n_distinct": distinct})
+    return cur.select(F.col("id").alias("customer_id"), "landed_at",
+                      F.lower(clean(F.col("email"))).alias("email"),
+                      F.upper(F.col("state")).alias("state"),
+                      F.col("n_snapshots").cast("bigint").alias("n_snapshots"),
+                      F.col("n_distinct").cast("bigint").alias("n_distinct"))

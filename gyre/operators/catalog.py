@@ -38,6 +38,11 @@ PRICE_LIST = "Standard Selling"
 PRICE_CURRENCY = "CAD"
 
 
+# Product columns the catalog plans read.
+CATALOG_COLUMNS = ["id", "title", "handle", "status", "productType", "options", "variants", "images",
+                   "collections", "landed_at"]
+
+
 def _nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
@@ -53,7 +58,10 @@ def current_products(products: DataFrame, gift_products: DataFrame,
     Keeps nested arrays for later explodes and adds: is_gift, is_recurring,
     n_variants, n_versions, is_template, real_options, item_code, item_group.
     """
-    cur = current_version(products, "id", ["status"], {"n_versions": F.count(F.lit(1))})
+    # Only the columns the catalog reads take part in the version choice, so the
+    # scan never reads long descriptions and copies that differ elsewhere tie.
+    used = products.select(*CATALOG_COLUMNS)
+    cur = current_version(used, "id", ["status"], {"n_versions": F.count(F.lit(1))})
     if not include_archived:
         cur = cur.where(F.col("status") == "ACTIVE")
     gids = gift_gids(gift_products)

@@ -438,7 +438,9 @@ def guest_contacts_by_email(headers: DataFrame) -> DataFrame:
     guests = (kept.select("order_id", "processed_at", cols["customer_id"].alias("customer_id"),
                           cols["email"].alias("email"))
               .where(F.col("customer_id") == ""))
-    first = F.struct(_instant_or_oldest(F.col("processed_at")).alias("t"),
+    # Earliest instant first; orders without a readable instant come last.
+    first = F.struct(F.coalesce(parse_instant(F.col("processed_at")),
+                                F.lit("9999-12-31 23:59:59").cast("timestamp")).alias("t"),
                      F.col("order_id").alias("o"))
     # One aggregation: orders with an e-mail group on it, the others each on their own order.
     key = F.when(F.col("email").isNotNull(), F.concat(F.lit("email:"), F.col("email"))).otherwise(

@@ -386,19 +386,47 @@ def donor_fields(headers: DataFrame) -> DataFrame:
     return headers.select("order_id", *[c.alias(n) for n, c in cols.items()])
 
 
-def donor_key(donors: DataFrame) -> DataFrame:
+def donor_key_col(first_name: Column, last_name: Column, email: Column, phone: Column,
+                  customer_id: Column, donor_name: Column) -> Column:
     """Identity key: e-mail, else name and phone, else customer id, else display name."""
-    name = F.lower(F.trim(F.concat_ws(" ", F.col("first_name"), F.col("last_name"))))
-    phone = F.trim(F.col("phone"))
-    key = (F.when(F.col("email").isNotNull(), F.concat(F.lit("email:"), F.lower(F.col("email"))))
-           .when((name != "") | phone.isNotNull(),
-                 F.concat(F.lit("name:"), name,
-                          F.when(phone.isNotNull(), F.concat(F.lit("|"), phone)).otherwise(F.lit(""))))
-           .when(F.col("customer_id") != "", F.concat(F.lit("cust:"), F.col("customer_id")))
-           .otherwise(F.concat(F.lit("name:"), F.col("donor_name"))))
+    name = F.lower(F.trim(F.concat_ws(" ", first_name, last_name)))
+    phone = F.trim(phone)
+    return (F.when(email.isNotNull(), F.concat(F.lit("email:"), F.lower(email)))
+            .when((name != "") | phone.isNotNull(),
+                  F.concat(F.lit("name:"), name,
+                           F.when(phone.isNotNull(), F.concat(F.lit("|"), phone)).otherwise(F.lit(""))))
+            .when(customer_id != "", F.concat(F.lit("cust:"), customer_id))
+            .otherwise(F.concat(F.lit("name:"), donor_name)))
+
+
+def donor_key(donors: DataFrame) -> DataFrame:
+    """Identity key of the donor of each order (see :func:`donor_key_col`)."""
+    key = donor_key_col(*[F.col(c) for c in ("first_name", "last_name", "email", "phone",
+                                             "customer_id", "donor_name")])
     return donors.select("order_id", key.alias("donor_key"))
 
 
+def donor_totals(headers: DataFrame) -> DataFrame:
+    """Gift totals per donor identity and currency: gifts, orders, amount, first and last date.
+
+    The donor key is computed inside each kept order row and carried onto its
+    gift rows, so the report is one aggregation over the exploded gifts (the
+    walk-in account and shared e-mails are combined map-side; the distinct
+    order count is a two-step aggregation on (key, currency, order)).
+    """
+    d = donor_columns()
+    key = donor_key_col(d["first_name"], d["last_name"], d["email"], d["phone"],
+                        d["customer_id"], d["donor_name"])
+    kept = kept_headers(headers).withColumn("donor_key", key)
+    gifts = gift_rows(kept, "fold", keep=["donor_key"])
+    return (gifts.groupBy("donor_key", "currency")
+            .agg(F.count(F.lit(1)).alias("n_gifts"),
+                 F.count_distinct("shopify_order_id").alias("n_orders"),
+                 F.sum("amount").cast("decimal(38,6)").alias("amount"),
+                 F.min(F.nullif("donation_date", F.lit(""))).alias("first_date"),
+                 F.max(F.nullif("donation_date", F.lit(""))).alias("last_date")))
+
+
 def _instant_or_oldest(col: Column) -> Column:
     return F.coalesce(parse_instant(col), F.lit("0001-01-01 00:00:00").cast("timestamp"))
 

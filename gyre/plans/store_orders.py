@@ -79,6 +79,11 @@ def contacts_newest(spark: SparkSession, root: str) -> DataFrame:
     return O.contacts_newest(_headers(spark, root))
 
 
+def donor_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Gift count, order count, amount and first / last gift date per donor identity."""
+    return O.donor_totals(_headers(spark, root))
+
+
 def guest_contacts_by_email(spark: SparkSession, root: str) -> DataFrame:
     """Guest orders grouped by e-mail under the optional shared-guest rule."""
     return O.guest_contacts_by_email(_headers(spark, root))

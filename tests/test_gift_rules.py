@@ -138,3 +138,79 @@ def test_new_gifts_compare_two_columns_not_a_joined_string(spark):
                                    "shopify_order_id string, shopify_line_item_id string")
     left = L.without_loaded(gifts, loaded).collect()
     assert [(r.shopify_order_id, r.shopify_line_item_id) for r in left] == [("a", "b|c")]
+
+
+def test_donor_totals_group_by_identity_across_accounts(spark):
+    docs = [
+        order("o1", [line("a", "Gift", GIFT, amount="10.00"), line("b", "Gift", GIFT, amount="5.00")],
+              customer_id="gid://shopify/Customer/1", email="Same@Example.org",
+              processed="2024-01-05T10:00:00Z"),
+        order("o2", [line("c", "Gift", GIFT, amount="7.00")], customer_id="gid://shopify/Customer/2",
+              email=" same@example.org ", processed="2024-03-05T10:00:00Z"),
+        order("o3", [line("d", "Gift", GIFT, amount="1.00")], customer_id=None, email=None,
+              processed=None),
+        order("o4", [line("e", "Mug", MERCH)], email="same@example.org"),
+    ]
+    got = {r.donor_key: r for r in O.donor_totals(_headers(spark, docs)).collect()}
+    same = got["email:same@example.org"]
+    assert (same.n_gifts, same.n_orders, same.amount) == (3, 2, Decimal("22.000000"))
+    assert (same.first_date, same.last_date) == ("2024-01-05", "2024-03-05")
+    guest = got["name:Unknown Donor"]
+    assert (guest.n_gifts, guest.first_date, guest.last_date) == (1, None, None)
+    assert set(got) == {"email:same@example.org", "name:Unknown Donor"}
+
+
+def test_run_counters_equal_a_brute_force_count(spark):
+    # A walk-in account with many orders, two guests, a customer with an
+    # existing contact and one gift key already loaded.
+    walk_in = "gid://shopify/Customer/77"
+    docs = [order(f"w{i}", [line(f"w{i}g", "Gift", GIFT, tags=["Tag", "Donate", ""]),
+                            line(f"w{i}t", "tip", None, amount="1.00")],
+                  customer_id=walk_in, tags=["Tag", "Spring"])
+            for i in range(12)]
+    docs += [
+        order("g1", [line("g1a", "Gift", GIFT)], customer_id=None, email="guest@example.org"),
+        order("g2", [line("g2a", "Gift", GIFT), line("g2b", "Monthly", GIFT_MONTHLY)], customer_id=None),
+        order("c1", [line("c1a", "Gift", GIFT)], customer_id="gid://shopify/Customer/5"),
+        order("c2", [line("c2a", "Gift", GIFT)], customer_id="gid://shopify/Customer/5",
+              processed="2019-12-31T23:00:00Z"),
+        order("x1", [line("x1a", "Gift", GIFT)], status="PENDING"),
+        order("x2", [line("x2a", "Gift", GIFT)], test=True),
+        order("x3", [line("x3a", "Mug", MERCH)]),
+    ]
+    contacts = spark.createDataFrame(
+        [("C-1", "gid://shopify/Customer/5"), ("C-2", ""), ("C-3", None)],
+        "name string, shopify_customer_id string")
+    donations = spark.createDataFrame(
+        [("w0", "w0g"), ("g2", "g2b"), (None, "c1a")],
+        "shopify_order_id string, shopify_line_item_id string")
+    h = _headers(spark, docs)
+    stats = {(r.entity, r.action): r.n for r in L.run_stats(h, contacts, donations).collect()}
+
+    read = [d for d in docs if d["processedAt"] and d["processedAt"] >= "2020-01-01"]
+    gate = {r.order_id: r.reason for r in O.order_gate(h).collect()}
+    kept = [d for d in read if gate[d["id"]] == "kept"]
+    loaded = {("w0", "w0g"), ("g2", "g2b")}
+    gifts = [(d["id"], ln["node"]["id"]) for d in kept for ln in d["lineItems"]["edges"]
+             if ln["node"]["product"] and ln["node"]["product"]["id"] in (GIFT, GIFT_MONTHLY)]
+    created = [g for g in gifts if g not in loaded]
+    tags = {(r.shopify_order_id, r.shopify_line_item_id) for r in O.gift_tags(h).collect()}
+    n_tags = sum(1 for r in O.gift_tags(h).collect()
+                 if (r.shopify_order_id, r.shopify_line_item_id) in set(created))
+    guests = [d for d in kept if d["customer"] is None]
+    new_customers = {d["customer"]["id"] for d in kept if d["customer"] is not None} - {
+        "gid://shopify/Customer/5"}
+    expected = {
+        ("order", "seen"): len(read),
+        ("order", "skipped_test"): sum(gate[d["id"]] == "test" for d in read),
+        ("order", "skipped_unpaid"): sum(gate[d["id"]] == "unpaid" for d in read),
+        ("order", "skipped_not_gift"): sum(gate[d["id"]] == "not_gift" for d in read),
+        ("order", "transformed"): len(kept),
+        ("contact", "created"): len(guests) + len(new_customers),
+        ("contact", "reused"): len(kept) - len(guests) - len(new_customers),
+        ("gift", "created"): len(created),
+        ("gift", "skipped_existing"): len(gifts) - len(created),
+        ("tag", "applied"): n_tags,
+    }
+    assert tags and stats == expected
+    assert stats[("contact", "created")] == 3 and stats[("tag", "applied")] == 2 * 11 + 0

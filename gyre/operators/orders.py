@@ -330,13 +330,16 @@ def order_currency() -> Column:
                       F.nullif(F.col("currency_code"), F.lit("")), F.lit("CAD"))
 
 
-def order_lines(headers: DataFrame) -> DataFrame:
-    """Typed (header, line) rows with unit rate, as the sales-order backfill reads them."""
+def order_lines(headers: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed (header, line) rows with unit rate, as the sales-order backfill reads them.
+
+    ``keep`` carries further header columns onto every line row.
+    """
     q = F.col("l.node.quantity")
     quantity = F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).cast(MONEY)
     total = lenient_decimal(F.col("l.node.discountedTotalSet.shopMoney.amount"))
     return (headers.select("*", F.explode("lines").alias("l"))
-            .select("order_id",
+            .select(*(keep or []), "order_id",
                     F.col("l.pos").alias("line_pos"),
                     F.col("l.node.id").alias("line_id"),
                     F.coalesce(F.col("l.node.product.id"), F.lit("")).alias("product_id"),

@@ -55,29 +55,33 @@ def _customer_names(erp_customers: DataFrame) -> DataFrame:
 def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame) -> DataFrame:
     """One sales order per paid order with at least one resolved merchandise line.
 
+    One pipeline: the header columns ride on each exploded line, so the
+    resolved lines are summed per order without reading the orders twice.
     Guest orders (no customer id) join on a per-order key that matches no
     customer, so the null key never piles onto one shuffle partition.
     """
-    resolved = (sales_order_lines(headers, lookup).where(F.col("resolved"))
-                .groupBy("order_id")
-                .agg(F.count(F.lit(1)).alias("n_items"),
-                     F.sum("line_total").cast(AMOUNT).alias("total_amount")))
     paid = paid_headers(headers).select(
-        "order_id", F.col("order_name").alias("shopify_order_name"),
+        "*",
+        F.col("order_name").alias("shopify_order_name"),
         F.col("customer.id").alias("customer_id"),
         F.coalesce(F.substring("processed_at", 1, 10), F.substring("created_at", 1, 10), F.lit(""))
         .alias("transaction_date"),
         F.coalesce(F.nullif(F.col("totalPriceSet.shopMoney.currencyCode"), F.lit("")),
-                   F.nullif(F.col("currency_code"), F.lit("")), F.lit("CAD")).alias("currency"))
-    orders = paid.join(resolved, "order_id")
+                   F.nullif(F.col("currency_code"), F.lit("")), F.lit("CAD")).alias("order_currency"))
+    header_cols = ["shopify_order_name", "customer_id", "transaction_date", "order_currency"]
+    lines = order_lines(paid, keep=header_cols).where(~F.col("is_gift"))
+    orders = (resolve_lines(lines, lookup).where(F.col("resolved"))
+              .groupBy("order_id", *header_cols)
+              .agg(F.count(F.lit(1)).alias("n_items"),
+                   F.sum("line_total").cast(AMOUNT).alias("total_amount")))
     names = _customer_names(erp_customers)
     key = F.when(F.col("customer_id").isNotNull(), F.col("customer_id")).otherwise(
         F.concat(F.lit("\u0000"), F.col("order_id")))
     named = (orders.join(names, key == F.col("_cid"), "left")
              .withColumn("customer", F.coalesce(F.col("_customer"), F.lit(GUEST_CUSTOMER))))
-    cols = ["shopify_order_id", "shopify_order_name", "customer", "transaction_date", "currency",
-            "n_items", "total_amount"]
-    return named.withColumnRenamed("order_id", "shopify_order_id").select(*cols)
+    return named.select(F.col("order_id").alias("shopify_order_id"), "shopify_order_name", "customer",
+                        "transaction_date", F.col("order_currency").alias("currency"),
+                        "n_items", "total_amount")
 
 
 def not_yet_written(sales: DataFrame, erp_sales_orders: DataFrame) -> DataFrame:
@@ -94,20 +98,27 @@ def sales_by_year(sales: DataFrame) -> DataFrame:
 
 def backfill_outcomes(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame,
                       erp_sales_orders: DataFrame) -> DataFrame:
-    """Action of each current order in a backfill run (one action per order)."""
-    lines = resolve_lines(order_lines(headers).where(~F.col("is_gift")), lookup)
-    per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_shop_lines"),
-        F.count(F.when(F.col("resolved"), 1)).alias("_resolved"))
+    """Action of each current order in a backfill run (one action per order).
+
+    One pipeline: every order keeps one row per merchandise line (or one
+    empty row when it has none), lines are resolved, then counted per order.
+    """
+    merch = F.filter("lines", lambda x: ~x["is_gift"])
+    rows = headers.select("order_id", "status", F.explode_outer(merch).alias("l"))
+    lines = rows.select("order_id", "status", (F.col("l").isNotNull()).alias("_is_line"),
+                        F.coalesce(F.col("l.node.product.id"), F.lit("")).alias("product_id"),
+                        F.col("l.node.variant.id").alias("variant_id"))
+    per_order = (resolve_lines(lines, lookup)
+                 .groupBy("order_id", "status")
+                 .agg(F.count(F.when(F.col("_is_line"), 1)).alias("_shop_lines"),
+                      F.count(F.when(F.col("_is_line") & F.col("resolved"), 1)).alias("_resolved")))
     done = erp_sales_orders.select(F.col("shopify_order_id").alias("_done")).where(
         F.col("_done").isNotNull()).distinct()
-    h = (headers.select("order_id", "status")
-         .join(per_order, "order_id", "left")
-         .join(done, F.col("order_id") == F.col("_done"), "left"))
+    h = per_order.join(done, F.col("order_id") == F.col("_done"), "left")
     action = (F.when(~F.coalesce(F.col("status").isin(*BACKFILL_STATUSES), F.lit(False)),
                      F.lit("skipped_unpaid"))
               .when(F.col("_done").isNotNull(), F.lit("skipped_existing"))
-              .when(F.coalesce(F.col("_shop_lines"), F.lit(0)) == 0, F.lit("skipped_gift_only"))
+              .when(F.col("_shop_lines") == 0, F.lit("skipped_gift_only"))
               .when(F.col("_resolved") == 0, F.lit("skipped_no_item"))
               .otherwise(F.lit("created")))
     return h.select("order_id", action.alias("action"))
@@ -129,26 +140,35 @@ def backfill_errors(headers: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Paid orders only: unresolvable merchandise lines, unreadable line amounts
     and unreadable processedAt values, each as the message the run records.
+    One pipeline: each paid order is exploded once (one empty row when it has
+    no lines), merchandise lines are resolved, and every row yields its errors.
     """
     paid = paid_headers(headers)
-    lines = resolve_lines(order_lines(paid).where(~F.col("is_gift")), lookup)
-    raw_amounts = paid.select("order_id", F.explode("lines").alias("l")).select(
-        "order_id", F.col("l.pos").alias("line_pos"),
-        F.col("l.node.discountedTotalSet.shopMoney.amount").alias("raw_amount"))
-    no_item = lines.where(~F.col("resolved")).select(
-        "order_id",
-        F.concat(F.lit("sales order of "), F.coalesce(F.substring("processed_at", 1, 10), F.lit("")),
-                 F.lit(": no item for product '"), F.col("product_id"), F.lit("'")).alias("error"))
-    bad_amount = (raw_amounts.where(optional_decimal(F.col("raw_amount")).isNull())
-                  .join(paid.select("order_id", "processed_at"), "order_id")
-                  .select("order_id",
-                          F.concat(F.lit("sales order of "),
-                                   F.coalesce(F.substring("processed_at", 1, 10), F.lit("")),
-                                   F.lit(": line amount is not a number")).alias("error")))
-    bad_date = paid.where(~F.coalesce(is_iso_timestamp(F.col("processed_at")), F.lit(False))).select(
-        "order_id", F.concat(F.lit("sales order: invalid transaction date '"),
-                             F.coalesce(F.col("processed_at"), F.lit("")), F.lit("'")).alias("error"))
-    return no_item.unionByName(bad_amount).unionByName(bad_date)
+    rows = paid.select("order_id", "processed_at", "created_at",
+                       F.posexplode_outer("lines").alias("pos", "l"))
+    is_merch = F.col("l").isNotNull() & ~F.coalesce(F.col("l.is_gift"), F.lit(False))
+    lines = rows.select(
+        "order_id", "processed_at", "created_at", "pos", is_merch.alias("_merch"),
+        F.col("l.node.discountedTotalSet.shopMoney.amount").alias("_raw_amount"),
+        (F.col("l").isNotNull()).alias("_is_line"),
+        F.when(is_merch, F.coalesce(F.col("l.node.product.id"), F.lit(""))).otherwise(F.lit(""))
+        .alias("product_id"),
+        F.when(is_merch, F.col("l.node.variant.id")).alias("variant_id"))
+    day = F.coalesce(F.substring("processed_at", 1, 10), F.lit(""))
+    # Line messages of the item check date the order by processedAt, else createdAt.
+    line_day = F.coalesce(F.substring(F.coalesce("processed_at", "created_at"), 1, 10), F.lit(""))
+    errors = F.array_compact(F.array(
+        F.when(F.col("_merch") & ~F.col("resolved"),
+               F.concat(F.lit("sales order of "), line_day, F.lit(": no item for product '"),
+                        F.col("product_id"), F.lit("'"))),
+        F.when(F.col("_is_line") & optional_decimal(F.col("_raw_amount")).isNull(),
+               F.concat(F.lit("sales order of "), day, F.lit(": line amount is not a number"))),
+        F.when((F.col("pos").isNull() | (F.col("pos") == 0))
+               & ~F.coalesce(is_iso_timestamp(F.col("processed_at")), F.lit(False)),
+               F.concat(F.lit("sales order: invalid transaction date '"),
+                        F.coalesce(F.col("processed_at"), F.lit("")), F.lit("'")))))
+    return (resolve_lines(lines, lookup)
+            .select("order_id", F.explode(errors).alias("error")))
 
 
 def error_patterns(errors: DataFrame, top: int = 15) -> DataFrame:

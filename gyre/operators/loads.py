@@ -36,12 +36,6 @@ def without_loaded(gifts: DataFrame, erp_donations: DataFrame) -> DataFrame:
     return gifts.join(keys, cond, "left_anti")
 
 
-def only_loaded(gifts: DataFrame, erp_donations: DataFrame) -> DataFrame:
-    keys = gift_keys(erp_donations)
-    cond = (gifts.shopify_order_id == keys._o) & (gifts.shopify_line_item_id == keys._l)
-    return gifts.join(keys, cond, "left_semi")
-
-
 def customer_join_key(customer_id: Column, order_id: Column) -> Column:
     """Join key on the store customer id that spreads guest rows out.
 

@@ -115,6 +115,24 @@ def test_utc_date_of_offset_crosses_midnight(spark):
                    "c": ("not a date", "not a date", False)}
 
 
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    docs = [order("a", [line("x", "Gift", GIFT)], processed="2024-03-01T22:30:00-05:00"),
+            order("b", [line("y", "Gift", GIFT)], processed="2024-03-01 23:30"),
+            order("c", [line("z", "Gift", GIFT)], processed="2024-03-01T00:30+01:00"),
+            order("d", [line("w", "Gift", GIFT)], processed="2024-03-01T23:59:59.5")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append({r.order_id: r.utc_date for r in
+                         O.order_dates(O.current_orders(frame(spark, "shop_orders", docs))).collect()})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == {"a": "2024-03-02", "b": "2024-03-01", "c": "2024-02-29", "d": "2024-03-01"}
+    assert seen[1] == seen[0] and seen[2] == seen[0]
+
+
 def test_contacts_newest_and_resolution_with_a_hot_customer(spark):
     hot = "gid://shopify/Customer/7"
     docs = [order(f"o{i:03d}", [line(f"l{i}", "Gift", GIFT)], customer_id=hot,

@@ -36,23 +36,58 @@ PAGE_CONNECTIONS = {
 }
 
 
-def read_json_pages(spark: SparkSession, path: str, name: str,
-                    landed_at_col: str = "landed_at") -> DataFrame:
-    """Unwrap raw API page files (``{"data": {"<conn>": {"edges": [{"node": …}]}}}``).
+CORRUPT_COLUMN = "_corrupt_record"
 
-    One output row per non-null node, typed with the table schema; pages
-    that cannot be parsed land in ``_corrupt_record`` and are dropped here
-    (callers that need them read with :func:`read_json_pages_with_rejects`).
-    """
+
+def _page_reader(spark: SparkSession, name: str, landed_at_col: str, with_corrupt: bool):
     node_schema = schema(name)
     conn = PAGE_CONNECTIONS[name]
     node_fields = [f for f in node_schema.fields if f.name != landed_at_col]
     node_ddl = ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in node_fields)
     page_ddl = (f"data struct<`{conn}`:struct<edges:array<struct<node:struct<{node_ddl}>>>>>, "
                 f"{landed_at_col} timestamp")
-    pages = spark.read.schema(page_ddl).option("mode", "PERMISSIVE").json(path)
-    nodes = (pages
-             .select(F.explode(F.col(f"data.{conn}.edges")).alias("e"), landed_at_col)
-             .where(F.col("e.node").isNotNull())
-             .select("e.node.*", landed_at_col))
-    return nodes.select(*[f.name for f in node_schema.fields])
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if with_corrupt:
+        page_ddl += f", {CORRUPT_COLUMN} string"
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    return reader.schema(page_ddl), conn, node_schema
+
+
+def _nodes(pages: DataFrame, conn: str, node_schema, landed_at_col: str) -> DataFrame:
+    return (pages
+            .select(F.explode(F.col(f"data.{conn}.edges")).alias("e"), landed_at_col)
+            .where(F.col("e.node").isNotNull())
+            .select("e.node.*", landed_at_col)
+            .select(*[f.name for f in node_schema.fields]))
+
+
+def read_json_pages(spark: SparkSession, path: str, name: str,
+                    landed_at_col: str = "landed_at") -> DataFrame:
+    """Unwrap raw API page files (``{"data": {"<conn>": {"edges": [{"node": …}]}}}``).
+
+    One output row per non-null node, typed with the table schema; pages
+    that cannot be parsed are dropped here (callers that need them read with
+    :func:`read_json_pages_with_rejects`).
+    """
+    reader, conn, node_schema = _page_reader(spark, name, landed_at_col, with_corrupt=False)
+    return _nodes(reader.json(path), conn, node_schema, landed_at_col)
+
+
+def read_json_pages_with_rejects(spark: SparkSession, path: str, name: str,
+                                 landed_at_col: str = "landed_at") -> tuple[DataFrame, DataFrame]:
+    """Nodes as :func:`read_json_pages` gives them, and the page lines that could not be parsed.
+
+    Rejects are (file, text, reason, landed_at) rows, so a truncated or
+    corrupted page is kept for replay instead of silently lost; the good
+    pages go on.
+    """
+    reader, conn, node_schema = _page_reader(spark, name, landed_at_col, with_corrupt=True)
+    pages = reader.json(path)
+    corrupt = F.col(CORRUPT_COLUMN)
+    nodes = _nodes(pages.where(corrupt.isNull()), conn, node_schema, landed_at_col)
+    # landed_at (when the broken line still gives it) also makes Spark parse
+    # each line in full: a query of the corrupt column alone is refused on raw files.
+    rejects = pages.where(corrupt.isNotNull()).select(
+        F.col("_metadata.file_path").alias("file"), corrupt.alias("text"),
+        F.lit("unreadable page").alias("reason"), F.col(landed_at_col).alias("landed_at"))
+    return nodes, rejects

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from gyre.sources import read_json_pages, read_table
+from gyre.sources import read_json_pages, read_json_pages_with_rejects, read_table
 from gyre.sources.landed import PAGE_CONNECTIONS
 
 
@@ -59,3 +59,18 @@ def test_null_nodes_and_unreadable_pages_are_dropped(spark, scratch):
     rows = read_json_pages(spark, path, "shop_orders").collect()
     assert [r.id for r in rows] == ["gid://shopify/Order/1"]
     assert rows[0].landed_at is not None
+
+
+def test_unreadable_pages_are_kept_as_rejects(spark, scratch):
+    path = os.path.join(scratch, "pages")
+    os.makedirs(path)
+    good = {"data": {"customers": {"edges": [{"node": {"id": "gid://shopify/Customer/9", "state": "ENABLED"}}]}},
+            "landed_at": "2024-05-01T10:00:00Z"}
+    with open(os.path.join(path, "page-1.json"), "w") as f:
+        f.write(json.dumps(good) + "\n")
+        # A page cut off mid-way, made up for the test.
+        f.write('{"data": {"customers": {"edges": [{"node": {"id": \n')
+    nodes, rejects = read_json_pages_with_rejects(spark, path, "shop_customers")
+    assert [r.id for r in nodes.collect()] == ["gid://shopify/Customer/9"]
+    bad = rejects.collect()
+    assert len(bad) == 1 and bad[0].file.endswith("page-1.json") and bad[0].reason == "unreadable page"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gyre.functions import strip_ws
@@ -32,30 +32,35 @@ def state_summary(donations: DataFrame, contacts: DataFrame) -> DataFrame:
     return _unpivot(g, "metric", "value").unionByName(_unpivot(c, "metric", "value"))
 
 
+def _extra_copies(df: DataFrame, *keys: str, name: str) -> DataFrame:
+    """Rows beyond the first per key, summed: a partial aggregation, so even a
+    key held by a large share of the rows is counted map-side, never in one task."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias(name)))
+
+
 def constraint_report(donations: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row per target rule with its violation count (all rules listed)."""
-    gift_key = Window.partitionBy("shopify_order_id", "shopify_line_item_id").orderBy("name")
-    d = donations.withColumn(
-        "_dup", F.when(F.col("shopify_order_id").isNotNull(), F.row_number().over(gift_key) > 1)
-        .otherwise(F.lit(False)))
     names = contacts.select(F.col("name").alias("_cname")).distinct()
-    d = d.join(names, F.col("contact") == F.col("_cname"), "left")
+    d = donations.join(names, F.col("contact") == F.col("_cname"), "left")
     dv = d.agg(
         F.count_if(_blank(F.col("contact"))).alias("required_contact"),
         F.count_if(_blank(F.col("donation_date"))).alias("required_donation_date"),
         F.count_if(F.col("amount").isNull()).alias("required_amount"),
         F.count_if(_blank(F.col("shopify_order_id"))).alias("required_order_id"),
         F.count_if(_blank(F.col("shopify_line_item_id"))).alias("required_line_id"),
-        F.count_if(F.col("_dup")).alias("duplicate_gift_key"),
         F.count_if(~F.coalesce(F.col("source").isin(*GIFT_SOURCES), F.lit(False))).alias("bad_source"),
         F.count_if(~F.coalesce(F.col("currency").rlike("^[A-Z]{3}$"), F.lit(False))).alias("bad_currency"),
         F.count_if(~_blank(F.col("contact")) & (F.col("contact") != "") & F.col("_cname").isNull())
         .alias("dangling_contact"))
-    cid_key = Window.partitionBy("shopify_customer_id").orderBy("name")
-    cv = (contacts.where(F.col("shopify_customer_id").isNotNull() & (F.col("shopify_customer_id") != ""))
-          .withColumn("_rn", F.row_number().over(cid_key))
-          .agg(F.count_if(F.col("_rn") > 1).alias("duplicate_customer_id")))
-    return _unpivot(dv, "check", "violations").unionByName(_unpivot(cv, "check", "violations"))
+    dup = _extra_copies(donations.where(F.col("shopify_order_id").isNotNull()),
+                        "shopify_order_id", "shopify_line_item_id", name="duplicate_gift_key")
+    cv = _extra_copies(
+        contacts.where(F.col("shopify_customer_id").isNotNull() & (F.col("shopify_customer_id") != "")),
+        "shopify_customer_id", name="duplicate_customer_id")
+    return (_unpivot(dv, "check", "violations")
+            .unionByName(_unpivot(dup, "check", "violations"))
+            .unionByName(_unpivot(cv, "check", "violations")))
 
 
 def _unpivot(one_row: DataFrame, name: str, value: str) -> DataFrame:

@@ -10,7 +10,7 @@ orders never becomes one oversized shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gyre.functions import clean, parse_instant, strip_ws
@@ -206,15 +206,20 @@ def run_stats(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFr
 
 
 def dedup_gift_keys(all_headers: DataFrame) -> DataFrame:
-    """One gift row per (order, line) over every landed copy: latest copy wins."""
+    """One gift row per (order, line) over every landed copy: latest copy wins.
+
+    One aggregation on the gift key (``min_by`` on latest landing, then the
+    smaller status and amount), combined map-side, so a line landed in a
+    huge number of copies never gathers them in one task.
+    """
     gifts = O.gift_rows(all_headers, "fold", keep=["landed_at"])
-    key = Window.partitionBy("shopify_order_id", "shopify_line_item_id")
-    w = key.orderBy(F.col("landed_at").desc_nulls_last(), F.col("financial_status").asc(),
-                    F.col("amount").asc())
-    return (gifts.withColumn("_rn", F.row_number().over(w))
-            .withColumn("n_copies", F.count(F.lit(1)).over(key))
-            .where(F.col("_rn") == 1)
-            .select("shopify_order_id", "shopify_line_item_id", "financial_status", "amount",
+    latest = F.coalesce(-F.unix_micros("landed_at"), F.lit(2**63 - 1))
+    ordering = F.struct(latest.alias("l"), F.col("financial_status").alias("s"),
+                        F.col("amount").alias("a"))
+    kept = F.struct("financial_status", "amount")
+    return (gifts.groupBy("shopify_order_id", "shopify_line_item_id")
+            .agg(F.min_by(kept, ordering).alias("k"), F.count(F.lit(1)).alias("n_copies"))
+            .select("shopify_order_id", "shopify_line_item_id", "k.financial_status", "k.amount",
                     "n_copies"))
 
 

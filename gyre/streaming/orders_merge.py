@@ -12,7 +12,7 @@ as landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,17 +37,23 @@ def typed_orders(rows: DataFrame) -> DataFrame:
 
 
 def merge_current(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge typed rows into the current table: newest version per id, row counts summed."""
+    """Merge typed rows into the current table: newest version per id, row counts summed.
+
+    One aggregation per order id, combined map-side: an order landed many
+    times in one batch never gathers its copies in one task.
+    """
     rows = typed_orders(batch)
     if previous is not None:
         rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
-    part = Window.partitionBy("order_id")
-    w = part.orderBy(F.col("landed_at").desc_nulls_last(), F.col("status").asc_nulls_first(),
-                     F.col("n_rows").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_total", F.sum("n_rows").over(part))
-            .where(F.col("_rn") == 1)
-            .withColumn("n_rows", F.col("_total").cast("bigint"))
+    cols = [c for c in CURRENT_COLUMNS if c != "n_rows"]
+    ordering = F.struct(
+        F.coalesce(-F.unix_micros("landed_at"), F.lit(2**63 - 1)).alias("l"),
+        F.col("status").isNotNull().alias("s0"), F.col("status").alias("s"),
+        (-F.col("n_rows")).alias("n"), F.xxhash64(*cols).alias("h"))
+    return (rows.groupBy("order_id")
+            .agg(F.min_by(F.struct(*cols), ordering).alias("_cur"),
+                 F.sum("n_rows").cast("bigint").alias("n_rows"))
+            .select("_cur.*", "n_rows")
             .select(*CURRENT_COLUMNS))
 
 

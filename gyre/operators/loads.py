@@ -251,6 +251,21 @@ def gifts_by_source(store_gifts: DataFrame, member_gifts: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,6)").alias("amount")))
 
 
+def gifts_by_month(store_gifts: DataFrame, member_gifts: DataFrame) -> DataFrame:
+    """Count and total of store and membership gifts per gift month, source, type and currency.
+
+    month is the first seven characters of the gift's date ('' when the date
+    is unknown); lifetime membership gifts count in the month the pledge began.
+    """
+    cols = ["donation_type", "currency", "amount", "donation_date"]
+    s = store_gifts.select(F.lit(GIFT_SOURCE).alias("source"), *cols)
+    m = member_gifts.select(F.lit(MEMBER_SOURCE).alias("source"),
+                            F.lit("Recurring").alias("donation_type"), *cols[1:])
+    month = F.coalesce(F.substring("donation_date", 1, 7), F.lit(""))
+    return (s.unionByName(m).groupBy(month.alias("month"), "source", "donation_type", "currency")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,6)").alias("amount")))
+
+
 def cross_source_match(contacts: DataFrame, customers_current: DataFrame) -> DataFrame:
     """Gift contacts and store accounts sharing a normalised e-mail."""
     c = contacts.where(F.col("email").isNotNull()).select(

@@ -63,6 +63,13 @@ def gifts_by_source(spark: SparkSession, root: str) -> DataFrame:
     return L.gifts_by_source(store, member)
 
 
+def gifts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Count and total of store and membership gifts per month, source, type and currency."""
+    store = O.gift_fact(_headers(spark, root))
+    member = M.member_gifts(M.member_rows(read_table(spark, root, "member_pages")))
+    return L.gifts_by_month(store, member)
+
+
 def cross_source_match(spark: SparkSession, root: str) -> DataFrame:
     """Gift donors matched to store customer accounts by e-mail."""
     contacts = O.contacts_newest(_headers(spark, root))

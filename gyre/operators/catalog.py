@@ -1,10 +1,11 @@
 """Catalog: products to items, variant items, attributes, prices and listings.
 
 The catalog is small next to the order history, but the same rules hold: one
-window on the product id picks current versions, variants and options are
-exploded once, and every ERP match is an equi-join (never a per-row lookup),
-so plans for items, variants, prices and listings are each a few joins over
-one cached product frame.
+map-side-combined aggregation on the product id picks current versions (over
+the catalog's own columns only), variants and options are exploded once, and
+every ERP match is an equi-join (never a per-row lookup), so plans for items,
+variants, prices and listings are each a few joins over one product frame,
+which a writing run materialises once.
 """
 
 from __future__ import annotations

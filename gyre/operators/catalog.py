@@ -183,14 +183,20 @@ def variant_items(cur: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_code(rows: DataFrame) -> DataFrame:
+    """Earliest variant (by product id, position) of each item code: one aggregation
+    on the code, combined map-side, so a code shared by very many variants is
+    never sorted in one task."""
+    order = F.struct("product_id", "variant_pos")
+    return rows.groupBy(F.col("item_code").alias("_code")).agg(
+        F.min(order).alias("_first"), F.min_by("variant_id", order).alias("first_variant_id"))
+
+
 def duplicate_sku_rejects(cur: DataFrame) -> DataFrame:
     """Variants whose item code repeats an earlier variant's code (by product id, position)."""
     vi = variant_items(cur)
-    w = Window.partitionBy("item_code").orderBy("product_id", "variant_pos")
-    return (vi.withColumn("_rn", F.row_number().over(w))
-            .withColumn("first_variant_id", F.first("variant_id").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .where(F.col("_rn") > 1)
+    return (vi.join(_first_per_code(vi), F.col("item_code") == F.col("_code"))
+            .where(F.struct("product_id", "variant_pos") != F.col("_first"))
             .select("variant_id", "item_code", "first_variant_id",
                     F.lit("duplicate item code").alias("reason")))
 
@@ -400,11 +406,12 @@ def variant_upsert(cur: DataFrame, erp_items: DataFrame, degraded: DataFrame | N
         erp_items.where(F.col("shopify_variant_id").isNotNull() & (F.col("shopify_variant_id") != "")),
         "shopify_variant_id", "item_code", "_existing_code")
     j = vi.join(by_variant, vi.variant_id == by_variant.shopify_variant_id, "left")
-    w = Window.partitionBy(F.col("item_code"), F.col("_existing_code").isNull()) \
-        .orderBy("product_id", "variant_pos")
-    rn = F.row_number().over(w)
+    # Among new variants sharing an item code, only the earliest is inserted.
+    firsts = _first_per_code(j.where(F.col("_existing_code").isNull())).select("_code", "_first")
+    j = j.join(firsts, F.col("item_code") == F.col("_code"), "left")
+    first_new = F.struct("product_id", "variant_pos") == F.col("_first")
     action = (F.when(F.col("_existing_code").isNotNull(), F.lit("update"))
-              .when(rn == 1, F.lit("insert"))
+              .when(first_new, F.lit("insert"))
               .otherwise(F.lit("reject")))
     return (j.withColumn("action", action)
             .select("variant_id", "action",

@@ -33,6 +33,7 @@ PAGE_CONNECTIONS = {
     "shop_orders": "orders",
     "shop_products": "products",
     "shop_customers": "customers",
+    "shop_collections": "collections",
 }
 
 

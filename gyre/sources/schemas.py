@@ -46,6 +46,9 @@ DDL = {
         "id string, firstName string, lastName string, displayName string, email string, "
         f"phone string, tags array<string>, state string, createdAt string, defaultAddress {_ADDRESS}, "
         "landed_at timestamp"),
+    "shop_collections": (
+        "id string, title string, handle string, descriptionHtml string, sortOrder string, "
+        "image struct<url:string,altText:string>, landed_at timestamp"),
     "member_pages": (
         f"page_id bigint, fetched_at timestamp, data array<{_MEMBER}>, included {_INCLUDED}, "
         "next_cursor string"),

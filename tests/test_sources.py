@@ -74,3 +74,21 @@ def test_unreadable_pages_are_kept_as_rejects(spark, scratch):
     assert [r.id for r in nodes.collect()] == ["gid://shopify/Customer/9"]
     bad = rejects.collect()
     assert len(bad) == 1 and bad[0].file.endswith("page-1.json") and bad[0].reason == "unreadable page"
+
+
+def test_collection_pages(spark, scratch):
+    path = os.path.join(scratch, "collections")
+    os.makedirs(path)
+    # Made-up collection pages: two nodes, one null node, one node without image.
+    page = {"data": {"collections": {"edges": [
+        {"node": {"id": "gid://shopify/Collection/1", "title": "Shirts", "handle": "shirts",
+                  "sortOrder": "BEST_SELLING", "image": {"url": "https://img.example/1.png", "altText": None}}},
+        {"node": None},
+        {"node": {"id": "gid://shopify/Collection/2", "title": "Gifts", "handle": "gifts"}},
+    ]}}, "landed_at": "2024-06-01T00:00:00Z"}
+    with open(os.path.join(path, "page-1.json"), "w") as f:
+        f.write(json.dumps(page) + "\n")
+    rows = sorted(read_json_pages(spark, path, "shop_collections").collect(), key=lambda r: r.id)
+    assert [(r.id, r.handle, r.sortOrder) for r in rows] == [
+        ("gid://shopify/Collection/1", "shirts", "BEST_SELLING"), ("gid://shopify/Collection/2", "gifts", None)]
+    assert rows[0].image.url == "https://img.example/1.png" and rows[1].image is None

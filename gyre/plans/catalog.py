@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gyre.operators import catalog as C
+from gyre.session import shared
 from gyre.sources import read_table
 
 
@@ -13,6 +14,11 @@ def _current(spark: SparkSession, root: str, include_archived: bool = False) ->
                               read_table(spark, root, "gift_products"), include_archived)
 
 
+def _current_shared(spark: SparkSession, root: str) -> DataFrame:
+    """Current products for plans that read them in several branches (see :func:`shared`)."""
+    return shared(_current(spark, root))
+
+
 def current_products(spark: SparkSession, root: str, include_archived: bool = False) -> DataFrame:
     """Current version of each product within the catalog scope."""
     return C.current_products_report(_current(spark, root, include_archived))
@@ -55,7 +61,7 @@ def unique_abbr(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Option spellings missing from their attribute because another case form was kept."""
-    return C.attribute_spelling_conflicts(_current(spark, root))
+    return C.attribute_spelling_conflicts(_current_shared(spark, root))
 
 
 def variant_items(spark: SparkSession, root: str) -> DataFrame:
@@ -85,24 +91,24 @@ def item_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def degraded_products(spark: SparkSession, root: str) -> DataFrame:
     """Template products whose ERP main item is not a template."""
-    return C.degraded_products(_current(spark, root), read_table(spark, root, "erp_items"))
+    return C.degraded_products(_current_shared(spark, root), read_table(spark, root, "erp_items"))
 
 
 def variant_upsert(spark: SparkSession, root: str) -> DataFrame:
     """insert / update / reject plan of variant items."""
-    return C.variant_upsert(_current(spark, root), read_table(spark, root, "erp_items")).drop(
+    return C.variant_upsert(_current_shared(spark, root), read_table(spark, root, "erp_items")).drop(
         "product_id", "variant_pos")
 
 
 def price_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Selling price plan in the standard price list."""
-    return C.price_upsert(_current(spark, root), read_table(spark, root, "erp_items"),
+    return C.price_upsert(_current_shared(spark, root), read_table(spark, root, "erp_items"),
                           read_table(spark, root, "erp_item_prices"))
 
 
 def listing_upsert(spark: SparkSession, root: str, publish: bool = True) -> DataFrame:
     """Storefront listing plan; empty when publishing is off."""
-    return C.listing_upsert(_current(spark, root), read_table(spark, root, "erp_items"), publish)
+    return C.listing_upsert(_current_shared(spark, root), read_table(spark, root, "erp_items"), publish)
 
 
 def item_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -117,5 +123,5 @@ def duplicate_sku_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_stats(spark: SparkSession, root: str) -> DataFrame:
     """Counters of one catalog run by entity and action."""
-    return C.catalog_stats(_current(spark, root), read_table(spark, root, "erp_items"),
+    return C.catalog_stats(_current_shared(spark, root), read_table(spark, root, "erp_items"),
                            read_table(spark, root, "erp_item_prices"))

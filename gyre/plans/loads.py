@@ -32,7 +32,7 @@ from gyre.operators import members as M
 from gyre.operators import orders as O
 from gyre.operators import sales as S
 from gyre.operators.counters import hit, tally, tally_aggregates
-from gyre.session import checkpoint_dir
+from gyre.session import checkpoint_dir, shared
 from gyre.sources import read_table
 from gyre.sources.schemas import SCHEMAS
 
@@ -389,8 +389,7 @@ def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry
     writing = bool(out) and not dry_run
     cur = C.current_products(read_table(spark, root, "shop_products"),
                              read_table(spark, root, "gift_products"))
-    if writing:
-        cur = materialize(cur)
+    cur = materialize(cur) if writing else shared(cur)
     plans = catalog_plan(cur, read_table(spark, root, "erp_items"),
                          read_table(spark, root, "erp_item_prices"), publish)
     def counters() -> DataFrame:

@@ -7,7 +7,7 @@ functions, never silently).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +49,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """A frame that several branches of one plan read, computed once when possible.
+
+    When the session names a shared checkpoint folder, the frame is reliably
+    checkpointed there: the branches then read it instead of each repeating
+    its reduction, and its lineage is cut (a lost executor costs a re-read,
+    not a recompute). Without such a folder the frame is returned as it is,
+    since an in-memory cache held past the caller's use would leak.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df

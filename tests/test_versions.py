@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from gyre.operators.versions import current_version
+from gyre.session import checkpoint_dir, shared
 
 
 def _rows():
@@ -40,3 +41,11 @@ def test_choice_does_not_depend_on_arrival_order(spark):
     random.Random(7).shuffle(rows)
     second = {r.id: r.email for r in current_version(_frame(spark, rows, 7), "id", ["state"]).collect()}
     assert first == second
+
+
+def test_shared_frame_keeps_its_rows_and_cuts_lineage(spark):
+    df = _frame(spark, _rows(), 4)
+    out = shared(current_version(df, "id", ["state"]))
+    assert checkpoint_dir(spark)
+    assert "LogicalRDD" in out._jdf.queryExecution().analyzed().toString()
+    assert sorted(out.collect()) == sorted(current_version(df, "id", ["state"]).collect())

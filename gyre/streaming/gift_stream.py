@@ -76,6 +76,24 @@ def arriving_versions(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     return rows.drop("_status_key", "_min_status")
 
 
+# Largest number of batch orders sent to every task to narrow the loaded keys.
+MAX_BROADCAST_ORDERS = 1_000_000
+
+
+def _for_batch_orders(loaded: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Loaded keys of the orders in this batch only.
+
+    The history of loaded keys grows with every run while a batch is small:
+    narrowing the history to the batch's orders with a broadcast semi-join
+    (after checking the batch's order count) scans it without shuffling it,
+    and the anti-join that follows then works on a batch-sized key set.
+    """
+    orders = gifts.select(F.col("shopify_order_id").alias("_bo")).distinct()
+    if orders.count() <= MAX_BROADCAST_ORDERS:
+        orders = F.broadcast(orders)
+    return loaded.join(orders, loaded.shopify_order_id == orders._bo, "left_semi")
+
+
 def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str, out: str,
                start: str = O.DEFAULT_START) -> None:
     """Process one micro-batch of landed order rows (see module doc)."""
@@ -94,6 +112,7 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     done = _earlier(spark, out, _GIFTS, batch_id)
     if done is not None:
         loaded = loaded.unionByName(done.select("shopify_order_id", "shopify_line_item_id"))
+    loaded = _for_batch_orders(loaded, gifts)
     new = L.without_loaded(gifts, loaded)
     contacts = read_table(spark, root, "erp_contacts").select("name", "shopify_customer_id")
     made = _earlier(spark, out, _CONTACTS, batch_id)

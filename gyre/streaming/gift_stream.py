@@ -76,22 +76,22 @@ def arriving_versions(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     return rows.drop("_status_key", "_min_status")
 
 
-# Largest number of batch orders sent to every task to narrow the loaded keys.
-MAX_BROADCAST_ORDERS = 1_000_000
+# Largest number of batch keys sent to every task to narrow a history table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _for_batch_orders(loaded: DataFrame, gifts: DataFrame) -> DataFrame:
-    """Loaded keys of the orders in this batch only.
+def _narrow(history: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
+    """Rows of a growing history table whose ``key`` occurs in this batch.
 
-    The history of loaded keys grows with every run while a batch is small:
-    narrowing the history to the batch's orders with a broadcast semi-join
-    (after checking the batch's order count) scans it without shuffling it,
-    and the anti-join that follows then works on a batch-sized key set.
+    Histories (loaded gift keys, contacts) grow with every run while a batch
+    is small: a broadcast semi-join on the batch's keys (after checking their
+    count) scans the history without shuffling it, and the joins that follow
+    work on batch-sized sets.
     """
-    orders = gifts.select(F.col("shopify_order_id").alias("_bo")).distinct()
-    if orders.count() <= MAX_BROADCAST_ORDERS:
-        orders = F.broadcast(orders)
-    return loaded.join(orders, loaded.shopify_order_id == orders._bo, "left_semi")
+    keys = batch_keys.select(F.col(batch_keys.columns[0]).alias("_k")).distinct()
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return history.join(keys, history[key] == keys._k, "left_semi")
 
 
 def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str, out: str,
@@ -112,12 +112,14 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     done = _earlier(spark, out, _GIFTS, batch_id)
     if done is not None:
         loaded = loaded.unionByName(done.select("shopify_order_id", "shopify_line_item_id"))
-    loaded = _for_batch_orders(loaded, gifts)
+    loaded = _narrow(loaded, "shopify_order_id", gifts.select("shopify_order_id"))
     new = L.without_loaded(gifts, loaded)
     contacts = read_table(spark, root, "erp_contacts").select("name", "shopify_customer_id")
     made = _earlier(spark, out, _CONTACTS, batch_id)
     if made is not None:
         contacts = contacts.unionByName(made.select("name", "shopify_customer_id"))
+    contacts = _narrow(contacts, "shopify_customer_id",
+                       new.where(F.col("donor_customer_id") != "").select("donor_customer_id"))
     known = L.contact_by_customer(contacts)
     join_key = L.customer_join_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
     both = new.join(known, join_key == F.col("_cid"), "left").drop("_cid")

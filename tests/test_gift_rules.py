@@ -232,3 +232,28 @@ def test_run_counters_equal_a_brute_force_count(spark):
     }
     assert tags and stats == expected
     assert stats[("contact", "created")] == 3 and stats[("tag", "applied")] == 2 * 11 + 0
+
+
+def test_lookback_finds_orders_paid_after_a_run_passed_them(spark):
+    pending, paid = "2024-12-20 10:00:00", "2025-01-10 10:00:00"
+    docs = [
+        # Seen unpaid before the cursor, paid later: found.
+        order("o1", [line("a", "Gift", GIFT)], status="PENDING", processed="2024-12-15T10:00:00Z", landed=pending),
+        order("o1", [line("a", "Gift", GIFT)], status="PAID", processed="2024-12-15T10:00:00Z", landed=paid),
+        # Same, but its gift is already loaded: nothing new to write.
+        order("o2", [line("b", "Gift", GIFT)], status="PENDING", processed="2024-12-16T10:00:00Z", landed=pending),
+        order("o2", [line("b", "Gift", GIFT)], status="PAID", processed="2024-12-16T10:00:00Z", landed=paid),
+        # Processed before the look-back window.
+        order("o3", [line("c", "Gift", GIFT)], status="PENDING", processed="2024-10-01T10:00:00Z", landed=pending),
+        order("o3", [line("c", "Gift", GIFT)], status="PAID", processed="2024-10-01T10:00:00Z", landed=paid),
+        # The unpaid copy landed only after the cursor.
+        order("o4", [line("d", "Gift", GIFT)], status="PENDING", processed="2024-12-17T10:00:00Z",
+              landed="2025-01-02 10:00:00"),
+        order("o4", [line("d", "Gift", GIFT)], status="PAID", processed="2024-12-17T10:00:00Z", landed=paid),
+    ]
+    orders = frame(spark, "shop_orders", docs)
+    donations = spark.createDataFrame([("o2", "b")], "shopify_order_id string, shopify_line_item_id string")
+    got = [(r.order_id, r.old_status, r.status, r.n_new_gifts)
+           for r in L.lookback_late_paid(orders, _headers(spark, docs), donations,
+                                         "2025-01-01T00:00:00Z", 30).collect()]
+    assert got == [("o1", "PENDING", "PAID", 1)]

@@ -257,3 +257,18 @@ def test_lookback_finds_orders_paid_after_a_run_passed_them(spark):
            for r in L.lookback_late_paid(orders, _headers(spark, docs), donations,
                                          "2025-01-01T00:00:00Z", 30).collect()]
     assert got == [("o1", "PENDING", "PAID", 1)]
+
+
+def test_gifts_by_month_groups_both_sources_by_month(spark):
+    store = spark.createDataFrame(
+        [("One-time", "CAD", Decimal("10.5"), "2024-03-01"), ("One-time", "CAD", Decimal("4.5"), "2024-03-31"),
+         ("Recurring", "CAD", Decimal("5"), "2024-04-02"), ("One-time", "CAD", Decimal("1"), "")],
+        "donation_type string, currency string, amount decimal(20,6), donation_date string")
+    member = spark.createDataFrame([("USD", Decimal("3"), "2024-03-15")],
+                                   "currency string, amount decimal(20,6), donation_date string")
+    got = {(r.month, r.source, r.donation_type): (r.n, r.amount)
+           for r in L.gifts_by_month(store, member).collect()}
+    assert got == {("2024-03", "Shopify", "One-time"): (2, Decimal("15.000000")),
+                   ("2024-04", "Shopify", "Recurring"): (1, Decimal("5.000000")),
+                   ("", "Shopify", "One-time"): (1, Decimal("1.000000")),
+                   ("2024-03", "Patreon", "Recurring"): (1, Decimal("3.000000"))}

@@ -1,8 +1,9 @@
-"""Session settings the operators rely on.
+"""Session settings the operators run best with.
 
-All date rules assume the session time zone is UTC (a timestamp text without
-a zone is read as UTC) and ANSI mode on (bad casts go through ``try_*``
-functions, never silently).
+The date rules do not depend on the session time zone (a timestamp text
+without a zone is read as UTC either way); the session is set to UTC so that
+timestamps show as landed. ANSI mode is on: bad casts go through ``try_*``
+functions, never silently.
 """
 
 from __future__ import annotations

@@ -13,21 +13,16 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gyre.llm import golomb
 from gyre.llm.common import documents, stored
+from gyre.llm.fingerprints import repeated
 
 #: Only A to Z change their case before texts are compared.
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-#: Fingerprints an owner is meant to hold.
-OWNED = 1 << 20
-#: Most bits of the broadcast bitmap. With more fingerprints than this, more
-#: unique texts are taken for suspects and shuffled; the result is the same.
-MAX_SLOTS_LOG2 = 28
 
 
 def _normal(text: pa.BinaryScalar) -> bytes:
@@ -40,65 +35,25 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary())], ["id", "digest"])
 
 
-def _fingerprints(digests: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(x[:8] for x in digests.to_pylist()), ">u8").astype(np.uint64)
+def _fingerprints(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(x[:8] for x in batch.column("digest").to_pylist()), ">u8").astype(np.uint64)
 
 
-def _send(owners_log2: int):
-    """Of each partition, a row for each owner: the sorted fingerprints in the owner's range, at most twice each."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_fingerprints(b.column("digest")) for b in batches)]))
-        found = found[np.r_[True, True, found[2:] != found[:-2]][:len(found)]]
-        owner = (found >> np.uint64(64 - owners_log2)).astype(np.int64)
-        for k in np.unique(owner):
-            mine = found[owner == k] - (np.uint64(k) << np.uint64(64 - owners_log2))
-            yield pa.RecordBatch.from_pydict({"owner": [int(k)], "code": [golomb.encode(mine)]})
-    return send
-
-
-def _answer(owners_log2: int, slots_log2: int):
-    """An owner's bitmap: a bit for each slot of its range, set where a fingerprint came more than once."""
-    def answer(key: tuple, messages: pd.DataFrame) -> pd.DataFrame:
-        found = np.sort(np.concatenate([golomb.decode(x) for x in messages["code"]]))
-        again = found[1:][found[1:] == found[:-1]]
-        bits = np.zeros(1 << (slots_log2 - owners_log2), np.uint8)
-        bits[(again >> np.uint64(64 - slots_log2)).astype(np.int64)] = 1
-        return pd.DataFrame({"owner": [key[0]], "bits": [np.packbits(bits).tobytes()]})
-    return answer
-
-
-def _suspects(slots_log2: int, bitmap) -> object:
+def _suspects(shared: Broadcast):
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
         for batch in batches:
             texts, digests, rows = [], [], []
             for row, value in enumerate(batch.column("text")):
                 digest = hashlib.sha256(text := _normal(value)).digest()
-                slot = int.from_bytes(digest[:8], "big") >> (64 - slots_log2)
-                if bits[slot >> 3] >> (7 - (slot & 7)) & 1:
+                if int.from_bytes(digest[:8], "big") in shared.value:
                     texts.append(text)
                     digests.append(digest)
                     rows.append(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), pa.array(texts, pa.binary())],
-                ["id", "digest", "normal"])
+            ids = batch.column("id").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(digests, pa.binary()), pa.array(texts, pa.binary())], ["id", "digest", "normal"])
     return suspects
 
 
-def duplicate_bitmap(marks: DataFrame) -> tuple[int, np.ndarray]:
-    """(log2 of the number of slots, bitmap) of the fingerprints that occur more than once in ``marks.digest``."""
-    n = marks.count()
-    slots_log2 = min(MAX_SLOTS_LOG2, max(16, n.bit_length() + 6))
-    owners_log2 = min(slots_log2 - 6, max(3, (n // OWNED).bit_length()))
-    answers = (marks.select("digest").mapInArrow(_send(owners_log2), "owner long, code binary")
-               .groupBy("owner").applyInPandas(_answer(owners_log2, slots_log2), "owner long, bits binary"))
-    bitmap = np.zeros(1 << (slots_log2 - 3), np.uint8)
-    part = len(bitmap) >> owners_log2
-    for row in answers.toLocalIterator():
-        bitmap[row.owner * part:(row.owner + 1) * part] = np.frombuffer(row.bits, np.uint8)
-    return slots_log2, bitmap
-
-
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: the row that stays of its group of equal texts.
 
@@ -111,8 +66,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     marks = stored(own.mapInArrow(_digests, "id long, digest binary"), "digests")
-    slots_log2, bitmap = duplicate_bitmap(marks)
-    suspects = own.mapInArrow(_suspects(slots_log2, docs.sparkSession.sparkContext.broadcast(bitmap)), "id long, digest binary, normal binary")
+    shared = docs.sparkSession.sparkContext.broadcast(repeated(marks.select("digest"), _fingerprints, marks.count()))
+    suspects = own.mapInArrow(_suspects(shared), "id long, digest binary, normal binary")
     groups = (suspects.groupBy("digest", "normal").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1").drop("normal"))
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))

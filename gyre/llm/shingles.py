@@ -5,8 +5,8 @@ and shingles with its transpose. Three bounds that follow from the set sizes
 keep the product small, and none loses a link. A linked document shares three
 quarters of its shingles with another, so shingles that occur once don't
 count, and documents with too many of them have no link. Of the others, two
-linked documents meet in one of their first shingles in any common order;
-documents that meet, through others if need be, form a group. Within a group
+linked documents meet in one of their first shingles in any common order, here
+from rare to common; documents that meet, through others if need be, form a group. Within a group
 the product is computed in blocks, and overlaps below the bound are dropped.
 """
 
@@ -28,7 +28,9 @@ from gyre.llm.words import bounds, flat, hashes, lower, windows
 
 WORDS = 5
 #: Documents in one block of a group's product.
-BLOCK = 500
+BLOCK = 2000
+#: Slots in which shingles are counted by their hash, to tell common from rare ones.
+SLOTS_LOG2, RANGES = 20, 16
 #: Cells of the product that are counted at once.
 CELLS = 1 << 22
 
@@ -68,6 +70,47 @@ def _candidates(shared, percent: int):
     return candidates
 
 
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)
+
+
+def popularity(sets: DataFrame) -> np.ndarray:
+    """How often each slot's shingles occur in (shingles), counted up to 65535; a table of fixed size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOTS_LOG2, np.int64)
+        for batch in batches:
+            total += np.bincount(_slot(batch.column("shingles").flatten().to_numpy()), minlength=len(total))
+        parts = np.minimum(total, 65535).astype(np.uint16).reshape(RANGES, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int64()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
+
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, np.uint16).astype(np.int64) for x in rows["counts"])
+        return pd.DataFrame({"part": [key[0]], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+
+    schema = "part long, counts binary"
+    found = {x.part: x.counts for x in sets.select("shingles").mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()}
+    return np.frombuffer(b"".join(found[k] for k in sorted(found)), np.uint16) if found else np.zeros(1 << SLOTS_LOG2, np.uint16)
+
+
+def _meeting(shared, percent: int):
+    """The shingles in which a document meets every document that it can be linked with, rare ones first.
+
+    A linked document lacks at most n - ceil(n * percent / 100) of the other's
+    shingles, those that occur once among them.
+    """
+    def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = [], []
+            for key, n, shingles in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("shingles")):
+                own = shingles.values.to_numpy()
+                most = n + (-n * percent) // 100 - (n - len(own)) + 1
+                found.append(own[np.lexsort((own, shared.value[_slot(own)]))[:most]])
+                ids.append(np.full(len(found[-1]), key))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(found), pa.int64())], ["id", "shingle"])
+    return meeting
+
+
 def _links(percent: int):
     """Links within one block of documents, or between two; of each component, as many as hold it together."""
     def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -124,9 +167,8 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     classes = stored(sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first")), "classes")
     firsts = sets.where("shingles is not null").join(classes.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["id", "digest"])
     firsts = stored(firsts.select("id", "n", "shingles"), "firsts")
-    # At most n - ceil(n * percent / 100) shingles are missing in a linked document, those that occur once among them.
-    most = F.col("n") - F.ceil(F.col("n") * percent / 100) - (F.col("n") - F.size("shingles")) + 1
-    meeting = firsts.select("id", F.explode(F.slice("shingles", 1, most.cast("int"))).alias("shingle"))
+    common = spark.sparkContext.broadcast(popularity(firsts))
+    meeting = firsts.mapInArrow(_meeting(common, percent), "id long, shingle long")
     centre = meeting.groupBy("shingle").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     groups = components(meeting.join(centre, "shingle").select(F.col("id").alias("a"), "b"))
     groups = stored(groups, "groups")

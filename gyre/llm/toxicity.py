@@ -38,7 +38,7 @@ class Model:
     def score(self, column: pa.Array) -> np.ndarray:
         """Each text's probability of being toxic."""
         averages = np.array([self.logits[x].mean() if len(x) else 0.0 for x in bags(column)])
-        return 1 / (1 + np.exp(-averages - self.bias))
+        return 1 / (1 + np.exp(-np.clip(averages + self.bias, -50, 50)))
 
 
 def subwords(column: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
@@ -123,27 +123,46 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
     return fit([np.frombuffer(x.buckets, np.uint32) for x in rows], toxic, weight)
 
 
+def score_with(model: Model | None, column: pa.Array) -> np.ndarray:
+    return model.score(column) if model else np.zeros(len(column))
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model | None:
+    """Learn from ``labels`` (id, label 0 or 1) in rows where ``learn_from`` holds; other labels are left out."""
+    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return learn(own, labels.where(learn_from).select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic")))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """Score each text's toxicity, as ``labels`` (id, label 0 or 1) mark it in rows where ``learn_from`` holds.
+    """Score each text's toxicity, as ``labels`` mark it.
 
     Returns one row for each row of ``docs``: id, ``score`` (the probability
     of label 1) and ``predicted``, 1 from a score of 0.5. A null text counts
     as empty; an empty text has the score of a text about which nothing is
-    known. With nothing to learn from, every score is 0. Other labels than 0
-    and 1 are left out.
+    known. With nothing to learn from, every score is 0.
     """
-    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    model = learn(own, labels.where(learn_from).select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = docs.sparkSession.sparkContext.broadcast(learn_toxicity(docs, labels, learn_from, id_col, text_col, label_col))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            score = shared.value.score(batch.column("text")) if shared.value else np.zeros(batch.num_rows)
+            score = score_with(model.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], [id_col, "score", "predicted"])
 
+    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     return own.mapInArrow(judge, f"`{id_col}` long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text has a score under 0.5."""
+    model = docs.sparkSession.sparkContext.broadcast(learn_toxicity(docs, labels, learn_from, id_col, text_col, label_col))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, text_col):
+            yield batch.filter(pa.array(score_with(model.value, batch.column(text_col).cast(pa.binary())) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """One document in five, by id, that labels are never learnt from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

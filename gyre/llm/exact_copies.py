@@ -35,22 +35,17 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary())], ["id", "digest"])
 
 
-def _fingerprints(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(x[:8] for x in batch.column("digest").to_pylist()), ">u8").astype(np.uint64)
+def _fingerprints(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(x[:8] for x in digests), ">u8").astype(np.uint64)
 
 
 def _suspects(shared: Broadcast):
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, digests, rows = [], [], []
-            for row, value in enumerate(batch.column("text")):
-                digest = hashlib.sha256(text := _normal(value)).digest()
-                if int.from_bytes(digest[:8], "big") in shared.value:
-                    texts.append(text)
-                    digests.append(digest)
-                    rows.append(row)
-            ids = batch.column("id").take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(digests, pa.binary()), pa.array(texts, pa.binary())], ["id", "digest", "normal"])
+            texts = [_normal(x) for x in batch.column("text")]
+            digests = [hashlib.sha256(x).digest() for x in texts]
+            columns = batch.column("id"), pa.array(digests, pa.binary()), pa.array(texts, pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "normal"]).filter(pa.array(shared.value.of(_fingerprints(digests))))
     return suspects
 
 
@@ -66,7 +61,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     marks = stored(own.mapInArrow(_digests, "id long, digest binary"), "digests")
-    shared = docs.sparkSession.sparkContext.broadcast(repeated(marks.select("digest"), _fingerprints, marks.count()))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated(marks.select("digest"), lambda x: _fingerprints(x.column("digest").to_pylist()), marks.count()))
     suspects = own.mapInArrow(_suspects(shared), "id long, digest binary, normal binary")
     groups = (suspects.groupBy("digest", "normal").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1").drop("normal"))

@@ -7,7 +7,7 @@ ranges; each owner answers with a bitmap of its range.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gyre.llm import golomb
+from gyre.llm.words import mixed
 
 #: Hashes an owner is meant to hold, and hashes that a task sends at once.
 OWNED, SENT = 1 << 20, 1 << 22
@@ -25,18 +26,25 @@ MAX_SLOTS_LOG2 = 28
 
 @dataclass
 class Repeated:
-    """Tells whether 64-bit hashes may occur more than once; never wrong about one that does."""
+    """Tells whether 64-bit hashes may occur more than once; never wrong about one that does.
 
+    A hash is looked up by two bits, both in its owner's range.
+    """
+
+    owners_log2: int
     slots_log2: int
+    width: int
     bits: np.ndarray
 
-    def __contains__(self, value: int) -> bool:
-        slot = value >> (64 - self.slots_log2)
-        return bool(self.bits[slot >> 3] >> (7 - (slot & 7)) & 1)
-
     def of(self, values: np.ndarray) -> np.ndarray:
-        slot = (values >> np.uint64(64 - self.slots_log2)).astype(np.int64)
-        return (self.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+        return np.logical_and(*(self.bits[x >> 3] >> (7 - (x & 7)).astype(np.uint8) & 1 for x in self.slots(values >> np.uint64(64 - self.width))))
+
+    def slots(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two slots of fingerprints, which are the first ``width`` bits of hashes."""
+        inner = self.slots_log2 - self.owners_log2
+        owner = prints >> np.uint64(self.width - self.owners_log2)
+        second = owner << np.uint64(inner) | mixed(prints) & np.uint64((1 << inner) - 1)
+        return (prints >> np.uint64(self.width - self.slots_log2)).astype(np.int64), second.astype(np.int64)
 
 
 def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int):
@@ -61,12 +69,13 @@ def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, widt
     return send
 
 
-def _answer(owners_log2: int, slots_log2: int, width: int):
+def _answer(empty: Repeated):
     def answer(key: tuple, messages: pd.DataFrame) -> pd.DataFrame:
         found = np.sort(np.concatenate([golomb.decode(x) for x in messages["code"]]))
-        again = found[1:][found[1:] == found[:-1]]
-        bits = np.zeros(1 << (slots_log2 - owners_log2), np.uint8)
-        bits[(again >> np.uint64(width - slots_log2)).astype(np.int64)] = 1
+        again = found[1:][found[1:] == found[:-1]] + (np.uint64(key[0]) << np.uint64(empty.width - empty.owners_log2))
+        bits = np.zeros(1 << (empty.slots_log2 - empty.owners_log2), np.uint8)
+        for slots in empty.slots(again):
+            bits[slots & (len(bits) - 1)] = 1
         return pd.DataFrame({"owner": [key[0]], "bits": [np.packbits(bits).tobytes()]})
     return answer
 
@@ -75,11 +84,11 @@ def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], to
     """The hashes that ``hashes`` finds more than once in the table's batches; ``total`` is about how many there are."""
     slots_log2 = min(MAX_SLOTS_LOG2, max(16, total.bit_length() + 6))
     owners_log2 = min(slots_log2 - 6, max(3, (total // OWNED).bit_length()))
-    width = slots_log2 + 12
-    answers = (rows.mapInArrow(_send(hashes, owners_log2, width), "owner long, code binary")
-               .groupBy("owner").applyInPandas(_answer(owners_log2, slots_log2, width), "owner long, bits binary"))
+    found = Repeated(owners_log2, slots_log2, slots_log2 + 12, np.zeros(0, np.uint8))
+    answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width), "owner long, code binary")
+               .groupBy("owner").applyInPandas(_answer(found), "owner long, bits binary"))
     bits = np.zeros(1 << (slots_log2 - 3), np.uint8)
     part = len(bits) >> owners_log2
     for row in answers.toLocalIterator():
         bits[row.owner * part:(row.owner + 1) * part] = np.frombuffer(row.bits, np.uint8)
-    return Repeated(slots_log2, bits)
+    return replace(found, bits=bits)

@@ -37,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs a re-read, and values such as partition numbers stay fixed.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

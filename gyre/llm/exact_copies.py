@@ -44,7 +44,7 @@ def _suspects(shared: Broadcast):
         for batch in batches:
             texts = [_normal(x) for x in batch.column("text")]
             digests = [hashlib.sha256(x).digest() for x in texts]
-            columns = batch.column("id"), pa.array(digests, pa.binary()), pa.array(texts, pa.binary())
+            columns = [batch.column("id"), pa.array(digests, pa.binary()), pa.array(texts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "normal"]).filter(pa.array(shared.value.of(_fingerprints(digests))))
     return suspects
 

@@ -22,13 +22,14 @@ OWNED, SENT = 1 << 20, 1 << 22
 #: Most bits of the bitmap. With more hashes than this, more of those that
 #: occur once are taken for repeated; users of the bitmap look at these again.
 MAX_SLOTS_LOG2 = 28
+LOOKED_UP = 5
 
 
 @dataclass
 class Repeated:
     """Tells whether 64-bit hashes may occur more than once; never wrong about one that does.
 
-    A hash is looked up by two bits, both in its owner's range.
+    A hash is looked up by LOOKED_UP bits, all in its owner's range.
     """
 
     owners_log2: int
@@ -37,14 +38,19 @@ class Repeated:
     bits: np.ndarray
 
     def of(self, values: np.ndarray) -> np.ndarray:
-        return np.logical_and(*(self.bits[x >> 3] >> (7 - (x & 7)).astype(np.uint8) & 1 for x in self.slots(values >> np.uint64(64 - self.width))))
-
-    def slots(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two slots of fingerprints, which are the first ``width`` bits of hashes."""
+        prints, found = values >> np.uint64(64 - self.width), np.zeros(len(values), bool)
+        left = np.arange(len(values))
+        for k in range(LOOKED_UP):
+            slot = self.slots(prints[left], k)
+            left = left[(self.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)]
+        found[left] = True
+        return found
+
+    def slots(self, prints: np.ndarray, k: int) -> np.ndarray:
+        """The k-th slot of fingerprints, which are the first ``width`` bits of hashes."""
         inner = self.slots_log2 - self.owners_log2
         owner = prints >> np.uint64(self.width - self.owners_log2)
-        second = owner << np.uint64(inner) | mixed(prints) & np.uint64((1 << inner) - 1)
-        return (prints >> np.uint64(self.width - self.slots_log2)).astype(np.int64), second.astype(np.int64)
+        return (owner << np.uint64(inner) | mixed(prints + np.uint64(k << 56)) & np.uint64((1 << inner) - 1)).astype(np.int64)
 
 
 def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int):
@@ -74,8 +80,8 @@ def _answer(empty: Repeated):
         found = np.sort(np.concatenate([golomb.decode(x) for x in messages["code"]]))
         again = found[1:][found[1:] == found[:-1]] + (np.uint64(key[0]) << np.uint64(empty.width - empty.owners_log2))
         bits = np.zeros(1 << (empty.slots_log2 - empty.owners_log2), np.uint8)
-        for slots in empty.slots(again):
-            bits[slots & (len(bits) - 1)] = 1
+        for k in range(LOOKED_UP):
+            bits[empty.slots(again, k) & (len(bits) - 1)] = 1
         return pd.DataFrame({"owner": [key[0]], "bits": [np.packbits(bits).tobytes()]})
     return answer
 

@@ -1,10 +1,4 @@
-"""Gift allow-list: which store products count as gifts.
-
-The list is configuration (a handful of products), so the fast path checks
-its size and inlines it as a map literal: every order row then flags its own
-lines with no join and no shuffle. A list beyond the bound takes the join
-path (explode, join on product id, regroup by order), which any size survives.
-"""
+"""Gift allow-list: which store products count as gifts."""
 
 from __future__ import annotations
 
@@ -12,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PRODUCT_GID_PREFIX = "gid://shopify/Product/"
-# Largest allow-list inlined into the plan; beyond it the join path is used.
-MAX_INLINE_ENTRIES = 5000
 
 
 def gift_gids(gift_products: DataFrame) -> DataFrame:
@@ -23,37 +15,15 @@ def gift_gids(gift_products: DataFrame) -> DataFrame:
         F.coalesce(F.col("recurring"), F.lit(False)).alias("recurring"))
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
-    """Rows of ``df`` when it has at most ``max_rows`` rows, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def flag_gift_lines(headers: DataFrame, gift_products: DataFrame,
-                    lines_col: str = "lines", id_col: str = "order_id") -> DataFrame:
-    """Add ``is_gift`` and ``recurring`` to every element of the ``lines`` array."""
-    gids = gift_gids(gift_products)
-    small = bounded_rows(gids, MAX_INLINE_ENTRIES)
-    if small is not None:
-        if small:
-            pairs = []
-            for r in small:
-                pairs += [F.lit(r["gid"]), F.lit(bool(r["recurring"]))]
-            lookup = F.create_map(*pairs)
-        else:
-            lookup = F.create_map().cast("map<string,boolean>")
-        flagged = F.transform(
-            F.col(lines_col),
-            lambda x: x.withField("recurring", F.try_element_at(lookup, x["node"]["product"]["id"]))
-            .withField("is_gift", F.try_element_at(lookup, x["node"]["product"]["id"]).isNotNull()))
-        return headers.withColumn(lines_col, flagged)
-    exploded = headers.select(id_col, F.explode(lines_col).alias("x"))
-    joined = exploded.join(gids, F.col("x.node.product.id") == gids.gid, "left")
-    regrouped = (joined
-                 .select(id_col, F.col("x").withField("recurring", F.col("recurring"))
-                         .withField("is_gift", F.col("gid").isNotNull()).alias("x"))
-                 .groupBy(id_col)
-                 .agg(F.array_sort(F.collect_list("x")).alias("_flagged")))
-    return (headers.join(regrouped, id_col, "left")
-            .withColumn(lines_col, F.coalesce(F.col("_flagged"), F.col(lines_col)))
-            .drop("_flagged"))
+def flag_gift_lines(headers: DataFrame, gift_products: DataFrame, lines_col: str = "lines") -> DataFrame:
+    """Add ``is_gift`` and ``recurring`` to every element of the ``lines`` array.
+
+    The list becomes one map value that Spark computes when the plan runs and
+    looks products up in, so orders are neither joined nor shuffled, whatever
+    the list's length.
+    """
+    gids = gift_gids(gift_products).where(F.col("gid").isNotNull()).groupBy("gid").agg(F.max("recurring").alias("recurring"))
+    entries = gids.agg(F.map_from_entries(F.collect_list(F.struct("gid", "recurring"))).alias("gifts"))
+    recurring = lambda x: F.try_element_at(F.col("_gifts"), x["node"]["product"]["id"])
+    flagged = F.transform(F.col(lines_col), lambda x: x.withField("recurring", recurring(x)).withField("is_gift", recurring(x).isNotNull()))
+    return headers.withColumn("_gifts", entries.scalar()).withColumn(lines_col, flagged).drop("_gifts")

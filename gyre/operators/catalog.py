@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gyre.functions import gid_digits, lenient_decimal, norm_option, optional_decimal, slug, strip_ws
+from gyre.functions import gid_digits, lenient_decimal, norm_option, slug, strip_ws
 from gyre.functions.numbers import MONEY
-from gyre.operators.abbr import ABBR_MAX, merge_attribute, resolve_component
 from gyre.operators.allow_list import gift_gids
+from gyre.session import shared
 from gyre.operators.versions import current_version
 
 # Option name of the placeholder option of simple products.
@@ -44,6 +44,10 @@ CATALOG_COLUMNS = ["id", "title", "handle", "status", "productType", "options",
                    "collections", "landed_at"]
 
 
+# Longest abbreviation an attribute value may have.
+ABBR_MAX = 140
+
+
 def _nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
@@ -208,7 +212,7 @@ def variant_weight_price(cur: DataFrame) -> DataFrame:
     return v.select(
         "variant_id", "product_id",
         lenient_decimal(node["price"]).alias("price"),
-        optional_decimal(node["compareAtPrice"]).alias("compare_at"),
+        F.when(node["compareAtPrice"] != "", lenient_decimal(node["compareAtPrice"])).alias("compare_at"),
         weight.cast(MONEY).alias("weight"),
         F.coalesce(node["availableForSale"], F.lit(True)).alias("available"))
 
@@ -276,57 +280,54 @@ def attribute_spelling_conflicts(cur: DataFrame) -> DataFrame:
             .select("attribute", "value", "kept", "n_variants"))
 
 
-def _component_key(s: Column) -> Column:
-    """Values whose abbreviation candidates can collide share this key.
+def _assign_abbr(values: DataFrame) -> DataFrame:
+    """Add ``abbr`` to (attribute, rank, value, own), unique within the attribute.
 
-    Every candidate for a base b is b itself or b cut plus a numeric suffix, and
-    all of them agree on their first 130 characters with trailing digits removed.
+    Every value asks for its own abbreviation if it has one, then for its first
+    140 characters, then for these with 1, 2, ... at the end. Of the values
+    that ask for one abbreviation, that with the smallest rank holds it and the
+    others ask again, until nobody has to. Values that lose the same request
+    can't all get the next number, so the second of them skips one, and so on.
     """
-    return F.regexp_replace(F.substring(s, 1, 130), "[0-9]+$", "")
+    base = F.coalesce(_nonempty(F.substring("value", 1, ABBR_MAX)), F.lit("v"))
+    number = F.col("_ask").cast("string")
+    numbered = F.concat(F.expr(f"substring(_base, 1, {ABBR_MAX} - length(string(_ask)))"), number)
+    asked = F.when(F.col("_ask") < 0, F.col("own")).when(F.col("_ask") == 0, F.col("_base")).otherwise(numbered)
+    rows = values.withColumn("_base", base).withColumn("_ask", F.when(F.col("own") != "", -1).otherwise(0))
+    holder = F.min("rank").over(Window.partitionBy("attribute", "abbr"))
+    turn = F.row_number().over(Window.partitionBy("attribute", "_base", "_ask", "_lost").orderBy("rank"))
+    while True:
+        rows = shared(rows.withColumn("abbr", asked).withColumn("_lost", F.col("rank") > holder))
+        if rows.where("_lost").isEmpty():
+            return rows.drop("_base", "_ask", "_lost")
+        again = F.when(F.col("_ask") < 0, 0).otherwise(F.col("_ask") + turn)
+        rows = rows.withColumn("_ask", F.when(F.col("_lost"), again).otherwise(F.col("_ask")))
 
 
 def unique_abbr(values: DataFrame) -> DataFrame:
-    """Abbreviation per (attribute, value), unique within the attribute.
-
-    Rows whose base is unique take it directly; only collision components that
-    contain a repeated base are resolved sequentially (in pandas, one small
-    component per group), which keeps the exact greedy order without sending
-    a whole attribute to one task.
-    """
-    base = F.coalesce(_nonempty(F.substring("value", 1, ABBR_MAX)), F.lit("v"))
-    rows = (values.withColumn("base", base)
-            .withColumn("_ck", _component_key(F.col("base"))))
-    dup = (rows.groupBy("attribute", "base").count().where(F.col("count") > 1)
-           .select("attribute", F.col("base").alias("_b")).withColumn("_ck", _component_key(F.col("_b")))
-           .select("attribute", "_ck").distinct())
-    dirty = rows.join(dup, ["attribute", "_ck"], "left_semi")
-    clean_rows = rows.join(dup, ["attribute", "_ck"], "left_anti").select(
-        "attribute", "value", F.col("base").alias("abbr"))
-    resolved = (dirty.select("attribute", "value", "rank", "base", "_ck")
-                .groupBy("attribute", "_ck")
-                .applyInPandas(lambda pdf: resolve_component(pdf.drop(columns=["_ck"])),
-                               "attribute string, value string, abbr string"))
-    return clean_rows.unionByName(resolved)
+    """Abbreviation per (attribute, value), unique within the attribute; smaller ranks choose first."""
+    return _assign_abbr(values.withColumn("own", F.lit(None).cast("string"))).select("attribute", "value", "abbr")
 
 
 def attribute_merge(existing: DataFrame, new_values: DataFrame) -> DataFrame:
     """Merge catalog values into existing attribute definitions.
 
-    ``existing``: (attribute, value, abbr, rank) as stored; ``new_values``:
-    (attribute, value, rank) from :func:`attribute_values`. Existing rows keep
-    their abbreviation unless it is empty or repeats an earlier one; new values
-    that already exist ignoring case are dropped; the rest are appended with a
-    unique abbreviation. ``changed`` says whether the definition must be written.
-    Each group is one attribute's distinct values (bounded by the catalog).
+    ``existing``: (attribute, value, abbr, position, name) as stored;
+    ``new_values``: (attribute, value, rank) from :func:`attribute_values`.
+    Of values equal ignoring case the first stays, existing ones before new
+    ones. Existing values keep their abbreviation unless it is empty or taken
+    by a value before them. Attributes the catalog doesn't use give no row.
     """
-    rows = (existing.select("attribute", "value", "abbr", F.col("rank").cast("bigint").alias("rank"),
-                            F.lit(0).alias("origin_rank"))
-            .unionByName(new_values.select("attribute", "value", F.lit(None).cast("string").alias("abbr"),
-                                           F.col("rank").cast("bigint").alias("rank"),
-                                           F.lit(1).alias("origin_rank"))))
-    return rows.groupBy("attribute").applyInPandas(
-        merge_attribute,
-        "attribute string, value string, abbr string, origin string, position long, changed boolean")
+    used = new_values.select("attribute").distinct()
+    old = existing.join(used, "attribute", "left_semi").where(F.col("value") != "").select(
+        "attribute", "value", F.col("abbr").alias("own"), F.struct(F.lit(0).alias("new"), F.col("position").alias("at"), "name").alias("ord"))
+    new = new_values.select("attribute", "value", F.lit(None).cast("string").alias("own"),
+                            F.struct(F.lit(1).alias("new"), F.col("rank").alias("at"), F.lit("").alias("name")).alias("ord"))
+    first = old.unionByName(new).groupBy("attribute", F.lower("value").alias("_k")).agg(
+        F.min_by(F.struct("value", "own"), "ord").alias("v"), F.min("ord").alias("ord"))
+    rank = (F.row_number().over(Window.partitionBy("attribute").orderBy("ord")) - 1).cast("bigint")
+    merged = first.select("attribute", "v.value", "v.own", rank.alias("rank"), F.when(F.col("ord.new") == 0, "existing").otherwise("new").alias("origin"))
+    return _assign_abbr(merged).select("attribute", "value", "abbr", "rank", "origin")
 
 
 # --------------------------------------------------------------------------

@@ -74,8 +74,8 @@ def addresses(new_rows: DataFrame) -> DataFrame:
     def c(x: Column) -> Column:
         return F.coalesce(strip_ws(x), F.lit(""))
 
-    title = (F.when(F.col("customer_type") == "Company", strip_ws(a["company"]))
-             .otherwise(F.substring("customer_name", 1, TITLE_MAX)))
+    title = F.when(F.col("customer_type") == "Company", strip_ws(a["company"])).otherwise(F.col("customer_name"))
+    title = F.substring(title, 1, TITLE_MAX)
     state = F.coalesce(F.nullif(c(a["provinceCode"]), F.lit("")), c(a["province"]))
     return (new_rows.where(a.isNotNull() & (c(a["address1"]) != ""))
             .select("shopify_customer_id", title.alias("address_title"),

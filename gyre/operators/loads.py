@@ -235,11 +235,10 @@ def lookback_late_paid(orders: DataFrame, headers: DataFrame, erp_donations: Dat
         F.count(F.lit(1)).alias("n_new_gifts"))
     older = (orders.where((F.col("landed_at") < cur_ts) & ~O.is_collected(F.col("displayFinancialStatus")))
              .select(F.col("id").alias("order_id"), "landed_at", "displayFinancialStatus"))
-    current = in_window.select("order_id", F.col("landed_at").alias("_cur_landed"), "status")
-    earlier = (older.join(current, "order_id")
-               .where(F.col("landed_at") < F.col("_cur_landed"))
-               .groupBy("order_id", "status")
-               .agg(F.max_by("displayFinancialStatus", "landed_at").alias("old_status")))
+    # Kept orders are collected, so a row that isn't can't be the current one.
+    latest = F.struct("landed_at", "displayFinancialStatus")
+    earlier = (older.join(in_window.select("order_id", "status"), "order_id")
+               .groupBy("order_id", "status").agg(F.max_by("displayFinancialStatus", latest).alias("old_status")))
     return earlier.join(n_new, "order_id").select("order_id", "old_status", "status", "n_new_gifts")
 
 

@@ -532,7 +532,7 @@ def order_quarantine(orders: DataFrame) -> DataFrame:
     reasons = F.array(
         F.when(p.isNull(), F.struct(F.lit("no_processed_at").alias("reason"),
                                     F.lit(0).cast("bigint").alias("n_lines"))),
-        F.when(p.isNotNull() & ~F.coalesce(p.rlike(ISO_TIMESTAMP), F.lit(False)),
+        F.when(p.isNotNull() & parse_instant(p).isNull(),
                F.struct(F.lit("bad_timestamp").alias("reason"),
                         F.lit(0).cast("bigint").alias("n_lines"))),
         F.when(F.size(bad_line) > 0, F.struct(F.lit("bad_amount").alias("reason"),

@@ -59,6 +59,11 @@ def unique_abbr(spark: SparkSession, root: str) -> DataFrame:
     return C.unique_abbr(C.attribute_values(_current(spark, root)))
 
 
+def attribute_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute definitions of the ERP with the catalog's values merged in."""
+    return C.attribute_merge(read_table(spark, root, "erp_item_attributes"), C.attribute_values(_current(spark, root)))
+
+
 def attribute_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Option spellings missing from their attribute because another case form was kept."""
     return C.attribute_spelling_conflicts(_current_shared(spark, root))

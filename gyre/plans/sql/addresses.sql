@@ -14,8 +14,8 @@ WITH cc AS (
   FROM cc
 )
 SELECT shopify_customer_id,
-       CASE WHEN customer_type = 'Company' THEN regexp_replace(a.company, '^\s+|\s+$', '', 'g')
-            ELSE substr(customer_name, 1, 140) END AS address_title,
+       substr(CASE WHEN customer_type = 'Company' THEN regexp_replace(a.company, '^\s+|\s+$', '', 'g')
+                   ELSE customer_name END, 1, 140) AS address_title,
        'Shipping' AS address_type,
        coalesce(regexp_replace(a.address1, '^\s+|\s+$', '', 'g'), '') AS line1,
        coalesce(regexp_replace(a.address2, '^\s+|\s+$', '', 'g'), '') AS line2,

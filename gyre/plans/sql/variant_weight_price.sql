@@ -5,7 +5,7 @@ WITH cp AS (
 )
 SELECT t.e.node.id AS variant_id, id AS product_id,
        CAST(coalesce(try_cast(t.e.node.price AS DECIMAL(20,6)), 0) AS DOUBLE) AS price,
-       CAST(try_cast(t.e.node.compareAtPrice AS DECIMAL(20,6)) AS DOUBLE) AS compare_at,
+       CASE WHEN t.e.node.compareAtPrice <> '' THEN CAST(coalesce(try_cast(t.e.node.compareAtPrice AS DECIMAL(20,6)), 0) AS DOUBLE) END AS compare_at,
        CAST(CAST(t.e.node.inventoryItem.measurement.weight.value AS DECIMAL(20,6)) AS DOUBLE) AS weight,
        coalesce(t.e.node.availableForSale, true) AS available
 FROM cp, unnest(cp.variants.edges) AS t(e) WHERE t.e.node IS NOT NULL

@@ -65,6 +65,7 @@ DDL = {
         "item_code string, item_name string, shopify_product_id string, shopify_variant_id string, "
         "variant_of string, has_variants int, item_group string, disabled int, website_item string, "
         "standard_rate double, modified timestamp"),
+    "erp_item_attributes": "name string, attribute string, value string, abbr string, position bigint",
     "erp_item_prices": (
         "name string, item_code string, price_list string, price_list_rate double, currency string"),
     "erp_customers": (

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gyre.functions.numbers import MONEY
 from gyre.operators import loads as L
 from gyre.operators import orders as O
 from gyre.sources import read_table
@@ -41,6 +42,17 @@ _CONTACTS = "contacts"
 _COUNTERS = "batch_counters"
 
 
+# Columns read back, given outright: a batch that writes no rows leaves a folder without files.
+WRITTEN = {
+    _VERSIONS: "order_id string, landed_at timestamp, status_key string, batch_id bigint",
+    _CONTACTS: "name string, shopify_customer_id string, batch_id bigint",
+    _GIFTS: ("shopify_order_id string, shopify_line_item_id string, donor_customer_id string, contact_is_new boolean, "
+             f"donation_date string, amount {MONEY}, currency string, donation_type string, includes_tip boolean, "
+             "financial_status string, contact string, shopify_order_name string, campaign string, tier string, "
+             f"donor_email string, amount_presentment {MONEY}, currency_presentment string, batch_id bigint"),
+}
+
+
 def _part(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
@@ -53,7 +65,7 @@ def _earlier(spark: SparkSession, out: str, name: str, batch_id: int) -> DataFra
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.schema(WRITTEN[name]).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def arriving_versions(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -175,4 +187,4 @@ def start_gift_stream(spark: SparkSession, landing: str, root: str, out: str, ch
 
 def stream_gifts(spark: SparkSession, out: str) -> DataFrame:
     """All gift rows the stream wrote so far."""
-    return spark.read.parquet(_part(out, _GIFTS))
+    return spark.read.schema(WRITTEN[_GIFTS]).parquet(_part(out, _GIFTS))

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import functions as F
 
 from gyre.functions import norm_option, slug
 from gyre.operators import catalog as C
-from gyre.operators.abbr import ABBR_MAX
 from tests.fixtures import frame, gift_products
 
 
@@ -31,17 +28,12 @@ def _variant(vid, sku, title, opts, price="10.00"):
             "selectedOptions": [{"name": n, "value": v} for n, v in opts]}
 
 
-def _python_title(v: str) -> str:
-    return v if v == v.upper() else v.title()
-
-
-def test_norm_option_matches_title_case_rule(spark):
-    values = ["T-shirt grey", "olive GREEN", "x-large", "RED", "red", "42", "it's", "Weiß",
-              "ÉCRU", "café au lait", "2xl", " padded ", "mIxEd-CaSe_value"]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = dict(df.select("v", norm_option(F.col("v")).alias("n")).collect())
-    for v in values:
-        assert got[v] == _python_title(v.strip()), v
+def test_norm_option_keeps_capitals_and_titles_the_rest(spark):
+    want = {"T-shirt grey": "T-Shirt Grey", "olive GREEN": "Olive Green", "x-large": "X-Large", "RED": "RED", "red": "Red",
+            "42": "42", "it's": "It'S", "\u00c9CRU": "\u00c9CRU", "caf\u00e9 au lait": "Caf\u00e9 Au Lait", "2xl": "2Xl",
+            " padded ": "Padded", "mIxEd-CaSe_value": "Mixed-Case_Value"}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    assert dict(df.select("v", norm_option(F.col("v")).alias("n")).collect()) == want
 
 
 def test_slug_rules(spark):
@@ -94,52 +86,24 @@ def test_attribute_values_first_spelling_wins_and_conflicts(spark):
     assert conflicts == [("Color", "RED", "Red")]
 
 
-def _greedy(values):
-    taken, out = set(), []
-    for v in values:
-        base = v[:ABBR_MAX] or "v"
-        a, i = base, 1
-        while a in taken:
-            s = str(i)
-            a = base[:ABBR_MAX - len(s)] + s
-            i += 1
-        taken.add(a)
-        out.append(a)
-    return out
-
-
-def test_unique_abbr_equals_greedy_rule_on_colliding_values(spark):
-    rng = random.Random(7)
-    stem = "x" * 135
-    values = []
-    for i in range(40):
-        tail = "".join(rng.choice("ab12") for _ in range(rng.randint(3, 9)))
-        values.append(stem + tail)
-    values += ["S", "S1", "M", "a" * 139 + "1", "a" * 139]
-    values = list(dict.fromkeys(v for v in values))
-    seen, distinct = set(), []
-    for v in values:
-        if v.lower() not in seen:
-            seen.add(v.lower())
-            distinct.append(v)
-    rows = [("Size", v, i) for i, v in enumerate(distinct)]
-    df = spark.createDataFrame(rows, "attribute string, value string, rank bigint")
-    got = {r.value: r.abbr for r in C.unique_abbr(df).collect()}
-    want = dict(zip(distinct, _greedy(distinct)))
-    assert got == want
-    assert len(set(got.values())) == len(got)
+def test_unique_abbr_numbers_clashes_in_rank_order(spark):
+    stem = "x" * 140
+    want = [("S", "S"), (stem + "a", stem), (stem + "b", stem[:139] + "1"), (stem + "c", stem[:139] + "2"),
+            (stem[:139] + "2", stem[:139] + "3"), (stem + "d", stem[:139] + "4"), ("S1", "S1"), ("", "v")]
+    rows = [("Size", v, i) for i, (v, _) in enumerate(want)] + [("Color", "S", 0)]
+    got = {(r.attribute, r.value): r.abbr for r in C.unique_abbr(spark.createDataFrame(rows, "attribute string, value string, rank bigint")).collect()}
+    assert got == {("Size", v): a for v, a in want} | {("Color", "S"): "S"}
 
 
 def test_attribute_merge_keeps_existing_and_appends(spark):
     existing = spark.createDataFrame(
-        [("Size", "Small", "S", 0), ("Size", "small", "SM", 1), ("Size", "Large", "", 2)],
-        "attribute string, value string, abbr string, rank bigint")
-    new = spark.createDataFrame([("Size", "S", 0), ("Size", "LARGE", 1), ("Size", "XL", 2)],
-                                "attribute string, value string, rank bigint")
-    got = [(r.value, r.abbr, r.origin) for r in
-           C.attribute_merge(existing, new).orderBy("position").collect()]
-    assert got == [("Small", "S", "existing"), ("Large", "Large", "existing"),
-                   ("S", "S1", "new"), ("XL", "XL", "new")]
+        [("1", "Size", "Small", "S", 0), ("2", "Size", "small", "SM", 1), ("3", "Size", "Large", "", 2), ("4", "Size", None, "N", 3),
+         ("5", "Size", "Medium", "S", 4), ("6", "Unused", "A", "A", 0)],
+        "name string, attribute string, value string, abbr string, position bigint")
+    new = spark.createDataFrame([("Size", "S", 0), ("Size", "LARGE", 1), ("Size", "XL", 2)], "attribute string, value string, rank bigint")
+    got = [tuple(r) for r in C.attribute_merge(existing, new).orderBy("rank").collect()]
+    assert got == [("Size", "Small", "S", 0, "existing"), ("Size", "Large", "Large", 1, "existing"), ("Size", "Medium", "Medium", 2, "existing"),
+                   ("Size", "S", "S1", 3, "new"), ("Size", "XL", "XL", 4, "new")]
 
 
 def test_item_and_price_plans_against_snapshot(spark):

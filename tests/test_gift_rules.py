@@ -272,3 +272,13 @@ def test_gifts_by_month_groups_both_sources_by_month(spark):
                    ("2024-04", "Shopify", "Recurring"): (1, Decimal("5.000000")),
                    ("", "Shopify", "One-time"): (1, Decimal("1.000000")),
                    ("2024-03", "Patreon", "Recurring"): (1, Decimal("3.000000"))}
+
+
+def test_allow_list_of_any_length_gives_the_same_gifts(spark):
+    """Thousands of other products on the list, and repeated landed copies, change no gift."""
+    lines = [line("l1", "Gift", GIFT), line("l2", "Mug", MERCH)]
+    copies = frame(spark, "shop_orders", [order("o1", lines), order("o1", lines, landed="2024-03-02 11:00:00"), order("o2", [])])
+    short = gift_products(spark)
+    more = spark.range(10_000, 16_000).selectExpr("string(id) product_id", "'Other' title", "false recurring", "date(null) active_from")
+    rows = [sorted(map(str, O.gift_rows(O.order_header(copies, x)).collect())) for x in (short, short.unionByName(more))]
+    assert len(rows[0]) == 2 and rows[0] == rows[1]

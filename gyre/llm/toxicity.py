@@ -37,7 +37,7 @@ class Model:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Each text's probability of being toxic."""
-        averages = np.array([self.logits[x].mean() if len(x) else 0.0 for x in bags(column)])
+        averages = np.array([self.logits[x].mean() if len(x) else 0.0 for x in bags(column)], float)
         return 1 / (1 + np.exp(-np.clip(averages + self.bias, -50, 50)))
 
 

@@ -17,7 +17,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         factors = np.full(max(n, 1 << 16), base, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,23 @@ def _compact(shared, k: int):
     return compact
 
 
+def _edges_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("edges").flatten().to_numpy().view(np.uint64)
+
+
+def _crossings(shared):
+    """The edges that a path has in common with another path."""
+    def crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edge, lengths = _edges_of(batch), pc.list_value_length(batch.column("edges")).to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), lengths)
+            pos = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            met = np.flatnonzero(shared.value.of(edge))
+            rows = pa.array(row[met])
+            yield pa.RecordBatch.from_arrays([batch.column("path").take(rows), batch.column("first").take(rows), pa.array(pos[met], pa.int32()), pa.array(edge[met].view(np.int64))], ["path", "first", "pos", "edge"])
+    return crossings
+
+
 def _remove(k: int):
     """Cut the words that runs found in earlier documents cover."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +137,8 @@ def remove_repeated_passages(docs: DataFrame, k: int = WORDS, id_col: str = "doc
 
     places = found.select("row", "order", F.inline("paths"))
     paths = stored(places.groupBy("path").agg(F.min("order").alias("first"), F.max("order").alias("last"), F.first("edges").alias("edges")), "paths")
-    edge = paths.select("path", "first", F.posexplode("edges").alias("pos", "edge"))
+    met = repeated(paths.select("edges"), _edges_of, paths.agg(F.sum(F.size("edges"))).first()[0] or 0)
+    edge = paths.select("path", "first", "edges").mapInArrow(_crossings(docs.sparkSession.sparkContext.broadcast(met)), "path long, first long, pos int, edge long")
     several = edge.groupBy("edge").agg(F.min("first").alias("smallest"), F.max("first").alias("largest")).where("smallest < largest").drop("largest")
     earlier = edge.join(several, "edge").where("smallest < first").groupBy("path").agg(F.collect_list(F.struct("pos", F.col("smallest").alias("first"))).alias("earlier"))
     known = paths.select("path", "first", "last", F.size("edges").alias("n")).join(earlier, "path", "left").where("first < last or earlier is not null")

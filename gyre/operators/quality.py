@@ -51,7 +51,7 @@ def constraint_report(donations: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count_if(_blank(F.col("shopify_line_item_id"))).alias("required_line_id"),
         F.count_if(~F.coalesce(F.col("source").isin(*GIFT_SOURCES), F.lit(False))).alias("bad_source"),
         F.count_if(~F.coalesce(F.col("currency").rlike("^[A-Z]{3}$"), F.lit(False))).alias("bad_currency"),
-        F.count_if(F.col("contact") != "" & F.col("_cname").isNull())
+        F.count_if((F.col("contact") != "") & F.col("_cname").isNull())
         .alias("dangling_contact"))
     dup = _extra_copies(donations.where(F.col("shopify_order_id").isNotNull()),
                         "shopify_order_id", "shopify_line_item_id", name="duplicate_gift_key")

@@ -10,7 +10,7 @@ orders never becomes one oversized shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyre.functions import clean, parse_instant, strip_ws
@@ -36,21 +36,23 @@ def without_loaded(gifts: DataFrame, erp_donations: DataFrame) -> DataFrame:
     return gifts.join(keys, cond, "left_anti")
 
 
-def customer_join_key(customer_id: Column, order_id: Column) -> Column:
-    """Join key on the store customer id that spreads guest rows out.
+def new_contact_name(key: Column) -> Column:
+    """Deterministic name of a contact created by a load (same key, same name on rerun)."""
+    return F.concat(F.lit(NEW_CONTACT_PREFIX), F.upper(F.substring(F.sha2(key, 256), 1, 16)))
+
 
-    Guests have a blank id; joining on it would send every guest row to one
-    shuffle partition. Their key becomes a per-order value no customer id can
-    equal (it starts with a NUL character), so they spread evenly and match
-    nothing.
+def contact_key(customer_id: Column, order_id: Column) -> Column:
+    """Key that an order's contact is written under: the store customer id, or one of its own for a guest order.
+
+    Guests have a blank customer id; joining on that would send every guest
+    row to one shuffle partition, while these keys spread evenly.
     """
-    return F.when(customer_id != "", customer_id).otherwise(F.concat(F.lit("\u0000"), order_id))
+    return F.when(customer_id != "", customer_id).otherwise(F.concat(F.lit("guest:"), order_id))
 
 
-def contact_by_customer(erp_contacts: DataFrame) -> DataFrame:
-    """Smallest contact name per non-blank store customer id."""
-    return (erp_contacts
-            .where(F.col("shopify_customer_id").isNotNull() & (F.col("shopify_customer_id") != ""))
+def contact_by_key(erp_contacts: DataFrame) -> DataFrame:
+    """Smallest contact name per contact key; contacts without one match nothing."""
+    return (erp_contacts.where(F.col("shopify_customer_id") != "")
             .groupBy(F.col("shopify_customer_id").alias("_cid"))
             .agg(F.min("name").alias("existing_contact")))
 
@@ -75,28 +77,18 @@ def contact_resolution(headers: DataFrame, erp_contacts: DataFrame) -> DataFrame
 
 
 def _resolve(kept: DataFrame, erp_contacts: DataFrame) -> DataFrame:
-    contacts = contact_by_customer(erp_contacts)
+    contacts = contact_by_key(erp_contacts)
     firsts = first_order_per_customer(kept).select(F.col("_first").alias("order_id"),
                                                    F.lit(True).alias("_is_first"))
-    key = customer_join_key(F.col("customer_id"), F.col("order_id"))
+    key = contact_key(F.col("customer_id"), F.col("order_id"))
     return (kept.join(contacts, key == F.col("_cid"), "left")
             .join(firsts, "order_id", "left")
-            .withColumn("action", F.when(F.col("customer_id") == "", F.lit("created"))
-                        .when(F.col("existing_contact").isNotNull(), F.lit("reused"))
-                        .when(F.col("_is_first"), F.lit("created"))
+            .withColumn("action", F.when(F.col("existing_contact").isNotNull(), F.lit("reused"))
+                        .when((F.col("customer_id") == "") | F.col("_is_first"), F.lit("created"))
                         .otherwise(F.lit("reused_new")))
             .drop("_cid", "_is_first"))
 
 
-def new_contact_name(key: Column) -> Column:
-    """Deterministic name of a contact created by a load (same key, same name on rerun)."""
-    return F.concat(F.lit(NEW_CONTACT_PREFIX), F.upper(F.substring(F.sha2(key, 256), 1, 16)))
-
-
-def contact_key(customer_id: Column, order_id: Column) -> Column:
-    return F.when(customer_id != "", customer_id).otherwise(F.concat(F.lit("guest:"), order_id))
-
-
 GIFT_SYNC_COLUMNS = [
     "shopify_order_id", "shopify_line_item_id", "shopify_order_name", "donor_customer_id", "contact",
     "contact_is_new", "donor_email", "donation_date", "amount", "currency", "amount_presentment",
@@ -119,10 +111,9 @@ def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: D
     kept = O.kept_headers(run_headers(headers, start)).withColumn("donor_email", donor_email())
     gifts = O.gift_rows(kept, "fold", keep=["donor_email"])
     new = without_loaded(gifts, erp_donations)
-    contacts = contact_by_customer(erp_contacts)
-    join_key = customer_join_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
-    both = new.join(contacts, join_key == F.col("_cid"), "left").drop("_cid")
+    contacts = contact_by_key(erp_contacts)
     key = contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
+    both = new.join(contacts, key == F.col("_cid"), "left").drop("_cid")
     return (both
             .withColumn("contact_is_new", F.col("existing_contact").isNull())
             .withColumn("contact", F.coalesce(F.col("existing_contact"), new_contact_name(key)))
@@ -130,18 +121,95 @@ def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: D
             .select(*GIFT_SYNC_COLUMNS))
 
 
-def new_contacts(plan: DataFrame, headers: DataFrame) -> DataFrame:
-    """Contact rows to create: one per new store customer and one per guest order."""
-    donors = O.donor_fields(headers)
-    fresh = (plan.where(F.col("contact_is_new"))
-             .select("contact", "donor_customer_id", F.col("shopify_order_id").alias("order_id"))
-             .groupBy("contact", "donor_customer_id")
-             .agg(F.max("order_id").alias("order_id")))
-    return (fresh.join(donors.drop("customer_id"), "order_id", "left")
-            .select(F.col("contact").alias("name"), "first_name", "last_name",
-                    F.col("email").alias("email_id"),
-                    F.nullif(F.col("donor_customer_id"), F.lit("")).alias("shopify_customer_id"),
-                    "donor_type", "donor_name"))
+CONTACT_FIELDS = ["first_name", "last_name", "email", "phone", "donor_type", "donor_name"]
+
+
+def _without_contact(found: DataFrame, erp_contacts: DataFrame, source: str) -> DataFrame:
+    new = found.join(contact_by_key(erp_contacts), F.col("contact_key") == F.col("_cid"), "left_anti")
+    names = [F.coalesce(c, F.lit("")).alias(c) for c in CONTACT_FIELDS[:2]]
+    return new.select("contact_key", F.lit(source).alias("source"), *names, *CONTACT_FIELDS[2:])
+
+
+def new_store_contacts(headers: DataFrame, erp_contacts: DataFrame, start: str = O.DEFAULT_START) -> DataFrame:
+    """Contacts to create: one per store customer and guest order without one.
+
+    Every kept order counts, whether or not its gifts are loaded already. A
+    customer's fields come from the newest order (ties: larger order id).
+    """
+    donors = O.donor_columns()
+    kept = O.kept_headers(run_headers(headers, start)).select(
+        "order_id", "processed_at", contact_key(donors["customer_id"], F.col("order_id")).alias("contact_key"),
+        *[donors[c].alias(c) for c in CONTACT_FIELDS])
+    newest = F.struct(O.instant_or_oldest(F.col("processed_at")).alias("t"), F.col("order_id").alias("o"))
+    found = kept.groupBy("contact_key").agg(F.max_by(F.struct(*CONTACT_FIELDS), newest).alias("d"))
+    return _without_contact(found.select("contact_key", "d.*"), erp_contacts, GIFT_SOURCE)
+
+
+def new_member_contacts(member_contacts: DataFrame, erp_contacts: DataFrame) -> DataFrame:
+    """Contacts to create for members, also for those whose gifts are loaded already."""
+    found = member_contacts.withColumn("phone", F.lit(None).cast("string"))
+    return _without_contact(found, erp_contacts, MEMBER_SOURCE)
+
+
+def donor_retention(erp_donations: DataFrame) -> DataFrame:
+    """New, retained, returned and lapsed donors of each year between the first and the last gift.
+
+    Gifts shrink to one row per donor and year first, combined map-side; only
+    those are compared with the donor's year before. The last steps work on
+    one row per year.
+    """
+    day = F.substring("donation_date", 1, 10)
+    dated = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.year(F.try_to_timestamp(day, F.lit("yyyy-MM-dd"))))
+    gifts = erp_donations.where(strip_ws(F.col("contact")) != "").select("contact", dated.cast("long").alias("year"))
+    active = gifts.where(F.col("year").isNotNull()).distinct()
+    before = F.lag("year").over(Window.partitionBy("contact").orderBy("year"))
+    after = F.lead("year").over(Window.partitionBy("contact").orderBy("year"))
+    seen = active.select("year", before.alias("before"), after.alias("after"))
+    counts = seen.groupBy("year").agg(
+        F.count(F.lit(1)).alias("donors"), F.count_if(F.col("before").isNull()).alias("new_donors"),
+        F.count_if(F.col("before") == F.col("year") - 1).alias("retained"),
+        F.count_if(F.col("after").isNull() | (F.col("after") > F.col("year") + 1)).alias("leaving"))
+    years = counts.agg(F.min("year").alias("a"), F.max("year").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("year"))
+    by_year = Window.orderBy("year")
+    full = years.join(counts, "year", "left").fillna(0)
+    earlier = F.lag("donors").over(by_year)
+    return full.select(
+        "year", "donors", "new_donors", "retained",
+        (F.col("donors") - F.col("new_donors") - F.col("retained")).alias("returned"),
+        F.coalesce(F.lag("leaving").over(by_year), F.lit(0)).cast("long").alias("lapsed"),
+        F.when(earlier > 0, F.col("retained") / earlier).alias("retention_rate"))
+
+
+def gift_reconciliation(headers: DataFrame, erp_donations: DataFrame) -> DataFrame:
+    """Store gifts and their loaded rows side by side, with what is wrong with each.
+
+    All sides are stacked and summed by the gift's two key columns in one
+    aggregation. Loaded rows without an order id match no store gift.
+    """
+    def side(df: DataFrame, order: str, line: str, **values: Column) -> DataFrame:
+        kinds = {"shop": "decimal(20,6)", "shop_currency": "string", "fact": "boolean", "listed": "boolean",
+                 "loaded": "double", "loaded_currency": "string", "n": "bigint"}
+        return df.select(F.col(order).alias("shopify_order_id"), F.col(line).alias("shopify_line_item_id"),
+                         *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
+
+    key = ["shopify_order_id", "shopify_line_item_id"]
+    lines = headers.select("order_id", F.explode(F.filter("lines", lambda x: x["is_gift"])["node"]["id"]).alias("line_id"))
+    rows = (side(O.gift_fact(headers), *key, shop=F.col("amount"), shop_currency=F.upper("currency"), fact=F.lit(True))
+            .unionByName(side(lines, "order_id", "line_id", listed=F.lit(True)))
+            .unionByName(side(erp_donations.where(F.col("source") == GIFT_SOURCE), *key, loaded=F.col("amount"),
+                              loaded_currency=F.upper("currency"), n=F.lit(1))))
+    alone = F.col("shopify_order_id").isNull() & F.col("n").isNotNull()
+    pairs = rows.groupBy(*key, alone.alias("alone")).agg(
+        F.sum("shop").cast("decimal(20,6)").alias("shop_amount"), F.max("shop_currency").alias("shop_currency"),
+        (F.count("fact") > 0).alias("in_fact"), (F.count("listed") > 0).alias("listed"),
+        F.sum("loaded").alias("loaded_amount"), F.max("loaded_currency").alias("loaded_currency"),
+        F.count("n").alias("n_loaded")).where((F.col("n_loaded") > 0) | F.col("in_fact"))
+    apart = F.abs(F.coalesce(F.col("shop_amount").cast("double"), F.lit(0.0)) - F.coalesce("loaded_amount", F.lit(0.0))) > 0.005
+    status = (F.when(F.col("n_loaded") == 0, "missing").when(~F.col("listed"), "unknown")
+              .when(~F.col("in_fact"), "not_collected").when(F.col("n_loaded") > 1, "duplicate")
+              .when(apart | ~F.col("shop_currency").eqNullSafe(F.col("loaded_currency")), "changed").otherwise("ok"))
+    return pairs.select(*key, status.alias("status"), "shop_amount", "loaded_amount", "n_loaded")
 
 
 def _tags_of(line: Column, skip: tuple[str, ...] = O.TAG_SKIP_LIST) -> Column:
@@ -158,16 +226,16 @@ def run_stats(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFr
     One pipeline over the current orders, with no branch that would read
     and reduce the orders a second time: gift lines of kept orders are
     exploded (other orders keep one row with no line) and marked existing
-    by a left join on the two key columns; rows are then summed per store
-    customer (a partial aggregation, so the walk-in account and the guests
-    collapse map-side), joined to the existing contacts per customer, and
-    summed once more into the ten counters.
+    by a left join on the two key columns; rows are then summed per contact
+    (a partial aggregation, so the walk-in account collapses map-side; each
+    guest order is a contact of its own), joined to the existing contacts,
+    and summed once more into the ten counters.
     """
     read = O.with_gate(run_headers(headers, start))
     gifts = F.when(F.col("kept"), F.filter("lines", lambda x: x["is_gift"])).otherwise(F.array())
     rows = read.select(
         "order_id", "reason", "kept",
-        F.coalesce(F.col("customer.id"), F.lit("")).alias("customer_id"),
+        contact_key(F.coalesce(F.col("customer.id"), F.lit("")), F.col("order_id")).alias("contact_key"),
         F.posexplode_outer(F.transform(gifts, lambda x: F.struct(
             x["node"]["id"].alias("line_id"), _tags_of(x).alias("n_tags")))).alias("pos", "g"))
     keys = gift_keys(erp_donations).withColumn("_loaded", F.lit(True))
@@ -176,7 +244,7 @@ def run_stats(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFr
     is_order_row = F.col("pos").isNull() | (F.col("pos") == 0)
     is_gift = F.col("g").isNotNull()
     existing = F.coalesce(F.col("_loaded"), F.lit(False))
-    per_customer = marked.groupBy("customer_id").agg(
+    per_contact = marked.groupBy("contact_key").agg(
         F.count(F.when(is_order_row, 1)).alias("seen"),
         F.count(F.when(is_order_row & (F.col("reason") == "test"), 1)).alias("skipped_test"),
         F.count(F.when(is_order_row & (F.col("reason") == "unpaid"), 1)).alias("skipped_unpaid"),
@@ -185,11 +253,9 @@ def run_stats(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFr
         F.count(F.when(is_gift & ~existing, 1)).alias("gift_created"),
         F.count(F.when(is_gift & existing, 1)).alias("gift_existing"),
         F.sum(F.when(is_gift & ~existing, F.col("g.n_tags")).otherwise(0)).alias("tags"))
-    contacts = contact_by_customer(erp_contacts)
-    linked = per_customer.join(contacts, F.col("customer_id") == F.col("_cid"), "left")
-    created = (F.when(F.col("customer_id") == "", F.col("transformed"))
-               .when(F.col("existing_contact").isNull() & (F.col("transformed") > 0), F.lit(1))
-               .otherwise(F.lit(0)))
+    contacts = contact_by_key(erp_contacts)
+    linked = per_contact.join(contacts, F.col("contact_key") == F.col("_cid"), "left")
+    created = F.when(F.col("existing_contact").isNull() & (F.col("transformed") > 0), F.lit(1)).otherwise(F.lit(0))
     sums = {
         ("order", "seen"): F.col("seen"),
         ("order", "skipped_test"): F.col("skipped_test"),

@@ -430,7 +430,7 @@ def donor_totals(headers: DataFrame) -> DataFrame:
                  F.max(F.nullif("donation_date", F.lit(""))).alias("last_date")))
 
 
-def _instant_or_oldest(col: Column) -> Column:
+def instant_or_oldest(col: Column) -> Column:
     return F.coalesce(parse_instant(col), F.lit("0001-01-01 00:00:00").cast("timestamp"))
 
 
@@ -449,7 +449,7 @@ def contacts_newest(headers: DataFrame) -> DataFrame:
                            if n in ("customer_id", "donor_name", "email", "donor_type")])
     key = F.when(F.col("customer_id") != "", F.col("customer_id")).otherwise(
         F.concat(F.lit("guest:"), F.col("order_id")))
-    ordering = F.struct(_instant_or_oldest(F.col("processed_at")).alias("t"),
+    ordering = F.struct(instant_or_oldest(F.col("processed_at")).alias("t"),
                         F.col("order_id").alias("o"))
     picked = F.struct("order_id", "donor_name", "email", "donor_type")
     return (donors.groupBy(key.alias("contact_key"))

@@ -75,3 +75,13 @@ def cross_source_match(spark: SparkSession, root: str) -> DataFrame:
     contacts = O.contacts_newest(_headers(spark, root))
     customers = K.current_customers(read_table(spark, root, "shop_customers"))
     return L.cross_source_match(contacts, customers)
+
+
+def donor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """New, retained, returned and lapsed donors per year, over all loaded gifts."""
+    return L.donor_retention(read_table(spark, root, "erp_donations"))
+
+
+def gift_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded store gifts against the store: missing, unknown, not collected, duplicate, changed or ok."""
+    return L.gift_reconciliation(_headers(spark, root), read_table(spark, root, "erp_donations"))

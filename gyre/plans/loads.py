@@ -108,15 +108,34 @@ def _run_id() -> str:
 # gift load
 # --------------------------------------------------------------------------
 
-CURSOR_SCHEMA = "cursor string, n_read bigint, run_id string"
+CURSOR_SCHEMA = "cursor string, n_read bigint, landed_at timestamp, run_id string"
 
 
 def stored_cursor(spark: SparkSession, out: str | None) -> str | None:
-    cur = _written(spark, out, "gift_cursor", CURSOR_SCHEMA)
-    if cur is None:
-        return None
-    row = cur.agg(F.max("cursor").alias("c")).first()
-    return row["c"] if row else None
+    """Largest processedAt text that a full run has read."""
+    return _last_read(spark, out)[0]
+
+
+def _last_read(spark: SparkSession, out: str | None) -> tuple[str | None, int | None]:
+    """The stored cursor, and the latest landing (microseconds) that a full run has seen."""
+    runs = _written(spark, out, "gift_cursor", CURSOR_SCHEMA)
+    return (None, None) if runs is None else tuple(runs.agg(F.max("cursor"), F.max(F.unix_micros("landed_at"))).first())
+
+
+def contact_rows(new: DataFrame) -> DataFrame:
+    """Rows of the contacts table; each keeps its contact key, so that later runs find it."""
+    return new.select(L.new_contact_name(F.col("contact_key")).alias("name"), "first_name", "last_name",
+                      F.col("email").alias("email_id"), "phone", F.col("contact_key").alias("shopify_customer_id"),
+                      "donor_type", F.current_timestamp().alias("creation"))
+
+
+def _not_yet_noted(rows: DataFrame, spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """Rows that no earlier run wrote to the table ``name``, compared by the columns of ``schema``."""
+    noted = _written(spark, out, name, schema)
+    if noted is None:
+        return rows
+    same = reduce(lambda x, y: x & y, [rows[c].eqNullSafe(noted[c]) for c in noted.columns])
+    return rows.join(noted, same, "left_anti")
 
 
 def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
@@ -124,14 +143,20 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
                   tip_mode: str = "fold") -> RunResult:
     """Turn landed store orders into new contacts, gift rows and gift tags.
 
-    Lower bound: explicit ``since``, else the stored cursor, else the default
-    start. The cursor advances to the largest processedAt text read, only on
-    a full (unlimited) run that is not a dry run.
+    Reads orders processed from ``since`` on. Without it, a run reads orders
+    from the stored cursor on, and older ones whose current copy landed since
+    the last full run: paid late, changed or delivered late. Gifts loaded
+    already are never written again. The cursor advances to the largest
+    processedAt text read, only on a full (unlimited) run that is not a dry run.
     """
-    start = since or stored_cursor(spark, out) or O.DEFAULT_START
+    start = since or O.DEFAULT_START
+    cursor, landed = (None, None) if since else _last_read(spark, out)
     writing = bool(out) and not dry_run
     orders = read_table(spark, root, "shop_orders")
     headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
+    if cursor is not None and landed is not None:
+        late = F.coalesce(F.unix_micros("landed_at") >= landed, F.lit(True))
+        headers = headers.where((F.col("processed_at") >= cursor) | late)
     if writing:
         headers = materialize(headers)
     if limit is not None:
@@ -148,9 +173,7 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     plan = materialize(plan)
     result = RunResult(plan=plan, make_counters=counters)
     run_id = _run_id()
-    new_contacts = L.new_contacts(plan, headers).select(
-        "name", "first_name", "last_name", "email_id", "shopify_customer_id", "donor_type",
-        F.current_timestamp().alias("creation"))
+    new_contacts = materialize(contact_rows(L.new_store_contacts(headers, contacts, start)))
     gift_rows = plan.select(
         F.concat(F.lit("GIFT-"), F.upper(F.substring(
             F.sha2(F.concat_ws("\u0000", "shopify_order_id", "shopify_line_item_id"), 256), 1, 16)))
@@ -162,16 +185,17 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     tags = O.gift_tags(O.in_run_window(headers, start)).join(
         plan.select("shopify_order_id", "shopify_line_item_id"),
         ["shopify_order_id", "shopify_line_item_id"], "left_semi")
-    quarantine = O.order_quarantine(orders).withColumn("run_id", F.lit(run_id))
+    quarantine = _not_yet_noted(O.order_quarantine(orders), spark, out, "order_quarantine",
+                                "order_id string, landed_at timestamp, reason string").withColumn("run_id", F.lit(run_id))
     _append(new_contacts, out, "erp_contacts")
     _append(gift_rows, out, "erp_donations")
     _append(tags.withColumn("run_id", F.lit(run_id)), out, "gift_tags")
     _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "gift_run_stats")
     _append(quarantine, out, "order_quarantine")
     if limit is None:
-        cursor = O.high_water(headers, start).withColumn("run_id", F.lit(run_id))
-        if cursor.where(F.col("cursor").isNotNull()).limit(1).count():
-            _append(cursor, out, "gift_cursor")
+        read = O.high_water(headers, start).crossJoin(headers.agg(F.max("landed_at").alias("landed_at")))
+        if read.where(F.col("cursor").isNotNull()).limit(1).count():
+            _append(read.withColumn("run_id", F.lit(run_id)), out, "gift_cursor")
     result.written = {"erp_contacts": new_contacts, "erp_donations": gift_rows, "gift_tags": tags}
     return result
 
@@ -190,7 +214,7 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
     emails = M.member_email(members, M.pledge_emails(pledge))
     gifts = M.member_gifts(members, keep=["member_id"])
     new = L.without_loaded(gifts, donations)
-    existing = L.contact_by_customer(contacts)
+    existing = L.contact_by_key(contacts)
     key = F.concat(F.lit(M.MEMBER_KEY_PREFIX), F.col("member_id"))
     return (new.join(emails.select("member_id", F.col("email").alias("donor_email")), "member_id", "left")
             .join(existing, key == F.col("_cid"), "left")
@@ -200,15 +224,19 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
             .select(*MEMBERSHIP_COLUMNS))
 
 
-def membership_stats(members: DataFrame, plan: DataFrame) -> DataFrame:
+def new_member_contacts(members: DataFrame, pledge: DataFrame, contacts: DataFrame) -> DataFrame:
+    found = M.member_contacts(members, M.member_email(members, M.pledge_emails(pledge)), contacts)
+    return L.new_member_contacts(found, contacts)
+
+
+def membership_stats(members: DataFrame, new_contacts: DataFrame, plan: DataFrame) -> DataFrame:
     """Counters of a membership run: members seen and skipped, contacts and gifts created."""
     status = F.col("patron_status")
     by_member = tally(members, {("seen",): F.lit(1),
                                 ("skipped_status",): hit(status.isNull() | (status == ""))})
-    by_gift = tally_aggregates(plan, {
-        ("contact_created",): F.count_distinct(F.when(F.col("contact_is_new"), F.col("contact"))),
-        ("gift_created",): F.count(F.lit(1))})
-    return by_member.unionByName(by_gift)
+    by_contact = tally_aggregates(new_contacts, {("contact_created",): F.count(F.lit(1))})
+    by_gift = tally_aggregates(plan, {("gift_created",): F.count(F.lit(1))})
+    return by_member.unionByName(by_contact).unionByName(by_gift)
 
 
 def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
@@ -219,25 +247,18 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
     if writing:
         members = materialize(members)
     pledge = read_table(spark, root, "pledge_pages")
-    plan = membership_plan(members, pledge, _with_written(spark, root, out, "erp_contacts"),
-                           _with_written(spark, root, out, "erp_donations"))
+    contacts = _with_written(spark, root, out, "erp_contacts")
+    plan = membership_plan(members, pledge, contacts, _with_written(spark, root, out, "erp_donations"))
+    new_contacts = contact_rows(new_member_contacts(members, pledge, contacts))
     if writing:
-        plan = materialize(plan)
+        plan, new_contacts = materialize(plan), materialize(new_contacts)
     def counters() -> DataFrame:
-        return membership_stats(members, plan)
+        return membership_stats(members, new_contacts, plan)
 
     result = RunResult(plan=plan, make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
-    new_contacts = (plan.where("contact_is_new")
-                    .groupBy("contact", "shopify_order_id")
-                    .agg(F.first("donor_name").alias("donor_name"), F.first("donor_email").alias("email_id"))
-                    .select(F.col("contact").alias("name"), F.lit("").alias("first_name"),
-                            F.lit("").alias("last_name"), "email_id",
-                            F.col("shopify_order_id").alias("shopify_customer_id"),
-                            F.lit("Individual").alias("donor_type"),
-                            F.current_timestamp().alias("creation")))
     gifts = plan.select(
         F.concat(F.lit("GIFT-"), F.upper(F.substring(
             F.sha2(F.concat_ws("\u0000", "shopify_order_id", "shopify_line_item_id"), 256), 1, 16)))
@@ -253,6 +274,15 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
     return result
 
 
+def contact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts that the gift and membership runs add, also for donors whose gifts are loaded."""
+    contacts = read_table(spark, root, "erp_contacts")
+    headers = O.current_headers(read_table(spark, root, "shop_orders"), read_table(spark, root, "gift_products"))
+    members = M.member_rows(read_table(spark, root, "member_pages"))
+    return L.new_store_contacts(headers, contacts).unionByName(
+        new_member_contacts(members, read_table(spark, root, "pledge_pages"), contacts))
+
+
 def membership_sync(spark: SparkSession, root: str) -> DataFrame:
     """New membership gifts with their contacts (plan of a run)."""
     return run_membership_sync(spark, root, None, dry_run=True).plan

@@ -132,10 +132,9 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
         contacts = contacts.unionByName(made.select("name", "shopify_customer_id"))
     contacts = _narrow(contacts, "shopify_customer_id",
                        new.where(F.col("donor_customer_id") != "").select("donor_customer_id"))
-    known = L.contact_by_customer(contacts)
-    join_key = L.customer_join_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
-    both = new.join(known, join_key == F.col("_cid"), "left").drop("_cid")
+    known = L.contact_by_key(contacts)
     key = L.contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
+    both = new.join(known, key == F.col("_cid"), "left").drop("_cid")
     planned = (both
                .withColumn("contact_is_new", F.col("existing_contact").isNull())
                .withColumn("contact", F.coalesce(F.col("existing_contact"), L.new_contact_name(key)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gyre.operators import loads as L
 from gyre.plans import loads
 from gyre.plans import gifts as gift_plans
 
@@ -31,8 +32,9 @@ def test_gift_sync_plan_matches_run_counters(spark, sf_tiny):
     plan = gift_plans.gift_sync(spark, sf_tiny)
     stats = {(r.entity, r.action): r.n for r in gift_plans.run_stats(spark, sf_tiny).collect()}
     assert plan.count() == stats[("gift", "created")]
-    new_customers = plan.where("contact_is_new AND donor_customer_id <> ''").select("donor_customer_id").distinct()
-    assert new_customers.count() <= stats[("contact", "created")]
+    new = loads.contact_load(spark, sf_tiny).where("source = 'Shopify'")
+    assert new.count() == stats[("contact", "created")]
+    assert plan.where("contact_is_new").count() > 0
 
 
 def test_customer_sync_twice(spark, sf_tiny, scratch):
@@ -73,3 +75,54 @@ def test_catalog_sync_writes_every_plan(spark, sf_tiny, scratch):
     assert result.plan.count() > 0
     for name in ("items", "variants", "prices", "listings", "item_groups", "attribute_values"):
         assert spark.read.parquet(f"{out}/catalog_plan/{name}").count() == result.written[name].count()
+
+def test_contacts_written_equal_the_counter_and_are_found_again(spark, sf_tiny, scratch):
+    out = f"{scratch}/out"
+
+    def created(run):
+        return {(r.entity, r.action): r.n for r in run.counters.collect()}[("contact", "created")]
+
+    first = loads.run_gift_sync(spark, sf_tiny, out)
+    assert spark.read.parquet(f"{out}/erp_contacts").count() == created(first) > 0
+    n_noted = spark.read.parquet(f"{out}/order_quarantine").count()
+    assert created(loads.run_gift_sync(spark, sf_tiny, out, since="2020-01-01")) == 0
+    assert spark.read.parquet(f"{out}/order_quarantine").count() == n_noted
+
+
+def test_runs_over_a_growing_table_write_the_gifts_of_one_full_run(spark, sf_small, scratch):
+    out, root = f"{scratch}/out", f"{scratch}/early"
+    for name in ("gift_products", "erp_contacts", "erp_donations"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet")
+    orders.where("landed_at < '2024-06-01'").write.parquet(f"{root}/shop_orders.parquet")
+    loads.run_gift_sync(spark, root, out)
+    loads.run_gift_sync(spark, sf_small, out)
+    key = ["shopify_order_id", "shopify_line_item_id"]
+    written = spark.read.parquet(f"{out}/erp_donations").select(*key)
+    assert written.count() == written.distinct().count()
+    assert gift_plans.gift_sync(spark, sf_small).select(*key).exceptAll(written).count() == 0
+
+
+def test_donor_retention_counts_years(spark):
+    rows = [("a", "2020-01-05"), ("a", "2021-02-01"), ("a", "2021-03-01"), ("b", "2020-05-05"), ("b", "2023-05-05"),
+            (" ", "2020-01-01"), (None, "2020-01-01"), ("c", "2020-02-30"), ("c", None), ("c", "soon")]
+    found = L.donor_retention(spark.createDataFrame(rows, "contact string, donation_date string")).orderBy("year")
+    assert [tuple(x) for x in found.collect()] == [
+        (2020, 2, 2, 0, 0, 0, None), (2021, 1, 0, 1, 0, 1, 0.5), (2022, 0, 0, 0, 0, 1, 0.0), (2023, 1, 0, 0, 1, 0, None)]
+
+
+def test_reconciliation_names_what_is_wrong(spark, sf_tiny):
+    gifts = [r for r in gift_plans.gift_sync(spark, sf_tiny).orderBy("shopify_line_item_id").collect() if r.amount][:4]
+    missing, twice, changed, right = gifts
+
+    def loaded(r, more=0.0):
+        return (r.shopify_order_id, r.shopify_line_item_id, float(r.amount) + more, r.currency.lower(), "Shopify")
+
+    rows = [loaded(twice), loaded(twice), loaded(changed, 1.0), loaded(right), ("o", "l", 1.0, "CAD", "Shopify"),
+            (None, right.shopify_line_item_id, 1.0, "CAD", "Shopify"), ("o", "m", 1.0, "CAD", "Patreon")]
+    donations = spark.createDataFrame(rows, "shopify_order_id string, shopify_line_item_id string, amount double, currency string, source string")
+    found = {(r[0], r[1]): r.status for r in L.gift_reconciliation(gift_plans._headers(spark, sf_tiny), donations).collect()}
+    status = [found[r.shopify_order_id, r.shopify_line_item_id] for r in gifts]
+    assert status == ["missing", "duplicate", "changed", "ok"]
+    assert found["o", "l"] == found[None, right.shopify_line_item_id] == "unknown"
+    assert ("o", "m") not in found

@@ -3,7 +3,8 @@
 Each load reads the landed tables and the ERP snapshot under ``root`` plus
 whatever earlier runs wrote under ``out``, plans the rows to write with the
 operators, and (unless ``dry_run``) appends them to tables under ``out``.
-A second run over the same input therefore plans nothing. The plan is
+A second run over the same input therefore plans nothing, but for the catalog
+run, which writes its plan and doesn't apply it. The plan is
 materialised once per run (a reliable checkpoint in the cluster's shared
 checkpoint folder when one is configured) so every write reuses it instead
 of recomputing the joins, and a lost executor only costs a recomputed task.

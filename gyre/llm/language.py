@@ -26,6 +26,8 @@ from gyre.llm.words import flat, lower
 PLACES = 256 + (1 << 16) + (1 << 16)
 #: Most texts to learn from, of one language and together, and landmarks among them.
 PER_LANGUAGE, SAMPLE, LANDMARKS = 300, 3000, 256
+#: Texts compared with the landmarks at once.
+BLOCK = 64
 RIDGE = 0.01
 UNKNOWN = "und"
 
@@ -61,17 +63,25 @@ def places_of(column: pa.Array) -> list[np.ndarray]:
     return [ngram_places(data[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
-def fit(presence: list[np.ndarray], labels: list[str]) -> Model:
-    """Kernel ridge regression over Nyström landmarks, one language against the rest."""
+def unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Packed presence vectors as rows of length one."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    rows /= np.sqrt(rows.sum(1, keepdims=True))
+    return rows
+
+
+def fit(bits: np.ndarray, labels: list[str]) -> Model:
+    """Kernel ridge regression over Nyström landmarks, one language against the rest.
+
+    Only the landmarks are unpacked as a whole; the other texts meet them in
+    blocks, so memory hardly grows with the sample.
+    """
     languages = sorted(set(labels))
-    rows = np.zeros((len(labels), PLACES), np.float32)
-    for row, places in zip(rows, presence):
-        row[places] = 1 / np.sqrt(len(places))
-    marks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
+    marks = unit_rows(bits[np.linspace(0, len(bits) - 1, min(LANDMARKS, len(bits))).astype(int)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     kept = values > 1e-6 * values[-1]
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = (rows @ marks.T) @ root
+    features = np.concatenate([unit_rows(bits[i:i + BLOCK]) @ marks.T for i in range(0, len(bits), BLOCK)]) @ root
     targets = np.array([[1.0 if x == y else -1.0 for y in languages] for x in labels])
     share = np.array([1 / labels.count(x) for x in labels])[:, None]
     mean, middle = (share * features).sum(0) / share.sum(), (share * targets).sum(0) / share.sum()
@@ -94,7 +104,7 @@ def learn(labelled: DataFrame) -> Model | None:
     rows = sample.select("text", "label").mapInArrow(presence, "bits binary, label string").collect()
     if not rows:
         return None
-    return fit([np.flatnonzero(np.unpackbits(np.frombuffer(x.bits, np.uint8))) for x in rows], [x.label for x in rows])
+    return fit(np.stack([np.frombuffer(x.bits, np.uint8) for x in rows]), [x.label for x in rows])
 
 
 def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:

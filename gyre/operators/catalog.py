@@ -183,7 +183,7 @@ def variant_items(cur: DataFrame) -> DataFrame:
         (F.col("status") == "ARCHIVED").alias("disabled"),
         strip_ws(F.coalesce(node["sku"], F.lit(""))).alias("sku"),
         strip_ws(F.coalesce(node["barcode"], F.lit(""))).alias("barcode"),
-        "variant_pos",
+        "variant_pos", lenient_decimal(node["price"]).alias("rate"),
     )
 
 
@@ -399,6 +399,10 @@ def degraded_products(cur: DataFrame, erp_items: DataFrame, items: DataFrame | N
             .select("product_id", "item_code", "price_variant_id", "price"))
 
 
+# Where a planned variant item comes from, its price and group: beside the plan's own columns.
+VARIANT_SOURCE = ["product_id", "variant_pos", "rate", "item_group"]
+
+
 def variant_upsert(cur: DataFrame, erp_items: DataFrame, degraded: DataFrame | None = None) -> DataFrame:
     """insert / update / reject plan for variant items, matched on variant id."""
     degraded = degraded if degraded is not None else degraded_products(cur, erp_items)
@@ -418,7 +422,15 @@ def variant_upsert(cur: DataFrame, erp_items: DataFrame, degraded: DataFrame | N
             .select("variant_id", "action",
                     F.coalesce(F.col("_existing_code"), F.col("item_code")).alias("item_code"),
                     F.when(F.col("action") != "update", F.col("variant_of")).alias("variant_of"),
-                    "item_name", "disabled", "product_id", "variant_pos"))
+                    "item_name", "disabled", *VARIANT_SOURCE))
+
+
+def main_rates(cur: DataFrame, degraded: DataFrame) -> DataFrame:
+    """Price of the main item of simple and degraded products: that of the first variant."""
+    first_variant = F.try_element_at(F.col("variants"), F.lit(1))["node"]
+    simple = cur.where(~F.col("is_template") & (F.col("n_variants") > 0)).select(
+        "product_id", lenient_decimal(first_variant["price"]).alias("rate"))
+    return simple.unionByName(degraded.select("product_id", F.col("price").alias("rate")))
 
 
 def price_upsert(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFrame,
@@ -428,17 +440,9 @@ def price_upsert(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFram
     items = items if items is not None else item_upsert(cur, erp_items)
     degraded = degraded if degraded is not None else degraded_products(cur, erp_items, items)
     variants = variants if variants is not None else variant_upsert(cur, erp_items, degraded)
-    first_variant = F.try_element_at(F.col("variants"), F.lit(1))["node"]
-    simple = (cur.where(~F.col("is_template") & (F.col("n_variants") > 0))
-              .select("product_id", lenient_decimal(first_variant["price"]).alias("rate"))
-              .join(items.select("product_id", "item_code"), "product_id")
-              .select("item_code", "rate"))
-    deg = degraded.select("item_code", F.col("price").alias("rate"))
-    vprice = (exploded_variants(cur.where(F.col("is_template")))
-              .select("variant_id", lenient_decimal(F.col("v.node.price")).alias("rate")))
-    var = (variants.where(F.col("action") != "reject").select("variant_id", "item_code")
-           .join(vprice, "variant_id").select("item_code", "rate"))
-    priced = simple.unionByName(deg).unionByName(var)
+    main = main_rates(cur, degraded).join(items.select("product_id", "item_code"), "product_id")
+    priced = main.select("item_code", "rate").unionByName(
+        variants.where(F.col("action") != "reject").select("item_code", "rate"))
     existing = (erp_item_prices.where(F.col("price_list") == PRICE_LIST)
                 .groupBy("item_code")
                 .agg(F.min_by(F.struct("price_list_rate", "currency"), "name").alias("_e")))
@@ -469,6 +473,83 @@ def listing_upsert(cur: DataFrame, erp_items: DataFrame, publish: bool = True,
     return out if publish else out.limit(0)
 
 
+def catalog_apply(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFrame, publish: bool = True) -> DataFrame:
+    """The item table after a catalog run: every ERP item, refreshed or linked, and the new ones.
+
+    Of several planned rows for one code only the first acts: updates before
+    links before inserts, main items before variants, then by product and
+    position. Codes in the ERP are never inserted again. ``rate`` is the price
+    that the run sets, ``price`` the one that holds afterwards.
+    """
+    items = item_upsert(cur, erp_items)
+    degraded = degraded_products(cur, erp_items, items)
+    none = F.lit(None).cast("string")
+    main = items.join(main_rates(cur, degraded), "product_id", "left").select(
+        "item_code", "action", "item_name", "disabled", "product_id", none.alias("variant_id"), none.alias("variant_of"),
+        "has_variants", "item_group", "rate", F.lit(-1).cast("bigint").alias("variant_pos"))
+    variants = variant_upsert(cur, erp_items, degraded).where(F.col("action") != "reject").withColumn("has_variants", F.lit(False))
+    order = F.struct(F.array_position(F.array(F.lit("update"), F.lit("link"), F.lit("insert")), F.col("action")).alias("a"),
+                     (F.col("variant_pos") >= 0).alias("v"), F.col("product_id").alias("p"), F.col("variant_pos").alias("n"))
+    planned = main.unionByName(variants.select(*main.columns))
+    acts = planned.groupBy(F.col("item_code").alias("_code")).agg(
+        F.min_by(F.struct(*main.columns[1:]), order).alias("plan"), F.min("variant_pos").alias("_pos"))
+    prices = (erp_item_prices.where(F.col("price_list") == PRICE_LIST).groupBy(F.col("item_code").alias("_priced"))
+              .agg(F.min_by("price_list_rate", "name").alias("_rate")))
+    both = (erp_items.withColumn("_old", F.lit(True)).join(acts, F.col("item_code") == F.col("_code"), "full")
+            .withColumn("item_code", F.coalesce("item_code", "_code")).join(prices, F.col("item_code") == F.col("_priced"), "left"))
+    change = (F.when(F.col("_old").isNull(), "insert").when(F.col("plan.action").isin("update", "link"), F.col("plan.action"))
+              .otherwise("none"))
+    both = both.withColumn("change", change)
+
+    def taken(new: str, old: Column, *changes: str) -> Column:
+        return F.when(F.col("change").isin("insert", *changes), F.col(f"plan.{new}")).otherwise(old)
+
+    return both.select(
+        "item_code", "change",
+        taken("item_name", F.col("item_name"), "update").alias("item_name"),
+        taken("disabled", F.col("disabled") != 0, "update").alias("disabled"),
+        taken("product_id", F.col("shopify_product_id"), "link").alias("shopify_product_id"),
+        taken("variant_id", F.col("shopify_variant_id")).alias("shopify_variant_id"),
+        taken("variant_of", F.col("variant_of")).alias("variant_of"),
+        taken("has_variants", F.col("has_variants") != 0).alias("has_variants"),
+        taken("item_group", F.col("item_group")).alias("item_group"),
+        F.coalesce(taken("rate", F.lit(None), "update", "link").cast("double"), F.col("_rate")).alias("price"),
+        (F.col("website_item").isNotNull() | (F.lit(publish) & F.coalesce(F.col("_pos") < 0, F.lit(False)))).alias("listed"),
+        "website_item", "standard_rate", "modified", taken("rate", F.lit(None), "update", "link").alias("rate"))
+
+
+def _new_name(prefix: str, *parts: str) -> Column:
+    """The same name for the same thing whenever it is written."""
+    return F.concat(F.lit(prefix), F.upper(F.substring(F.sha2(F.concat_ws("\u0000", *parts), 256), 1, 16)))
+
+
+def items_after(applied: DataFrame) -> DataFrame:
+    """Rows of the ERP's item table, from :func:`catalog_apply`."""
+    new = F.col("change") == "insert"
+    return applied.select(
+        "item_code", "item_name", "shopify_product_id", "shopify_variant_id", "variant_of",
+        F.col("has_variants").cast("int").alias("has_variants"), "item_group", F.col("disabled").cast("int").alias("disabled"),
+        F.coalesce("website_item", F.when(F.col("listed"), F.concat(F.lit("WEB-"), F.col("item_code")))).alias("website_item"),
+        F.when(new, F.col("rate").cast("double")).otherwise(F.col("standard_rate")).alias("standard_rate"),
+        F.when(F.col("change") != "none", F.current_timestamp()).otherwise(F.col("modified")).alias("modified"))
+
+
+def prices_after(applied: DataFrame, erp_item_prices: DataFrame) -> DataFrame:
+    """Rows of the ERP's price table: one price per item is set in the standard list, the others stay."""
+    first = erp_item_prices.where(F.col("price_list") == PRICE_LIST).groupBy("item_code").agg(F.min("name").alias("name"))
+    planned = applied.where(F.col("rate").isNotNull()).select("item_code", "rate").join(first, "item_code", "left").select(
+        F.coalesce("name", _new_name("PRICE-", "item_code")).alias("name"), "item_code", F.lit(PRICE_LIST).alias("price_list"),
+        F.col("rate").cast("double").alias("price_list_rate"), F.lit(PRICE_CURRENCY).alias("currency"))
+    return erp_item_prices.join(planned, "name", "left_anti").unionByName(planned)
+
+
+def attributes_after(merged: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of the ERP's attribute table: merged definitions, and attributes that the catalog doesn't use."""
+    unused = existing.join(merged.select("attribute").distinct(), "attribute", "left_anti")
+    return unused.unionByName(merged.select(
+        _new_name("ATTR-", "attribute", "value").alias("name"), "attribute", "value", "abbr", F.col("rank").alias("position")))
+
+
 def item_lookup(erp_items: DataFrame) -> DataFrame:
     """(kind, source id) -> smallest item code, for resolving order lines."""
     base = erp_items.where(F.col("shopify_product_id").isNotNull() & (F.col("shopify_product_id") != ""))

@@ -88,6 +88,39 @@ def addresses(new_rows: DataFrame) -> DataFrame:
                     F.col("customer_name").alias("link_name")))
 
 
+# Columns of a planned address and those of the ERP's address table.
+ADDRESS_COLUMNS = {"line1": "address_line1", "line2": "address_line2", "city": "city", "state": "state",
+                   "country": "country", "pincode": "pincode", "phone": "phone"}
+
+
+def address_upsert(rows: DataFrame, erp_customers: DataFrame, erp_addresses: DataFrame) -> DataFrame:
+    """Shipping addresses of ERP customers that are new or differ from the ERP's latest one.
+
+    ``rows`` are customer rows; also returns the address title and e-mail that
+    a written address carries.
+    """
+    known = (erp_customers.where(F.col("shopify_customer_id").isNotNull())
+             .groupBy("shopify_customer_id").agg(F.min("name").alias("customer")))
+    order = F.struct(F.coalesce(-F.unix_micros("modified"), F.lit(2**63 - 1)).alias("m"), F.col("name").alias("n"))
+    stored = [F.coalesce(strip_ws(F.col(c)), F.lit("")).alias(c) for c in ADDRESS_COLUMNS.values()]
+    latest = (erp_addresses.where((F.col("address_type") == ADDRESS_TYPE) & F.col("customer").isNotNull())
+              .groupBy("customer").agg(F.min_by(F.struct("name", *stored), order).alias("erp")))
+    found = addresses(rows).join(known, "shopify_customer_id").join(latest, "customer", "left")
+    same = F.struct(*ADDRESS_COLUMNS) == F.struct(*[F.col(f"erp.{c}").alias(p) for p, c in ADDRESS_COLUMNS.items()])
+    return found.where(F.col("erp").isNull() | ~same).select(
+        "shopify_customer_id", "customer", F.when(F.col("erp").isNull(), "insert").otherwise("update").alias("action"),
+        F.col("erp.name").alias("address_name"), *ADDRESS_COLUMNS, "address_title", "email")
+
+
+def address_rows(planned: DataFrame) -> DataFrame:
+    """Rows of the ERP's address table; an updated address keeps its name and counts as the latest."""
+    new = F.concat(F.lit("ADDR-"), F.upper(F.substring(F.sha2("shopify_customer_id", 256), 1, 16)))
+    return planned.select(
+        F.coalesce("address_name", new).alias("name"), "address_title", "customer", F.lit(ADDRESS_TYPE).alias("address_type"),
+        *[F.col(p).alias(c) for p, c in ADDRESS_COLUMNS.items()], F.col("email").alias("email_id"),
+        F.current_timestamp().alias("modified"))
+
+
 def country_counts(customers: DataFrame) -> DataFrame:
     raw = F.col("defaultAddress.country")
     return (customers.groupBy(raw.alias("raw")).agg(F.count(F.lit(1)).alias("n"))

@@ -106,10 +106,11 @@ def run_headers(headers: DataFrame, start: str = O.DEFAULT_START) -> DataFrame:
 
 
 def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: DataFrame,
-                   start: str = O.DEFAULT_START) -> DataFrame:
-    """New gift rows of a run, each linked to an existing or a new contact."""
+                   start: str = O.DEFAULT_START, keep: list[str] | None = None) -> DataFrame:
+    """New gift rows of a run, each linked to an existing or a new contact; ``keep`` adds header columns."""
+    extra = keep or []
     kept = O.kept_headers(run_headers(headers, start)).withColumn("donor_email", donor_email())
-    gifts = O.gift_rows(kept, "fold", keep=["donor_email"])
+    gifts = O.gift_rows(kept, "fold", keep=["donor_email", *extra])
     new = without_loaded(gifts, erp_donations)
     contacts = contact_by_key(erp_contacts)
     key = contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
@@ -118,7 +119,42 @@ def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: D
             .withColumn("contact_is_new", F.col("existing_contact").isNull())
             .withColumn("contact", F.coalesce(F.col("existing_contact"), new_contact_name(key)))
             .withColumn("source", F.lit(GIFT_SOURCE))
-            .select(*GIFT_SYNC_COLUMNS))
+            .select(*GIFT_SYNC_COLUMNS, *extra))
+
+
+SCHEDULED_COLUMNS = ["shopify_order_id", "shopify_line_item_id", "label", "donor_email", "donation_date", "amount",
+                     "currency", "donation_type", "campaign", "includes_tip", "financial_status", "passed"]
+
+
+def scheduled_gifts(earlier: DataFrame, headers: DataFrame, erp_contacts: DataFrame,
+                    erp_donations: DataFrame) -> DataFrame:
+    """Gifts that a run writes after an earlier one, which saw the orders ``earlier``.
+
+    ``passed`` marks gifts of orders processed before the cursor that the
+    earlier run stored: paid or landed too late for it.
+    """
+    written = gift_sync_plan(earlier, erp_contacts, erp_donations)
+    cursor = O.high_water(earlier).select("cursor").scalar()
+    gifts = gift_sync_plan(headers, erp_contacts, erp_donations, keep=["processed_at"])
+    return (without_loaded(gifts, written).withColumn("label", O.label())
+            .withColumn("passed", F.coalesce(F.col("processed_at") < cursor, F.lit(False))).select(*SCHEDULED_COLUMNS))
+
+
+def gift_tag_upsert(headers: DataFrame, erp_donations: DataFrame, erp_gift_tags: DataFrame,
+                    start: str = O.DEFAULT_START) -> DataFrame:
+    """Tags still to attach, per loaded gift row; ``donation`` is null for gifts that a run has yet to write.
+
+    A gift that is neither loaded nor within reach of a run gives no row.
+    """
+    key = ["shopify_order_id", "shopify_line_item_id"]
+    loaded = erp_donations.where(F.col("shopify_order_id").isNotNull()).select(*key, F.col("name").alias("donation"))
+    wanted = (O.gift_tags(headers, keep=["processed_at"]).select(*key, "tag", "processed_at").distinct()
+              .join(loaded, key, "left").where(F.col("donation").isNotNull() | (F.col("processed_at") >= start)))
+    attached = erp_gift_tags.select(F.col("donation").alias("_donation"), F.col("tag").alias("_tag"))
+    # Gifts not written yet match nothing; their order's id keeps them from meeting in one task.
+    name = F.coalesce(F.col("donation"), F.concat(F.lit("\u0000"), F.col("shopify_order_id")))
+    return (wanted.join(attached, (name == F.col("_donation")) & (F.col("tag") == F.col("_tag")), "left_anti")
+            .select(*key, "donation", "tag"))
 
 
 CONTACT_FIELDS = ["first_name", "last_name", "email", "phone", "donor_type", "donor_name"]

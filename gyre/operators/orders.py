@@ -275,31 +275,35 @@ def gift_fact(headers: DataFrame, tip_mode: str = "fold") -> DataFrame:
     return gift_rows(kept_headers(headers), tip_mode)
 
 
-def gift_tags(headers: DataFrame, skip: tuple[str, ...] = TAG_SKIP_LIST) -> DataFrame:
+def gift_tags(headers: DataFrame, skip: tuple[str, ...] = TAG_SKIP_LIST, keep: list[str] | None = None) -> DataFrame:
     """(gift, tag) rows: product tags then order tags, first occurrence kept, skip-list dropped."""
+    extra = keep or []
     kept = kept_headers(headers)
     tags = F.array_distinct(F.concat(F.coalesce(F.col("l.node.product.tags"), F.array()),
                                      F.coalesce(F.col("order_tags"), F.array())))
     return (kept
-            .select("order_id", "order_tags",
+            .select("order_id", "order_tags", *extra,
                     F.explode(F.filter("lines", lambda x: x["is_gift"])).alias("l"))
             .select(F.col("order_id").alias("shopify_order_id"),
                     F.col("l.node.id").alias("shopify_line_item_id"),
-                    F.posexplode(tags).alias("tag_pos", "tag"))
+                    F.posexplode(tags).alias("tag_pos", "tag"), *extra)
             .where(F.col("tag").isNotNull() & (F.col("tag") != "") & ~F.col("tag").isin(*skip))
             .select("shopify_order_id", "shopify_line_item_id", "tag",
-                    F.col("tag_pos").cast("bigint").alias("tag_pos")))
+                    F.col("tag_pos").cast("bigint").alias("tag_pos"), *extra))
 
 
 LABEL_SEPARATOR = " · "
 
 
-def gift_label(gifts: DataFrame) -> DataFrame:
-    """Display label 'order · campaign' with spaces and middle dots stripped at both ends."""
+def label() -> Column:
     raw = F.concat(F.coalesce(F.col("shopify_order_name"), F.lit("")), F.lit(LABEL_SEPARATOR),
                    F.coalesce(F.col("campaign"), F.lit("")))
-    return gifts.select("shopify_order_id", "shopify_line_item_id",
-                        F.btrim(raw, F.lit(" ·")).alias("label"))
+    return F.btrim(raw, F.lit(" ·"))
+
+
+def gift_label(gifts: DataFrame) -> DataFrame:
+    """Display label 'order · campaign' with spaces and middle dots stripped at both ends."""
+    return gifts.select("shopify_order_id", "shopify_line_item_id", label().alias("label"))
 
 
 def currency_mismatch(headers: DataFrame) -> DataFrame:

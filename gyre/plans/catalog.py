@@ -71,7 +71,7 @@ def attribute_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def variant_items(spark: SparkSession, root: str) -> DataFrame:
     """Variant item rows of template products."""
-    return C.variant_items(_current(spark, root)).drop("variant_pos")
+    return C.variant_items(_current(spark, root)).drop("variant_pos", "rate")
 
 
 def listing_rows(spark: SparkSession, root: str, publish: bool = True) -> DataFrame:
@@ -102,7 +102,7 @@ def degraded_products(spark: SparkSession, root: str) -> DataFrame:
 def variant_upsert(spark: SparkSession, root: str) -> DataFrame:
     """insert / update / reject plan of variant items."""
     return C.variant_upsert(_current_shared(spark, root), read_table(spark, root, "erp_items")).drop(
-        "product_id", "variant_pos")
+        *C.VARIANT_SOURCE)
 
 
 def price_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +116,12 @@ def listing_upsert(spark: SparkSession, root: str, publish: bool = True) -> Data
     return C.listing_upsert(_current_shared(spark, root), read_table(spark, root, "erp_items"), publish)
 
 
+def catalog_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Item table of the ERP after a catalog run, with prices and listings."""
+    return C.catalog_apply(_current_shared(spark, root), read_table(spark, root, "erp_items"),
+                           read_table(spark, root, "erp_item_prices")).drop("website_item", "standard_rate", "modified", "rate")
+
+
 def item_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Store variant / product id to ERP item code."""
     return C.item_lookup(read_table(spark, root, "erp_items"))

@@ -41,6 +41,12 @@ def addresses(spark: SparkSession, root: str) -> DataFrame:
     return K.addresses(new)
 
 
+def address_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping addresses of known customers that are new or have changed."""
+    return K.address_upsert(K.customer_rows(_current(spark, root)), read_table(spark, root, "erp_customers"),
+                            read_table(spark, root, "erp_addresses")).drop("address_title", "email")
+
+
 def country_fix(spark: SparkSession, root: str) -> DataFrame:
     """Country alias fixes over the raw country values."""
     return K.country_counts(read_table(spark, root, "shop_customers"))

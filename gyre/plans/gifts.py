@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gyre.operators import customers as K
 from gyre.operators import loads as L
 from gyre.operators import members as M
 from gyre.operators import orders as O
+from gyre.operators import people as P
+from gyre.plans.loads import materialize
 from gyre.sources import read_table
 
 
@@ -85,3 +88,26 @@ def donor_retention(spark: SparkSession, root: str) -> DataFrame:
 def gift_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Loaded store gifts against the store: missing, unknown, not collected, duplicate, changed or ok."""
     return L.gift_reconciliation(_headers(spark, root), read_table(spark, root, "erp_donations"))
+
+
+def gift_sync_scheduled(spark: SparkSession, root: str, cut: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Gifts that a scheduled run writes after one that saw only what had landed before ``cut``."""
+    landed = _orders(spark, root).where(F.col("landed_at") < F.lit(cut).cast("timestamp"))
+    earlier = O.current_headers(landed, read_table(spark, root, "gift_products"))
+    return L.scheduled_gifts(earlier, _headers(spark, root), read_table(spark, root, "erp_contacts"),
+                             read_table(spark, root, "erp_donations"))
+
+
+def gift_tag_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that loaded and coming gifts still lack in the ERP."""
+    return L.gift_tag_upsert(_headers(spark, root), read_table(spark, root, "erp_donations"),
+                             read_table(spark, root, "erp_gift_tags"))
+
+
+def donor_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts of store, membership and ERP that are one person, by shared e-mails."""
+    contacts = read_table(spark, root, "erp_contacts")
+    members = M.member_rows(read_table(spark, root, "member_pages"))
+    emails = M.member_email(members, M.pledge_emails(read_table(spark, root, "pledge_pages")))
+    return P.donor_merge(P.store_records(_headers(spark, root)), M.member_contacts(members, emails, contacts),
+                         P.erp_records(contacts), materialize)

@@ -3,8 +3,7 @@
 Each load reads the landed tables and the ERP snapshot under ``root`` plus
 whatever earlier runs wrote under ``out``, plans the rows to write with the
 operators, and (unless ``dry_run``) appends them to tables under ``out``.
-A second run over the same input therefore plans nothing, but for the catalog
-run, which writes its plan and doesn't apply it. The plan is
+A second run over the same input therefore plans nothing new. The plan is
 materialised once per run (a reliable checkpoint in the cluster's shared
 checkpoint folder when one is configured) so every write reuses it instead
 of recomputing the joins, and a lost executor only costs a recomputed task.
@@ -16,7 +15,6 @@ output, which is what a dry run reports.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -97,10 +95,6 @@ def _append(df: DataFrame, out: str, name: str) -> None:
     df.write.mode("append").parquet(f"{out.rstrip('/')}/{name}")
 
 
-def _overwrite(df: DataFrame, out: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
-
-
 def _run_id() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -201,6 +195,18 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     return result
 
 
+def run_gift_tag_upsert(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Attach missing tags to the gifts that are loaded; returns the plan, coming gifts included."""
+    headers = O.current_headers(read_table(spark, root, "shop_orders"), read_table(spark, root, "gift_products"))
+    plan = L.gift_tag_upsert(headers, _with_written(spark, root, out, "erp_donations"), _with_written(spark, root, out, "erp_gift_tags"))
+    if out and not dry_run:
+        plan = materialize(plan)
+        name = F.concat(F.lit("TAG-"), F.upper(F.substring(F.sha2(F.concat_ws("\u0000", "donation", "tag"), 256), 1, 16)))
+        _append(plan.where(F.col("donation").isNotNull()).select(
+            name.alias("name"), "donation", "tag", F.current_timestamp().alias("creation")), out, "erp_gift_tags")
+    return plan
+
+
 # --------------------------------------------------------------------------
 # membership load
 # --------------------------------------------------------------------------
@@ -317,14 +323,25 @@ def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
     customers = plan_full.select(
         F.col("customer_name").alias("name"), "customer_name", "shopify_customer_id", "customer_type",
         F.col("disabled").cast("int").alias("disabled"), "customer_group", "territory")
-    addrs = K.addresses(plan_full)
+    addrs = K.address_rows(K.addresses(plan_full).withColumn("customer", F.col("link_name"))
+                           .withColumn("address_name", F.lit(None).cast("string")))
     _append(customers, out, "erp_customers")
-    _append(addrs.withColumn("run_id", F.lit(run_id)), out, "erp_addresses")
+    _append(addrs, out, "erp_addresses")
     _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "customer_run_stats")
     result.written = {"erp_customers": customers, "erp_addresses": addrs}
     return result
 
 
+def run_address_upsert(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Write new and changed shipping addresses of known customers; returns the plan."""
+    rows = K.customer_rows(K.current_customers(read_table(spark, root, "shop_customers")))
+    plan = K.address_upsert(rows, _with_written(spark, root, out, "erp_customers"), _with_written(spark, root, out, "erp_addresses"))
+    if out and not dry_run:
+        plan = materialize(plan)
+        _append(K.address_rows(plan), out, "erp_addresses")
+    return plan
+
+
 def customer_sync(spark: SparkSession, root: str) -> DataFrame:
     """Customers a customer load writes, with whether an address is written."""
     return run_customer_sync(spark, root, None, dry_run=True).plan
@@ -414,27 +431,51 @@ def catalog_summary(plans: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+CATALOG_TABLES = ("erp_items", "erp_item_prices", "erp_item_attributes")
+
+
+def catalog_tables(spark: SparkSession, root: str, out: str | None) -> dict[str, DataFrame]:
+    """The ERP's catalog tables as the last finished run left them; the snapshot before any run."""
+    runs = _written(spark, out, "catalog_runs", "run_id string, finished timestamp")
+    last = None if runs is None else runs.agg(F.max_by("run_id", "finished")).first()[0]
+    if last is None:
+        return {name: read_table(spark, root, name) for name in CATALOG_TABLES}
+    return {name: _written(spark, f"{out.rstrip('/')}/catalog/{last}", name, SCHEMAS[name]) for name in CATALOG_TABLES}
+
+
 def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
                      publish: bool = True) -> RunResult:
-    """Plan and write items, variants, prices, listings, groups and attribute values."""
+    """Plan and apply items, variants, prices, listings and attribute values.
+
+    A run writes whole new catalog tables in a folder of its own, which counts
+    once the run is noted as finished; the next run reads them. New variants
+    whose code another item holds are reported, not written.
+    """
     writing = bool(out) and not dry_run
     cur = C.current_products(read_table(spark, root, "shop_products"),
                              read_table(spark, root, "gift_products"))
     cur = materialize(cur) if writing else shared(cur)
-    plans = catalog_plan(cur, read_table(spark, root, "erp_items"),
-                         read_table(spark, root, "erp_item_prices"), publish)
+    erp_items, erp_item_prices, erp_attributes = catalog_tables(spark, root, out).values()
+    plans = catalog_plan(cur, erp_items, erp_item_prices, publish)
     def counters() -> DataFrame:
-        return C.catalog_stats(cur, read_table(spark, root, "erp_items"),
-                               read_table(spark, root, "erp_item_prices"))
+        return C.catalog_stats(cur, erp_items, erp_item_prices)
 
     result = RunResult(plan=catalog_summary(plans), make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
+    plans["taken_codes"] = plans["variants"].where(F.col("action") == "insert").join(erp_items, "item_code", "left_semi")
     for name, df in plans.items():
-        _overwrite(df.withColumn("run_id", F.lit(run_id)), os.path.join(out, "catalog_plan"), name)
+        _append(df, f"{out}/catalog_plan/{run_id}", name)
+    applied = materialize(C.catalog_apply(cur, erp_items, erp_item_prices, publish))
+    merged = C.attribute_merge(erp_attributes, C.attribute_values(cur))
+    tables = {"erp_items": C.items_after(applied), "erp_item_prices": C.prices_after(applied, erp_item_prices),
+              "erp_item_attributes": C.attributes_after(merged, erp_attributes)}
+    for name, df in tables.items():
+        _append(df, f"{out}/catalog/{run_id}", name)
     _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "catalog_run_stats")
-    result.written = plans
+    _append(spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished")), out, "catalog_runs")
+    result.written = plans | catalog_tables(spark, root, out)
     return result
 
 

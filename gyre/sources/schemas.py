@@ -71,6 +71,11 @@ DDL = {
     "erp_customers": (
         "name string, customer_name string, shopify_customer_id string, customer_type string, "
         "disabled int, customer_group string, territory string"),
+    "erp_gift_tags": "name string, donation string, tag string, creation timestamp",
+    "erp_addresses": (
+        "name string, address_title string, customer string, address_type string, address_line1 string, "
+        "address_line2 string, city string, state string, country string, pincode string, phone string, "
+        "email_id string, modified timestamp"),
     "erp_sales_orders": (
         "name string, shopify_order_id string, customer string, transaction_date string, "
         "grand_total double, currency string, docstatus int"),

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gyre.operators import loads as L
+from gyre.operators import orders as O
+from gyre.operators import people as P
 from gyre.plans import loads
 from gyre.plans import gifts as gift_plans
+from tests.fixtures import GIFT, frame, gift_products, line, order
 
 
 def test_gift_sync_writes_once_and_stores_cursor(spark, sf_tiny, scratch):
@@ -69,12 +72,69 @@ def test_membership_sync_twice(spark, sf_tiny, scratch):
     assert loads.run_membership_sync(spark, sf_tiny, out).plan.count() == 0
 
 
-def test_catalog_sync_writes_every_plan(spark, sf_tiny, scratch):
+def test_second_catalog_run_inserts_nothing(spark, sf_tiny, scratch):
     out = f"{scratch}/out"
-    result = loads.run_catalog_sync(spark, sf_tiny, out)
-    assert result.plan.count() > 0
-    for name in ("items", "variants", "prices", "listings", "item_groups", "attribute_values"):
-        assert spark.read.parquet(f"{out}/catalog_plan/{name}").count() == result.written[name].count()
+    first = loads.run_catalog_sync(spark, sf_tiny, out)
+    assert first.plan.where("action = 'insert' and target = 'item'").count() > 0
+    items, prices = first.written["erp_items"], first.written["erp_item_prices"]
+    before = spark.read.parquet(f"{sf_tiny}/erp_items.parquet")
+    assert before.join(items, "item_code", "left_anti").count() == 0
+    assert items.groupBy("item_code").count().where("count > 1").count() == 0
+    second = loads.run_catalog_sync(spark, sf_tiny, out)
+    assert second.plan.where("action = 'insert' and target in ('item', 'price', 'listing')").count() == 0
+    assert second.written["erp_items"].drop("modified").exceptAll(items.drop("modified")).count() == 0
+    assert second.written["erp_item_prices"].exceptAll(prices).count() == 0
+    values = [x.written["erp_item_attributes"].select("attribute", "value", "abbr", "position") for x in (first, second)]
+    assert values[0].count() > 0 and values[1].exceptAll(values[0]).count() == 0
+
+
+def test_addresses_and_tags_are_written_once(spark, sf_small, scratch):
+    out = f"{scratch}/out"
+    assert loads.run_address_upsert(spark, sf_small, out, dry_run=True).count() > 0
+    assert loads.run_address_upsert(spark, sf_small, out).count() > 0
+    assert loads.run_address_upsert(spark, sf_small, out).count() == 0
+    assert loads.run_gift_tag_upsert(spark, sf_small, out).where("donation is not null").count() > 0
+    assert loads.run_gift_tag_upsert(spark, sf_small, out).where("donation is not null").count() == 0
+
+
+def test_scheduled_run_writes_what_the_earlier_one_missed(spark):
+    early, late = "2024-12-20 10:00:00", "2025-01-10 10:00:00"
+    docs = [order("seen", [line("a", "Gift", GIFT)], processed="2024-12-18T00:00:00Z", landed=early),
+            order("seen", [line("a", "Gift", GIFT, amount="99.00")], processed="2024-12-18T00:00:00Z", landed=late),
+            order("paid-late", [line("b", "Gift", GIFT)], status="PENDING", processed="2024-12-15T00:00:00Z", landed=early),
+            order("paid-late", [line("b", "Gift", GIFT)], processed="2024-12-15T00:00:00Z", landed=late),
+            order("new", [line("c", "Gift", GIFT)], processed="2025-01-09T00:00:00Z", landed=late),
+            order("loaded", [line("d", "Gift", GIFT)], processed="2025-01-09T00:00:00Z", landed=late)]
+    orders = frame(spark, "shop_orders", docs)
+    headers = [O.current_headers(x, gift_products(spark)) for x in (orders.where("landed_at < '2025-01-01'"), orders)]
+    contacts = spark.createDataFrame([], "name string, shopify_customer_id string")
+    donations = spark.createDataFrame([("loaded", "d")], "shopify_order_id string, shopify_line_item_id string")
+    assert {r.shopify_order_id: r.passed for r in L.scheduled_gifts(*headers, contacts, donations).collect()} == {"paid-late": True, "new": False}
+    nothing = L.scheduled_gifts(headers[0].limit(0), headers[1], contacts, donations)
+    assert {r.shopify_order_id: r.passed for r in nothing.collect()} == {"seen": False, "paid-late": False, "new": False}
+
+
+def test_missing_tags_per_loaded_and_coming_gift(spark):
+    docs = [order("o1", [line("a", "Gift", GIFT, tags=["Water", "POS"])]), order("o2", [line("b", "Gift", GIFT, tags=["Water"])]),
+            order("o3", [line("c", "Gift", GIFT, tags=["Water"])], processed=None)]
+    headers = O.current_headers(frame(spark, "shop_orders", docs), gift_products(spark))
+    donations = spark.createDataFrame([("d1", "o1", "a"), ("d2", "o1", "a"), ("d3", None, "b")],
+                                      "name string, shopify_order_id string, shopify_line_item_id string")
+    tags = spark.createDataFrame([("d1", "Water"), ("d1", "Water"), ("d1", "pos"), ("d2", "POS")], "donation string, tag string")
+    found = {(r.shopify_order_id, r.donation, r.tag) for r in L.gift_tag_upsert(headers, donations, tags).collect()}
+    assert found == {("o1", "d1", "POS"), ("o1", "d2", "Water"), ("o2", None, "Water")}
+
+
+def test_people_are_linked_through_chains_of_emails(spark):
+    store = spark.createDataFrame([("c1", "a@x"), ("c1", "b@x"), ("guest:o", " B@X "), ("c2", None), ("c3", "")], "contact_key string, email string")
+    members = spark.createDataFrame([("patreon:1", "c@x"), ("patreon:2", "z@x")], "contact_key string, email string")
+    chain = [(f"erp:{i:02}", f"{i}@y", f"erp:{i + 1:02}") for i in range(20)]
+    erp = spark.createDataFrame([("erp:A", "c@x", "guest:o"), ("erp:B", "q@x", "gone"), ("erp:C", "r@x", "gone"), *chain],
+                                "contact_key string, email string, same_as string")
+    found = {r.contact_key: (r.person_id, r.n_records) for r in P.donor_merge(store, members, erp, loads.materialize).collect()}
+    want = {k: ("c1", 4) for k in ("c1", "guest:o", "patreon:1", "erp:A")} | {k: (k, 1) for k in ("c2", "c3", "patreon:2", "erp:B", "erp:C")}
+    assert found == want | {x[0]: ("erp:00", 20) for x in chain}
+
 
 def test_contacts_written_equal_the_counter_and_are_found_again(spark, sf_tiny, scratch):
     out = f"{scratch}/out"

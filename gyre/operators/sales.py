@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyre.functions import is_iso_timestamp, optional_decimal
@@ -14,7 +14,7 @@ BACKFILL_STATUSES = ("PAID", "PARTIALLY_PAID")
 GUEST_CUSTOMER = "Shopify Guest"
 AMOUNT = "decimal(38,6)"
 # Date stamps inside error texts, replaced so that patterns group together.
-ERROR_DATE = r"\b\d{4}-\d{2}-\d{2}\b"
+ERROR_DATE = r"(?<![\p{L}\p{N}_])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\p{L}\p{N}_])"
 ERROR_TEXT_MAX = 160
 
 
@@ -171,9 +171,13 @@ def backfill_errors(headers: DataFrame, lookup: DataFrame) -> DataFrame:
             .select("order_id", F.explode(errors).alias("error")))
 
 
-def error_patterns(errors: DataFrame, top: int = 15) -> DataFrame:
-    """Top error patterns: dates replaced by DATE, cut to 160 characters, counted."""
-    pattern = F.substring(F.regexp_replace(F.col("error"), ERROR_DATE, "DATE"), 1, ERROR_TEXT_MAX)
-    w_order = [F.col("n").desc(), F.col("pattern").asc()]
-    return (errors.groupBy(pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(*w_order).limit(top))
+def error_patterns(log: DataFrame, top: int = 15) -> DataFrame:
+    """Most frequent error patterns of each run: dates replaced by DATE, cut to 160 characters.
+
+    ``log`` has run, seq (place in the run's log) and error. Ties go to the
+    pattern that came first in the run.
+    """
+    pattern = F.substring(F.regexp_replace("error", ERROR_DATE, "DATE"), 1, ERROR_TEXT_MAX)
+    found = log.groupBy("run", pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"))
+    rank = F.row_number().over(Window.partitionBy("run").orderBy(F.desc("n"), "first", "pattern"))
+    return found.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top).select("run", "pattern", "n", "rank")

@@ -379,7 +379,8 @@ def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = N
         F.lit(0).alias("docstatus"))
     items = (S.sales_order_lines(headers, lookup).where("resolved")
              .join(plan.select(F.col("shopify_order_id").alias("order_id")), "order_id", "left_semi"))
-    errors = S.backfill_errors(headers, lookup).withColumn("run_id", F.lit(run_id))
+    errors = _not_yet_noted(S.backfill_errors(headers, lookup), spark, out, "sales_order_errors",
+                            "order_id string, error string").withColumn("run_id", F.lit(run_id))
     _append(orders, out, "erp_sales_orders")
     _append(items.withColumn("run_id", F.lit(run_id)), out, "erp_sales_order_items")
     _append(errors, out, "sales_order_errors")

@@ -43,5 +43,5 @@ def backfill_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_patterns(spark: SparkSession, root: str) -> DataFrame:
-    """Top 15 error patterns of a backfill run."""
-    return S.error_patterns(S.backfill_errors(_headers(spark, root), _lookup(spark, root)))
+    """Top 15 error patterns of each logged backfill run."""
+    return S.error_patterns(read_table(spark, root, "erp_sync_errors"))

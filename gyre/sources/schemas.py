@@ -71,6 +71,8 @@ DDL = {
     "erp_customers": (
         "name string, customer_name string, shopify_customer_id string, customer_type string, "
         "disabled int, customer_group string, territory string"),
+    "erp_sync_errors": (
+        "name string, run string, seq bigint, shopify_order_id string, error string, logged_at timestamp"),
     "erp_gift_tags": "name string, donation string, tag string, creation timestamp",
     "erp_addresses": (
         "name string, address_title string, customer string, address_type string, address_line1 string, "

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gyre.operators import customers as K
 from gyre.operators import loads as L
 from gyre.operators import orders as O
 from gyre.operators import people as P
+from gyre.operators import sales as S
 from gyre.plans import loads
 from gyre.plans import gifts as gift_plans
 from tests.fixtures import GIFT, frame, gift_products, line, order
@@ -186,3 +188,31 @@ def test_reconciliation_names_what_is_wrong(spark, sf_tiny):
     assert status == ["missing", "duplicate", "changed", "ok"]
     assert found["o", "l"] == found[None, right.shopify_line_item_id] == "unknown"
     assert ("o", "m") not in found
+
+
+def test_error_patterns_of_each_run(spark):
+    """The messages are made up for the test."""
+    rows = [("r1", 3, "order of 2024-01-05 failed"), ("r1", 4, "order of 2023-12-31 failed"), ("r1", 2, "x2024-01-05 2024-01-05_ 12024-01-05"),
+            ("r1", 1, "z" * 200), ("r1", 5, "z" * 170), ("r2", 1, "(2024-01-05)")] + [("r3", i, f"error {i}") for i in range(20)]
+    found = [tuple(r) for r in S.error_patterns(spark.createDataFrame(rows, "run string, seq bigint, error string")).orderBy("run", "rank").collect()]
+    assert found[:4] == [("r1", "z" * 160, 2, 1), ("r1", "order of DATE failed", 2, 2),
+                         ("r1", "x2024-01-05 2024-01-05_ 12024-01-05", 1, 3), ("r2", "(DATE)", 1, 1)]
+    assert found[4:] == [("r3", f"error {i}", 1, i + 1) for i in range(15)]
+
+
+def test_changed_and_new_addresses(spark):
+    """The addresses are made up for the test."""
+    def customer(i, line1="1 Main St", city="Town"):
+        address = {"address1": line1, "city": city, "provinceCode": "ON", "country": "Canada", "zip": "A1A"}
+        return {"id": i, "firstName": "Ada", "state": "ENABLED", "defaultAddress": address, "landed_at": "2024-01-01 00:00:00"}
+
+    docs = [customer("same"), customer("moved", city="Port"), customer("new"), customer("gone", line1=" "), customer("stranger")]
+    rows = K.customer_rows(K.current_customers(frame(spark, "shop_customers", docs)))
+    known = spark.createDataFrame([("B", "same"), ("A", "moved"), ("A2", "moved"), ("N", "new"), ("G", "gone")], "name string, shopify_customer_id string")
+    erp = [("a1", "B", "Shipping", "Town", "2024-01-02"), ("a2", "A", "Shipping", "Port", "2024-01-01"), ("a4", "A", "Shipping", "Town", "2024-01-02"),
+           ("a3", "A", "Shipping", " Town ", "2024-01-02"), ("a5", "N", "Billing", "Town", "2024-01-02"), ("a6", "G", "Shipping", "Town", "2024-01-02")]
+    erp = spark.createDataFrame(erp, "name string, customer string, address_type string, city string, modified string").selectExpr(
+        "name", "customer", "address_type", "city", "timestamp(modified) modified", "'1 Main St ' address_line1", "string(null) address_line2",
+        "'ON' state", "'Canada' country", "'A1A' pincode", "'' phone")
+    found = {(r.shopify_customer_id, r.customer, r.action, r.address_name, r.city) for r in K.address_upsert(rows, known, erp).collect()}
+    assert found == {("moved", "A", "update", "a3", "Port"), ("new", "N", "insert", None, "Town")}

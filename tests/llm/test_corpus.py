@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gyre.llm import nearest as neighbours
 from gyre.llm.language import identify_languages
 from gyre.llm.mixing import mix_by_words
 from gyre.llm.nearest import nearest
@@ -116,6 +117,23 @@ def test_neighbours_against_all_distances(spark):
     assert nearest(spark.createDataFrame([], "vec_id bigint, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_are_found_across_fine_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET", 0.5)  # 1200 vectors in as many buckets as a million would have
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1200, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    for i in range(20):  # each query has ten neighbours at about 60 degrees
+        points[100 + 10 * i:110 + 10 * i] = 0.5 * points[i] + 0.75 ** 0.5 * points[100 + 10 * i:110 + 10 * i]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") < 20).toPandas()
+    hits = 0
+    for key, own in found.groupby("query_id"):
+        distance = ((points - points[key]) ** 2).sum(1)
+        distance[key] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(own.vec_id))
+    assert len(found) == 200 and hits >= 0.9 * 200
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, 1, 2)] * 2 + [(1, "a b", "en", "s", 1, 2)] * 2])
 def test_stages_take_odd_and_no_rows(spark, scratch, rows):
     docs = spark.createDataFrame(rows, SCHEMA)

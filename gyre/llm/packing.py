@@ -3,11 +3,12 @@
 The number of pieces of each length is all that packing needs, and this
 histogram has no more entries than a sequence has tokens. Over it, a
 configuration linear program says how often to use each way to fill a
-sequence: multiplicative weights price the lengths, rising for lengths that
-are covered less than others, and a knapsack by dynamic programming finds the
-best filling at these prices. The fractional solution is rounded down; what it
-leaves over goes to the tightest gap that holds it (best fit, longest first).
-Pieces then find their places by their rank among the pieces of their length.
+sequence. Multiplicative weights price all lengths: a price falls whenever its
+length is covered, so those covered less than others get dearer, and a knapsack
+by dynamic programming finds the best fillings at these prices. The fractional
+solution is rounded down; what it leaves over goes to the tightest gap that
+holds it (best fit, longest first). Pieces then find their places by their rank
+among the pieces of their length.
 """
 
 from __future__ import annotations
@@ -25,67 +26,68 @@ from gyre.llm.common import documents, steps, stored
 from gyre.llm.token_ids import encoder, tokenizer_text
 
 CAPACITY = 4096
-#: Fillings that the linear program tries, and lengths that one knapsack chooses from.
-ROUNDS = 2500
-PRICED = 64
+#: Rounds of the linear program, and lengths that each of them covers a little more.
+ROUNDS, WANTED = 400, 256
+#: How much the logarithm of a price falls at most when a filling is used.
+RATE = 0.1
+#: Share of the best filling's price that another may lack and still be used.
+SLACK = 0.002
 
 Filling = tuple[tuple[int, int], ...]
 
 
-def knapsack(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray, capacity: int) -> dict[int, int]:
-    """Copies of each length, ``most`` at most, that fit into ``capacity`` at the highest total price."""
-    items = [(n, size, price) for size, price, limit in zip(lengths.tolist(), prices.tolist(), most.tolist())
-             for n in _doubling(min(limit, capacity // size))]
-    best, taken = np.zeros(capacity + 1), np.zeros((len(items), capacity + 1), bool)
-    for k, (n, size, price) in enumerate(items):
-        other = best[:-n * size] + n * price
-        np.greater(other, best[n * size:], out=taken[k, n * size:])
-        best[n * size:] = np.maximum(other, best[n * size:])
-    found: dict[int, int] = defaultdict(int)
-    room = capacity
-    for k in range(len(items) - 1, -1, -1):
-        if taken[k, room]:
-            n, size, _ = items[k]
-            found[size] += n
-            room -= n * size
-    return dict(found)
-
-
-def _doubling(n: int) -> list[int]:
-    """Numbers whose partial sums are all numbers up to n."""
-    parts, step = [], 1
-    while n > 0:
-        parts.append(min(step, n))
-        n -= step
-        step *= 2
-    return parts
+def best_fillings(lengths: np.ndarray, prices: np.ndarray, wanted: np.ndarray, capacity: int) -> list[dict[int, int]]:
+    """Fillings of nearly the highest total price, at most one for each wanted length, which it holds.
+
+    Lengths ascend; ``wanted`` and the keys of a filling are places in them.
+    """
+    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fit = np.searchsorted(lengths, np.arange(capacity + 1), "right")
+    for room in range(int(lengths[0]), capacity + 1):
+        worth = prices[:fit[room]] + best[room - lengths[:fit[room]]]
+        at = worth.argmax()
+        best[room] = best[room - 1]
+        if worth[at] > best[room]:
+            best[room], last[room] = worth[at], at
+    used = np.maximum.accumulate(np.where(last >= 0, np.arange(capacity + 1), 0))
+    worth = prices[wanted] + best[capacity - lengths[wanted]]
+    found = []
+    for at in wanted[worth >= (1 - SLACK) * worth.max()].tolist():
+        filling: dict[int, int] = defaultdict(int)
+        filling[at] = 1
+        room = used[capacity - lengths[at]]
+        while room:
+            filling[int(last[room])] += 1
+            room = used[room - lengths[last[room]]]
+        found.append(filling)
+    return found
 
 
 def linear_program(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> dict[Filling, float]:
     """How often to use each filling so that all pieces are covered, nearly; ``counts`` is by length.
 
-    A round adds the best filling at the current prices, as often as its
-    scarcest length allows. Prices start at the length itself, the value at
-    which only full sequences are worth their place.
+    Prices start at the length itself, the value at which only full sequences
+    are worth their place. The first half of the rounds only finds the prices;
+    the fillings of the second half, each used a little, are the solution.
     """
     used: dict[Filling, float] = defaultdict(float)
     lengths = np.flatnonzero(counts)
-    left = counts[lengths].astype(float)
-    total, weight = left.copy(), np.ones(len(lengths))
-    draw = np.random.default_rng(0)
-    for _ in range(rounds):
-        open_ = np.flatnonzero(left >= 1)
-        if not len(open_):
-            break
-        chosen = open_ if len(open_) <= PRICED else np.sort(draw.choice(open_, PRICED, False, weight[open_] / weight[open_].sum()))
-        filling = knapsack(lengths[chosen], lengths[chosen] * weight[chosen] ** 0.01, left[chosen].astype(int), capacity)
-        at = np.searchsorted(lengths, list(filling))
-        n = np.array(list(filling.values()))
-        times = max(1.0, np.floor((left[at] / n).min()))
-        left[at] -= times * n
-        used[tuple(sorted(filling.items()))] += times
-        weight = np.exp(4 * left / total)
-    return used
+    if not len(lengths):
+        return used
+    n = counts[lengths].astype(float)
+    level = np.zeros(len(lengths))
+    for k in range(rounds):
+        late = k >= rounds // 2
+        prices = lengths * np.exp(level - np.average(level, weights=lengths * n))
+        wanted = np.argsort(-level, kind="stable")[:WANTED]
+        for filling in best_fillings(lengths, prices, wanted, capacity):
+            at, each = np.array(list(filling)), np.array(list(filling.values()))
+            times = (n[at] / each).min()
+            level[at] -= (RATE / 2 if late else RATE) * times * each / n[at]
+            if late:
+                used[tuple(sorted(zip(lengths[at].tolist(), each.tolist())))] += times
+    covered = sum(times * size * each for filling, times in used.items() for size, each in filling)
+    return {filling: times * (lengths * n).sum() / covered for filling, times in used.items()}
 
 
 def best_fit(counts: np.ndarray, bins: dict[Filling, int], capacity: int) -> dict[Filling, int]:
@@ -116,16 +118,26 @@ def best_fit(counts: np.ndarray, bins: dict[Filling, int], capacity: int) -> dic
 
 
 def plan(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Filling, int]]:
-    """Fillings and how many sequences use each; together they hold exactly the counted pieces."""
+    """Fillings and how many sequences use each; together they hold exactly the counted pieces.
+
+    Where most lengths are rare, rounding can cost more than the linear program
+    gains; best fit alone is then taken if it needs fewer sequences.
+    """
     left, bins = counts.astype(np.int64), {}
     if left[capacity]:
         bins[((capacity, 1),)] = int(left[capacity])
         left[capacity] = 0
-    for filling, times in linear_program(left, capacity).items():
-        bins[filling] = int(times)
-        for size, n in filling:
-            left[size] -= n * int(times)
-    return list(best_fit(left, bins, capacity).items())
+    alone = best_fit(left, bins, capacity)
+    part = 0.0
+    for filling, times in sorted(linear_program(left, capacity).items(), key=lambda x: -x[1]):
+        # What rounding down cuts off counts for the next filling.
+        whole, part = divmod(part + times, 1)
+        whole = min(int(whole), *(int(left[size]) // n for size, n in filling))
+        if whole:
+            bins[filling] = whole
+            for size, n in filling:
+                left[size] -= n * whole
+    return list(min(best_fit(left, bins, capacity), alone, key=lambda x: sum(x.values())).items())
 
 
 def _places(fillings: list[tuple[Filling, int]]) -> np.ndarray:

@@ -15,7 +15,7 @@ from gyre.llm import nearest as neighbours
 from gyre.llm.language import identify_languages
 from gyre.llm.mixing import mix_by_words
 from gyre.llm.nearest import nearest
-from gyre.llm.packing import pack_documents
+from gyre.llm.packing import pack_documents, plan
 from gyre.llm.reputation import judge_pages
 from gyre.llm.token_files import read_tokens, token_table
 from gyre.llm.token_ids import Encoder, tokenizer_text
@@ -52,6 +52,18 @@ def test_packed_pieces_fill_sequences_without_gaps(docs):
     assert (rows.groupby("doc_id")["length"].cumsum() - rows["length"] == rows["start"]).all()
 
 
+@pytest.mark.parametrize("pieces, most", [({2700: 3000, 1365: 3000}, 3000), ({2049: 5000, 1000: 9000, 600: 20000}, 7900)])
+def test_few_lengths_are_packed_in_the_best_proportion(pieces, most):
+    counts = np.zeros(4097, np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    fillings, held = plan(counts), np.zeros(4097, np.int64)
+    for filling, times in fillings:
+        assert sum(size * n for size, n in filling) <= 4096
+        for size, n in filling:
+            held[size] += n * times
+    assert (held == counts).all() and sum(times for _, times in fillings) <= most
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     plain, start = Tokenizer.from_str(tokenizer_text("byte_bpe_50k.json")), 0
     got = {r.doc_id: r for r in token_table(docs, f"{scratch}/tokens").collect()}

@@ -57,8 +57,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     end = end_id.to_bytes(4, "little")
-    share = min(1.0, 2 * SAMPLE / max(1, own.count()))
-    sample = [x.text for x in own.sample(share, seed=1).limit(SAMPLE).toLocalIterator()]
+    # The smallest hashes belong to documents from all over the table, however it is sorted.
+    place = F.xxhash64("id")
+    last = own.select(place.alias("place")).orderBy("place").limit(SAMPLE).agg(F.max("place")).first()[0]
+    sample = [x.text for x in own.where(place <= F.lit(last)).limit(SAMPLE).toLocalIterator()]
     dictionary = train_dictionary([serialized(x + end) for x in encoder(tokenizer)(sample)])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "dictionary_sha256 string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gyre.llm import nearest as neighbours
+from gyre.llm import token_files
 from gyre.llm.language import identify_languages
 from gyre.llm.mixing import mix_by_words
 from gyre.llm.nearest import nearest
@@ -75,6 +76,14 @@ def test_token_files_round_trip(spark, docs, scratch):
     assert {r.doc_id for r in read_tokens(spark, f"{scratch}/tokens", only=[3, 61]).collect()} == {3, 61}
 
 
+def test_dictionary_sample_covers_a_sorted_table(spark, scratch, monkeypatch):
+    seen, train = [], token_files.train_dictionary
+    monkeypatch.setattr(token_files, "train_dictionary", lambda samples: seen.extend(samples) or train(samples))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "a").otherwise("b b b b").alias("text"))
+    token_table(docs, f"{scratch}/tokens")
+    assert len(seen) == 400 and 150 < sum(len(x) == max(map(len, seen)) for x in seen) < 250
+
+
 def test_mix_reaches_targets_and_reruns_agree(docs):
     rows = mix_by_words(docs).toPandas()
     assert rows["target"].groupby(rows.source.fillna("")).first().sum() == pytest.approx(rows["size"].sum())

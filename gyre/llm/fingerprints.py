@@ -1,4 +1,4 @@
-"""Which hashes occur more than once in a table, as a bitmap of bounded size.
+"""Which hashes occur more than once, or any other number of times, in a table, as a bitmap of bounded size.
 
 Partitions send their sorted hashes, Golomb-coded, to the owners of the hash
 ranges; each owner answers with a bitmap of its range.
@@ -27,7 +27,7 @@ LOOKED_UP = 5
 
 @dataclass
 class Repeated:
-    """Tells whether 64-bit hashes may occur more than once; never wrong about one that does.
+    """Tells whether 64-bit hashes may occur as often as asked; never wrong about one that does.
 
     A hash is looked up by LOOKED_UP bits, all in its owner's range.
     """
@@ -53,10 +53,10 @@ class Repeated:
         return (owner << np.uint64(inner) | mixed(prints + np.uint64(k << 56)) & np.uint64((1 << inner) - 1)).astype(np.int64)
 
 
-def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int):
+def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int, times: int):
     def messages(found: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = np.sort(found >> np.uint64(64 - width))
-        found = found[np.r_[True, True, found[2:] != found[:-2]][:len(found)]]  # twice tells as much as a thousand times
+        found = found[np.r_[np.ones(times, bool), found[times:] != found[:-times]][:len(found)]]  # ``times`` copies tell as much as a thousand more
         borders = np.searchsorted(found, np.arange((1 << owners_log2) + 1, dtype=np.uint64) << np.uint64(width - owners_log2))
         parts = [(k, found[a:b]) for k, (a, b) in enumerate(zip(borders[:-1], borders[1:])) if b > a]
         codes = [golomb.encode(x - (np.uint64(k) << np.uint64(width - owners_log2))) for k, x in parts]
@@ -75,10 +75,10 @@ def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, widt
     return send
 
 
-def _answer(empty: Repeated):
+def _answer(empty: Repeated, times: int):
     def answer(key: tuple, messages: pd.DataFrame) -> pd.DataFrame:
         found = np.sort(np.concatenate([golomb.decode(x) for x in messages["code"]]))
-        again = found[1:][found[1:] == found[:-1]] + (np.uint64(key[0]) << np.uint64(empty.width - empty.owners_log2))
+        again = found[times - 1:][found[times - 1:] == found[:len(found) - times + 1]] + (np.uint64(key[0]) << np.uint64(empty.width - empty.owners_log2))
         bits = np.zeros(1 << (empty.slots_log2 - empty.owners_log2), np.uint8)
         for k in range(LOOKED_UP):
             bits[empty.slots(again, k) & (len(bits) - 1)] = 1
@@ -86,13 +86,13 @@ def _answer(empty: Repeated):
     return answer
 
 
-def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], total: int) -> Repeated:
-    """The hashes that ``hashes`` finds more than once in the table's batches; ``total`` is about how many there are."""
+def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], total: int, times: int = 2) -> Repeated:
+    """The hashes that ``hashes`` finds at least ``times`` times in the table's batches; ``total`` is about how many there are."""
     slots_log2 = min(MAX_SLOTS_LOG2, max(16, total.bit_length() + 6))
     owners_log2 = min(slots_log2 - 6, max(3, (total // OWNED).bit_length()))
     found = Repeated(owners_log2, slots_log2, slots_log2 + 12, np.zeros(0, np.uint8))
-    answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width), "owner long, code binary")
-               .groupBy("owner").applyInPandas(_answer(found), "owner long, bits binary"))
+    answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width, times), "owner long, code binary")
+               .groupBy("owner").applyInPandas(_answer(found, times), "owner long, bits binary"))
     bits = np.zeros(1 << (slots_log2 - 3), np.uint8)
     part = len(bits) >> owners_log2
     for row in answers.toLocalIterator():

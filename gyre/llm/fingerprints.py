@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gyre.llm import golomb
+from gyre.llm.common import steps
 from gyre.llm.words import mixed
 
 #: Hashes an owner is meant to hold, and hashes that a task sends at once.
@@ -53,7 +54,7 @@ class Repeated:
         return (owner << np.uint64(inner) | mixed(prints + np.uint64(k << 56)) & np.uint64((1 << inner) - 1)).astype(np.int64)
 
 
-def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int, times: int):
+def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, width: int, times: int, texts: str | None):
     def messages(found: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = np.sort(found >> np.uint64(64 - width))
         found = found[np.r_[np.ones(times, bool), found[times:] != found[:-times]][:len(found)]]  # ``times`` copies tell as much as a thousand more
@@ -64,7 +65,7 @@ def _send(hashes: Callable[[pa.RecordBatch], np.ndarray], owners_log2: int, widt
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in batches:
+        for batch in steps(batches, texts) if texts else batches:
             held.append(hashes(batch))
             n += len(held[-1])
             if n >= SENT:
@@ -86,12 +87,15 @@ def _answer(empty: Repeated, times: int):
     return answer
 
 
-def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], total: int, times: int = 2) -> Repeated:
-    """The hashes that ``hashes`` finds at least ``times`` times in the table's batches; ``total`` is about how many there are."""
+def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], total: int, times: int = 2, texts: str | None = None) -> Repeated:
+    """The hashes that ``hashes`` finds at least ``times`` times in the table's batches; ``total`` is about how many there are.
+
+    Where ``texts`` names a column of texts, ``hashes`` gets few megabytes of them at once.
+    """
     slots_log2 = min(MAX_SLOTS_LOG2, max(16, total.bit_length() + 6))
     owners_log2 = min(slots_log2 - 6, max(3, (total // OWNED).bit_length()))
     found = Repeated(owners_log2, slots_log2, slots_log2 + 12, np.zeros(0, np.uint8))
-    answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width, times), "owner long, code binary")
+    answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width, times, texts), "owner long, code binary")
                .groupBy("owner").applyInPandas(_answer(found, times), "owner long, bits binary"))
     bits = np.zeros(1 << (slots_log2 - 3), np.uint8)
     part = len(bits) >> owners_log2

@@ -1,18 +1,22 @@
 """Remove strings of a given length that occur anywhere else in the corpus.
 
-Prefix doubling tells which suffixes of a corpus begin alike: strings are ranked
-by their first half, then by the pair of ranks at the place and half a length
-on, and what is unique drops out. Here it starts at a sample of places. Every
-string holds a place that its own bytes choose, so equal strings are met at equal
-places. Where the half string from such a place occurs once, all strings around
-it do. Places whose whole surroundings occur again are settled together; only at
-the ends of repeated stretches is each string ranked by its pair of halves.
+Prefix doubling sorts the places of a corpus by pairs of ranks, that of the
+string at the place and that of the string at some offset, and so ranks longer
+strings each time, until one is unique or long enough. Here it starts at half the
+length and at a sample of places. Every string holds a place that its own bytes
+choose, so equal strings are met at equal places, and the half string from such a
+place lies in all strings around it: where it occurs once, none of them occurs
+again. What remains is ranked at growing offsets, by ever fewer strings at once. A
+range of neighbouring strings is settled where all they cover occurs again, or
+where what they have in common is unique; only the ends of repeated stretches
+come down to single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,13 @@ from gyre.llm.words import flat, hashes, mixed
 LENGTH = 200
 #: A place is chosen by this many bytes from it on.
 SEED = 8
-PLACES = "array<struct<at:int,n:int,half:bigint,around:binary>>"
+PLACES = "array<struct<at:int,n:int,back:int,half:bigint,around:binary>>"
+#: A range of strings that isn't settled is cut into about so many.
+PARTS = 5
+#: Ranges of ``n`` strings from ``at`` on. The first lies ``back`` bytes before its place; ``times`` ranges have the same bytes.
+RANGE = "row long, at int, n int, back int, times long"
+#: Ranks of what a range's strings have in common, and of all they cover, as pairs.
+RANKS = ["rank", "next", "all_rank", "all_next"]
 
 
 def chosen(data: np.ndarray, width: int) -> np.ndarray:
@@ -44,7 +54,7 @@ def chosen(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def places(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Chosen places of texts: row, first string that chooses it, number of strings and hash of the half string from it on.
+    """Chosen places of texts: row, first string that chooses it, number of strings, the way from that to the place, and hash of the half string from it on.
 
     The first strings are counted from the start of the column's first text.
     """
@@ -54,12 +64,12 @@ def places(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     width = length // 2
     place = chosen(data, width)[first] if len(first) else first
     begin = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (row[1:] != row[:-1])][:len(first)])
-    return row[begin], first[begin], np.diff(np.r_[begin, len(first)]), hashes(data, place[begin], place[begin] + length - width + 1)
+    return row[begin], first[begin], np.diff(np.r_[begin, len(first)]), place[begin] - first[begin], hashes(data, place[begin], place[begin] + length - width + 1)
 
 
 def _halves(length: int):
     def found(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *(places(x.column("text"), length)[3] for x in steps(iter([batch]), "text"))])
+        return np.concatenate([np.zeros(0, np.uint64), *(places(x.column("text"), length)[4] for x in steps(iter([batch]), "text"))])
     return found
 
 
@@ -68,14 +78,14 @@ def _again(shared, length: int):
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             data, starts = flat(batch.column("text"))
-            row, first, n, half = places(batch.column("text"), length)
-            met = shared.value.of(half)
-            row, first, n, half = row[met], first[met], n[met], half[met]
+            found = places(batch.column("text"), length)
+            met = shared.value.of(found[4])
+            row, first, n, back, half = (x[met] for x in found)
             view = memoryview(data)
             around = [hashlib.blake2b(view[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), (first + n - 1 + length).tolist())]
             found = pa.StructArray.from_arrays(
-                [pa.array((first - starts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(half.view(np.int64)), pa.array(around, pa.binary())],
-                ["at", "n", "half", "around"])
+                [pa.array((first - starts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(back.astype(np.int32)), pa.array(half.view(np.int64)), pa.array(around, pa.binary())],
+                ["at", "n", "back", "half", "around"])
             borders = np.searchsorted(row, np.arange(batch.num_rows + 1))
             some = np.diff(borders) > 0
             digests = [None if s else hashlib.sha256(view[a:b]).hexdigest() for s, a, b in zip(some, starts[:-1], starts[1:])]
@@ -86,19 +96,57 @@ def _again(shared, length: int):
     return again
 
 
-def _pairs(length: int):
-    """The strings of open places, each as the ranks of its two halves."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = length // 2
+def _covered(length: int):
+    """Ranges of strings with the bytes that they cover."""
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            for row, text, open_places in zip(*(batch.column(c) for c in ("row", "text", "open"))):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                at, n, times = (open_places.values.field(c).to_numpy() for c in ("at", "n", "times"))
-                start = np.repeat(at, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                columns = {"row": pa.array(np.full(len(start), row.as_py())), "at": pa.array(start.astype(np.int32)), "times": pa.array(np.repeat(times, n)),
-                           "rank": pa.array(hashes(data, start, start + half).view(np.int64)), "next": pa.array(hashes(data, start + half, start + length).view(np.int64))}
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-    return pairs
+            for row, text, ranges in zip(*(batch.column(c) for c in ("row", "text", "open"))):
+                view, found = memoryview(text.as_buffer()), ranges.values
+                at, n = (found.field(c).to_numpy() for c in ("at", "n"))
+                own = pa.array([bytes(view[a:b]) for a, b in zip(at.tolist(), (at + n - 1 + length).tolist())], pa.binary())
+                names = ["at", "n", "back", "times"]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row.as_py())), *(found.field(c) for c in names), own], ["row", *names, "covered"])
+    return covered
+
+
+def _cut(length: int, width: int):
+    """Ranges cut at every ``width`` bytes before their place, with ranks of what each part's strings share and of what they cover."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "covered"):
+            data, starts = flat(batch.column("covered"))
+            n, back = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "back"))
+            of = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+            block = (back[of] - place) // width
+            begin = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (block[1:] != block[:-1])][:len(of)])
+            size = np.diff(np.r_[begin, len(of)])
+            of, place, low = of[begin], place[begin], block[begin] * width
+            # The part may lack strings of its block; what all strings of the block share lies in each of them.
+            shared = starts[of] + back[of] - low
+            end, half = shared - width + 1 + length, length - length // 2
+            first, last = starts[of] + place, starts[of] + place + size - 1 + length
+            most = (last - first + 1) // 2
+            ranks = [hashes(data, a, b).view(np.int64) for a, b in ((shared, shared + half), (end - half, end), (first, first + most), (last - most, last))]
+            own = pa.array([data[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())], pa.binary())
+            at = batch.column("at").to_numpy()[of] + place
+            columns = {"row": batch.column("row").take(pa.array(of)), "at": pa.array(at.astype(np.int32)), "n": pa.array(size.astype(np.int32)),
+                       "back": pa.array((back[of] - place).astype(np.int32)), "times": batch.column("times").take(pa.array(of)), "covered": own}
+            yield pa.RecordBatch.from_arrays([*columns.values(), *map(pa.array, ranks)], [*columns, *RANKS])
+    return cut
+
+
+def _repeated_ranges(still_open: DataFrame, length: int) -> DataFrame:
+    """The strings of open ranges that occur again: (row, at, n)."""
+    found, width = [], length // 2
+    while width > 1:
+        width = -(-width // PARTS)
+        parts = still_open.mapInArrow(_cut(length, width), ", ".join([RANGE, "covered binary", *(f"{x} long" for x in RANKS)]))
+        same = [*RANKS, "back", "n"]
+        kinds = stored(parts.groupBy(*same).agg(F.sum("times").alias("times"), F.min(F.struct("row", "at", "covered")).alias("one")), "kinds")
+        found.append(parts.where("times = 1").join(kinds.where("times > 1").select(*same), same, "left_semi").select("row", "at", "n"))
+        several = kinds.groupBy("rank", "next").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
+        still_open = kinds.join(several, ["rank", "next"], "left_semi").select("one.row", "one.at", "n", "back", "times", "one.covered")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _remove(length: int):
@@ -139,14 +187,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str =
 
     place = found.select("row", F.inline("places"))
     # Places with equal surroundings are one kind, of which one is looked at.
-    kinds = place.groupBy("half", "around").agg(F.count("*").alias("times"), F.min(F.struct("row", "at", "n")).alias("one"))
+    kinds = place.groupBy("half", "around").agg(F.count("*").alias("times"), F.min(F.struct("row", "at", "n", "back")).alias("one"))
     kinds = stored(kinds, "kinds")
     several = kinds.groupBy("half").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
-    still_open = kinds.join(several, "half").groupBy("one.row").agg(F.collect_list(F.struct("one.at", "one.n", "times")).alias("open"))
-    pairs = found.select("row", "text").join(still_open, "row").mapInArrow(_pairs(length), "row long, at int, times long, rank long, next long")
-    pairs = stored(pairs, "pairs")
-    twice = pairs.groupBy("rank", "next").agg(F.sum("times").alias("all")).where("all > 1")
-    single = pairs.where("times = 1").join(twice, ["rank", "next"], "left_semi").select("row", "at", F.lit(1).alias("n"))
+    still_open = kinds.join(several, "half", "left_semi").groupBy("one.row").agg(F.collect_list(F.struct("one.at", "one.n", "one.back", "times")).alias("open"))
+    covered = found.select("row", "text").join(still_open, "row").mapInArrow(_covered(length), f"{RANGE}, covered binary")
+    single = _repeated_ranges(stored(covered, "ranges"), length)
     whole = place.join(kinds.where("times > 1").select("half", "around"), ["half", "around"], "left_semi").select("row", "at", "n")
     cuts = whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 

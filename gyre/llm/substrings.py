@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,13 @@ from gyre.llm.words import flat, hashes, mixed
 LENGTH = 200
 #: A place is chosen by this many bytes from it on.
 SEED = 8
-PLACES = "array<struct<at:int,n:int,back:int,half:bigint,around:binary>>"
-#: A range of strings that isn't settled is cut into about so many.
+PLACES = "array<struct<at:int,n:int,back:int,half:bigint,around:bigint>>"
+#: A range of strings that isn't settled is cut into about so many parts.
 PARTS = 5
-#: Ranges of ``n`` strings from ``at`` on. The first lies ``back`` bytes before its place; ``times`` ranges have the same bytes.
-RANGE = "row long, at int, n int, back int, times long"
-#: Ranks of what a range's strings have in common, and of all they cover, as pairs.
-RANKS = ["rank", "next", "all_rank", "all_next"]
+#: Ranges of strings from ``start`` on, with the bytes that they cover. The first string lies ``back`` bytes before its place.
+RANGE = "row long, start int, back int, covered binary, parts array<struct<at:int,n:int,times:bigint>>"
+#: Parts of ranges: ``rank`` and ``next`` rank what the strings have in common, ``whole`` what they cover. ``times`` parts have the same bytes.
+PART = "row long, start int, at int, n int, back int, times long, rank long, next long, whole long"
 
 
 def chosen(data: np.ndarray, width: int) -> np.ndarray:
@@ -74,7 +75,7 @@ def _halves(length: int):
 
 
 def _again(shared, length: int):
-    """Each text's places whose half string occurs again, with a digest of all bytes that their strings cover."""
+    """Each text's places whose half string occurs again, with a hash of all bytes that their strings cover."""
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             data, starts = flat(batch.column("text"))
@@ -82,9 +83,9 @@ def _again(shared, length: int):
             met = shared.value.of(found[4])
             row, first, n, back, half = (x[met] for x in found)
             view = memoryview(data)
-            around = [hashlib.blake2b(view[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), (first + n - 1 + length).tolist())]
+            around = hashes(data, first, first + n - 1 + length).view(np.int64)
             found = pa.StructArray.from_arrays(
-                [pa.array((first - starts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(back.astype(np.int32)), pa.array(half.view(np.int64)), pa.array(around, pa.binary())],
+                [pa.array((first - starts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(back.astype(np.int32)), pa.array(half.view(np.int64)), pa.array(around)],
                 ["at", "n", "back", "half", "around"])
             borders = np.searchsorted(row, np.arange(batch.num_rows + 1))
             some = np.diff(borders) > 0
@@ -97,56 +98,64 @@ def _again(shared, length: int):
 
 
 def _covered(length: int):
-    """Ranges of strings with the bytes that they cover."""
+    """Open ranges of strings with the bytes that they cover, each one part."""
     def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             for row, text, ranges in zip(*(batch.column(c) for c in ("row", "text", "open"))):
                 view, found = memoryview(text.as_buffer()), ranges.values
                 at, n = (found.field(c).to_numpy() for c in ("at", "n"))
                 own = pa.array([bytes(view[a:b]) for a, b in zip(at.tolist(), (at + n - 1 + length).tolist())], pa.binary())
-                names = ["at", "n", "back", "times"]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row.as_py())), *(found.field(c) for c in names), own], ["row", *names, "covered"])
+                parts = pa.StructArray.from_arrays([found.field(c) for c in ("at", "n", "times")], ["at", "n", "times"])
+                parts = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32)), parts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row.as_py())), found.field("at"), found.field("back"), own, parts],
+                                                 ["row", "start", "back", "covered", "parts"])
     return covered
 
 
 def _cut(length: int, width: int):
-    """Ranges cut at every ``width`` bytes before their place, with ranks of what each part's strings share and of what they cover."""
+    """Parts of ranges, cut at every ``width`` bytes before the range's place, with their ranks."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "covered"):
             data, starts = flat(batch.column("covered"))
-            n, back = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "back"))
-            of = np.repeat(np.arange(len(n)), n)
-            place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-            block = (back[of] - place) // width
-            begin = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (block[1:] != block[:-1])][:len(of)])
-            size = np.diff(np.r_[begin, len(of)])
-            of, place, low = of[begin], place[begin], block[begin] * width
+            start, back = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "back"))
+            parts = batch.column("parts").flatten()
+            at, n, times = (parts.field(c).to_numpy().astype(np.int64) for c in ("at", "n", "times"))
+            of = np.repeat(np.arange(len(start)), pc.list_value_length(batch.column("parts")).to_numpy())
+            at -= start[of]
+            # Every string, then where the next part begins.
+            part = np.repeat(np.arange(len(n)), n)
+            place = at[part] + np.arange(len(part)) - np.repeat(np.cumsum(n) - n, n)
+            block = (back[of[part]] - place) // width
+            begin = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (block[1:] != block[:-1])][:len(part)])
+            size = np.diff(np.r_[begin, len(part)])
+            part, place, low = part[begin], place[begin], block[begin] * width
+            of = of[part]
             # The part may lack strings of its block; what all strings of the block share lies in each of them.
-            shared = starts[of] + back[of] - low
-            end, half = shared - width + 1 + length, length - length // 2
-            first, last = starts[of] + place, starts[of] + place + size - 1 + length
-            most = (last - first + 1) // 2
-            ranks = [hashes(data, a, b).view(np.int64) for a, b in ((shared, shared + half), (end - half, end), (first, first + most), (last - most, last))]
-            own = pa.array([data[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist())], pa.binary())
-            at = batch.column("at").to_numpy()[of] + place
-            columns = {"row": batch.column("row").take(pa.array(of)), "at": pa.array(at.astype(np.int32)), "n": pa.array(size.astype(np.int32)),
-                       "back": pa.array((back[of] - place).astype(np.int32)), "times": batch.column("times").take(pa.array(of)), "covered": own}
-            yield pa.RecordBatch.from_arrays([*columns.values(), *map(pa.array, ranks)], [*columns, *RANKS])
+            first, half = starts[of] + back[of] - low, length - length // 2
+            last = first - width + 1 + length
+            ranks = [hashes(data, a, b).view(np.int64) for a, b in
+                     ((first, first + half), (last - half, last), (starts[of] + place, starts[of] + place + size - 1 + length))]
+            columns = [start[of], start[of] + place, size, back[of] - place]
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(of)), *(pa.array(x.astype(np.int32)) for x in columns), pa.array(times[part]), *map(pa.array, ranks)],
+                                             [x.split()[0] for x in PART.split(", ")])
     return cut
 
 
-def _repeated_ranges(still_open: DataFrame, length: int) -> DataFrame:
+def _repeated_strings(ranges: DataFrame, length: int) -> DataFrame:
     """The strings of open ranges that occur again: (row, at, n)."""
-    found, width = [], length // 2
-    while width > 1:
+    found, width, still_open = [], length // 2, ranges
+    while True:
         width = -(-width // PARTS)
-        parts = still_open.mapInArrow(_cut(length, width), ", ".join([RANGE, "covered binary", *(f"{x} long" for x in RANKS)]))
-        same = [*RANKS, "back", "n"]
-        kinds = stored(parts.groupBy(*same).agg(F.sum("times").alias("times"), F.min(F.struct("row", "at", "covered")).alias("one")), "kinds")
+        parts = still_open.mapInArrow(_cut(length, width), PART)
+        same = ["rank", "next", "whole", "back", "n"] if width > 1 else ["rank", "next"]
+        kinds = parts.groupBy(*same).agg(F.sum("times").alias("times"), F.min(F.struct("row", "start", "at")).alias("one"))
+        kinds = stored(kinds if width > 1 else kinds.where("times > 1").drop("one"), "kinds")
         found.append(parts.where("times = 1").join(kinds.where("times > 1").select(*same), same, "left_semi").select("row", "at", "n"))
+        if width == 1:
+            return reduce(DataFrame.unionByName, found)
         several = kinds.groupBy("rank", "next").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
-        still_open = kinds.join(several, ["rank", "next"], "left_semi").select("one.row", "one.at", "n", "back", "times", "one.covered")
-    return reduce(DataFrame.unionByName, found)
+        still_open = kinds.join(several, ["rank", "next"], "left_semi").groupBy("one.row", "one.start").agg(F.collect_list(F.struct("one.at", "n", "times")).alias("parts"))
+        still_open = ranges.drop("parts").join(still_open, ["row", "start"])
 
 
 def _remove(length: int):
@@ -191,8 +200,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str =
     kinds = stored(kinds, "kinds")
     several = kinds.groupBy("half").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
     still_open = kinds.join(several, "half", "left_semi").groupBy("one.row").agg(F.collect_list(F.struct("one.at", "one.n", "one.back", "times")).alias("open"))
-    covered = found.select("row", "text").join(still_open, "row").mapInArrow(_covered(length), f"{RANGE}, covered binary")
-    single = _repeated_ranges(stored(covered, "ranges"), length)
+    covered = found.select("row", "text").join(still_open, "row").mapInArrow(_covered(length), RANGE)
+    single = _repeated_strings(stored(covered, "ranges"), length)
     whole = place.join(kinds.where("times > 1").select("half", "around"), ["half", "around"], "left_semi").select("row", "at", "n")
     cuts = whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,17 @@ def test_orders_merge_equals_batch_current_orders(spark, sf_tiny, scratch):
     batch = store_orders.current_orders(spark, sf_tiny).select("order_id", "landed_at", "status", "n_rows")
     assert merged.count() == batch.count()
     assert merged.exceptAll(batch).count() == 0
+
+
+def test_a_replayed_batch_changes_nothing_and_others_keep_their_partitions(spark, sf_tiny, scratch):
+    orders = read_table(spark, sf_tiny, "shop_orders")
+    few = orders.limit(1)
+    written = {}
+    orders_merge.merge_batch(orders, 0, spark, scratch, written)
+    before = orders_merge.current_table(spark, scratch)
+    n, rows = before.count(), before.agg(F.sum("n_rows")).first()[0]
+    for _ in range(2):
+        orders_merge.merge_batch(few, 1, spark, scratch, written)
+        after = orders_merge.current_table(spark, scratch)
+        assert (after.count(), after.agg(F.sum("n_rows")).first()[0]) == (n, rows + 1)
+    assert [len(list((Path(scratch) / "current_orders").glob(f"bucket=*/v={v}"))) for v in (1, 2)] == [1, 0]

@@ -50,3 +50,9 @@ def utc_date(col: Column) -> Column:
 def first10(col: Column) -> Column:
     """First ten characters, '' when null."""
     return F.coalesce(F.substring(col, 1, 10), F.lit(""))
+
+
+def leading_date(col: Column) -> Column:
+    """Date that the text starts with, as 'yyyy-MM-dd'; null when it starts with no calendar date."""
+    day = F.substring(col, 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.to_date(F.try_to_timestamp(day, F.lit("yyyy-MM-dd"))))

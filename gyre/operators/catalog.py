@@ -411,10 +411,11 @@ def variant_upsert(cur: DataFrame, erp_items: DataFrame, degraded: DataFrame | N
         erp_items.where(F.col("shopify_variant_id").isNotNull() & (F.col("shopify_variant_id") != "")),
         "shopify_variant_id", "item_code", "_existing_code")
     j = vi.join(by_variant, vi.variant_id == by_variant.shopify_variant_id, "left")
-    # Among new variants sharing an item code, only the earliest is inserted.
-    firsts = _first_per_code(j.where(F.col("_existing_code").isNull())).select("_code", "_first")
-    j = j.join(firsts, F.col("item_code") == F.col("_code"), "left")
-    first_new = F.struct("product_id", "variant_pos") == F.col("_first")
+    # Of variants sharing an item code only the earliest can be inserted, and not under a code that another keeps.
+    kept = j.where(F.col("_existing_code").isNotNull()).select(F.col("_existing_code").alias("_kept")).distinct()
+    j = j.join(_first_per_code(vi).select("_code", "_first"), F.col("item_code") == F.col("_code"), "left").join(
+        kept, F.col("item_code") == F.col("_kept"), "left")
+    first_new = (F.struct("product_id", "variant_pos") == F.col("_first")) & F.col("_kept").isNull()
     action = (F.when(F.col("_existing_code").isNotNull(), F.lit("update"))
               .when(first_new, F.lit("insert"))
               .otherwise(F.lit("reject")))
@@ -425,6 +426,13 @@ def variant_upsert(cur: DataFrame, erp_items: DataFrame, degraded: DataFrame | N
                     "item_name", "disabled", *VARIANT_SOURCE))
 
 
+def _turn() -> Column:
+    """Of several planned rows for one code that with the smallest turn acts: updates before links before
+    inserts, main items before variants, then by product and position."""
+    return F.struct(F.array_position(F.array(F.lit("update"), F.lit("link"), F.lit("insert")), F.col("action")).alias("a"),
+                    (F.col("variant_pos") >= 0).alias("v"), F.col("product_id").alias("p"), F.col("variant_pos").alias("n"))
+
+
 def main_rates(cur: DataFrame, degraded: DataFrame) -> DataFrame:
     """Price of the main item of simple and degraded products: that of the first variant."""
     first_variant = F.try_element_at(F.col("variants"), F.lit(1))["node"]
@@ -436,13 +444,14 @@ def main_rates(cur: DataFrame, degraded: DataFrame) -> DataFrame:
 def price_upsert(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFrame,
                  items: DataFrame | None = None, degraded: DataFrame | None = None,
                  variants: DataFrame | None = None) -> DataFrame:
-    """Selling price per priced item in the standard list: insert or update."""
+    """Selling price per priced item in the standard list: insert or update; an item has one, that of the row that acts."""
     items = items if items is not None else item_upsert(cur, erp_items)
     degraded = degraded if degraded is not None else degraded_products(cur, erp_items, items)
     variants = variants if variants is not None else variant_upsert(cur, erp_items, degraded)
-    main = main_rates(cur, degraded).join(items.select("product_id", "item_code"), "product_id")
-    priced = main.select("item_code", "rate").unionByName(
-        variants.where(F.col("action") != "reject").select("item_code", "rate"))
+    columns = ["item_code", "action", "product_id", "variant_pos", "rate"]
+    main = main_rates(cur, degraded).join(items.select("product_id", "item_code", "action"), "product_id").withColumn("variant_pos", F.lit(-1).cast("bigint"))
+    priced = main.select(*columns).unionByName(variants.where(F.col("action") != "reject").select(*columns))
+    priced = priced.groupBy("item_code").agg(F.min_by("rate", _turn()).alias("rate"))
     existing = (erp_item_prices.where(F.col("price_list") == PRICE_LIST)
                 .groupBy("item_code")
                 .agg(F.min_by(F.struct("price_list_rate", "currency"), "name").alias("_e")))
@@ -476,9 +485,8 @@ def listing_upsert(cur: DataFrame, erp_items: DataFrame, publish: bool = True,
 def catalog_apply(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFrame, publish: bool = True) -> DataFrame:
     """The item table after a catalog run: every ERP item, refreshed or linked, and the new ones.
 
-    Of several planned rows for one code only the first acts: updates before
-    links before inserts, main items before variants, then by product and
-    position. Codes in the ERP are never inserted again. ``rate`` is the price
+    Of several planned rows for one code only the first acts (see
+    :func:`_turn`). Codes in the ERP are never inserted again. ``rate`` is the price
     that the run sets, ``price`` the one that holds afterwards.
     """
     items = item_upsert(cur, erp_items)
@@ -488,11 +496,9 @@ def catalog_apply(cur: DataFrame, erp_items: DataFrame, erp_item_prices: DataFra
         "item_code", "action", "item_name", "disabled", "product_id", none.alias("variant_id"), none.alias("variant_of"),
         "has_variants", "item_group", "rate", F.lit(-1).cast("bigint").alias("variant_pos"))
     variants = variant_upsert(cur, erp_items, degraded).where(F.col("action") != "reject").withColumn("has_variants", F.lit(False))
-    order = F.struct(F.array_position(F.array(F.lit("update"), F.lit("link"), F.lit("insert")), F.col("action")).alias("a"),
-                     (F.col("variant_pos") >= 0).alias("v"), F.col("product_id").alias("p"), F.col("variant_pos").alias("n"))
     planned = main.unionByName(variants.select(*main.columns))
     acts = planned.groupBy(F.col("item_code").alias("_code")).agg(
-        F.min_by(F.struct(*main.columns[1:]), order).alias("plan"), F.min("variant_pos").alias("_pos"))
+        F.min_by(F.struct(*main.columns[1:]), _turn()).alias("plan"), F.min("variant_pos").alias("_pos"))
     prices = (erp_item_prices.where(F.col("price_list") == PRICE_LIST).groupBy(F.col("item_code").alias("_priced"))
               .agg(F.min_by("price_list_rate", "name").alias("_rate")))
     both = (erp_items.withColumn("_old", F.lit(True)).join(acts, F.col("item_code") == F.col("_code"), "full")
@@ -543,6 +549,16 @@ def prices_after(applied: DataFrame, erp_item_prices: DataFrame) -> DataFrame:
     return erp_item_prices.join(planned, "name", "left_anti").unionByName(planned)
 
 
+def listings_after(planned: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of the storefront's listing table: those of a plan, and earlier ones of other items.
+
+    Of several products with one item code the first is listed.
+    """
+    columns = [c for c in earlier.columns if c != "item_code"]
+    new = planned.groupBy("item_code").agg(F.min_by(F.struct(*columns), "product_id").alias("row")).select("item_code", "row.*")
+    return earlier.join(new, "item_code", "left_anti").unionByName(new)
+
+
 def attributes_after(merged: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of the ERP's attribute table: merged definitions, and attributes that the catalog doesn't use."""
     unused = existing.join(merged.select("attribute").distinct(), "attribute", "left_anti")

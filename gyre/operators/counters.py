@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,12 @@ def hit(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def observed(df: DataFrame, counts: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """The frame, and counters that fill while it is written: the rows meeting each condition, or sums."""
+    seen = Observation()
+    return df.observe(seen, *[F.coalesce(F.sum(c.cast("bigint")), F.lit(0)).alias(name) for name, c in counts.items()]), seen
+
+
 def tally(df: DataFrame, sums: dict[tuple[str, ...], Column],
           names: tuple[str, ...] = ("action",)) -> DataFrame:
     """One row per counter, in the given order, from a single pass over ``df``.

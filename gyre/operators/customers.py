@@ -112,6 +112,11 @@ def address_upsert(rows: DataFrame, erp_customers: DataFrame, erp_addresses: Dat
         F.col("erp.name").alias("address_name"), *ADDRESS_COLUMNS, "address_title", "email")
 
 
+def new_customer_name() -> Column:
+    """ERP key of a customer created by a load, from the shop's id: customers with one name keep keys of their own."""
+    return F.concat(F.lit("CUST-"), F.upper(F.substring(F.sha2("shopify_customer_id", 256), 1, 16)))
+
+
 def address_rows(planned: DataFrame) -> DataFrame:
     """Rows of the ERP's address table; an updated address keeps its name and counts as the latest."""
     new = F.concat(F.lit("ADDR-"), F.upper(F.substring(F.sha2("shopify_customer_id", 256), 1, 16)))

@@ -122,6 +122,41 @@ def gift_sync_plan(headers: DataFrame, erp_contacts: DataFrame, erp_donations: D
             .select(*GIFT_SYNC_COLUMNS, *extra))
 
 
+# Columns of a gift in the ERP, as the runs write them.
+GIFT_COLUMNS = ["shopify_order_id", "shopify_line_item_id", "shopify_order_name", "contact", "donor_name", "source", "donor_email",
+                "donation_date", "amount", "currency", "amount_presentment", "currency_presentment", "donation_type", "campaign",
+                "tier", "includes_tip", "financial_status"]
+
+
+def gift_rows_of(plan: DataFrame) -> DataFrame:
+    """Whole gift rows from the plan of a store or membership run, one for each gift key.
+
+    Membership plans lack the columns that only orders fill. A gift's donor
+    name is its label: order and campaign.
+    """
+    key = GIFT_COLUMNS[:2]
+    full = plan
+    for name, value in {"amount_presentment": F.col("amount"), "currency_presentment": F.col("currency"), "donation_type": F.lit("Recurring"),
+                        "tier": F.lit(""), "includes_tip": F.lit(False)}.items():
+        full = full if name in plan.columns else full.withColumn(name, value)
+    full = full.withColumn("donor_name", O.label()).fillna("", ["donor_email", "tier"])
+    return full.groupBy(*key).agg(F.min(F.struct(*GIFT_COLUMNS[2:])).alias("gift")).select(*key, "gift.*")
+
+
+def donation_rows(gifts: DataFrame) -> DataFrame:
+    """Rows of the ERP's gift table; a gift has the same name whenever it is written."""
+    name = F.concat(F.lit("GIFT-"), F.upper(F.substring(F.sha2(F.concat_ws("\u0000", *GIFT_COLUMNS[:2]), 256), 1, 16)))
+    kinds = {"amount": "double", "amount_presentment": "double", "includes_tip": "int"}
+    return gifts.select(name.alias("name"), *[F.col(c).cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in GIFT_COLUMNS],
+                        F.current_timestamp().alias("modified"))
+
+
+def tag_rows(planned: DataFrame) -> DataFrame:
+    """Rows of the ERP's table of gift tags, from :func:`gift_tag_upsert`; tags of gifts yet to be written are left out."""
+    name = F.concat(F.lit("TAG-"), F.upper(F.substring(F.sha2(F.concat_ws("\u0000", "donation", "tag"), 256), 1, 16)))
+    return planned.where(F.col("donation").isNotNull()).select(name.alias("name"), "donation", "tag", F.current_timestamp().alias("creation"))
+
+
 SCHEDULED_COLUMNS = ["shopify_order_id", "shopify_line_item_id", "label", "donor_email", "donation_date", "amount",
                      "currency", "donation_type", "campaign", "includes_tip", "financial_status", "passed"]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyre.functions import is_iso_timestamp, optional_decimal
@@ -52,9 +52,11 @@ def _customer_names(erp_customers: DataFrame) -> DataFrame:
             .agg(F.min("name").alias("_customer")))
 
 
-def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame) -> DataFrame:
+def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One sales order per paid order with at least one resolved merchandise line.
 
+    ``keep`` adds ``customer_id``, or ``known``: whether a customer was found.
+
     One pipeline: the header columns ride on each exploded line, so the
     resolved lines are summed per order without reading the orders twice.
     Guest orders (no customer id) join on a per-order key that matches no
@@ -78,10 +80,58 @@ def sales_orders(headers: DataFrame, lookup: DataFrame, erp_customers: DataFrame
     key = F.when(F.col("customer_id").isNotNull(), F.col("customer_id")).otherwise(
         F.concat(F.lit("\u0000"), F.col("order_id")))
     named = (orders.join(names, key == F.col("_cid"), "left")
-             .withColumn("customer", F.coalesce(F.col("_customer"), F.lit(GUEST_CUSTOMER))))
+             .withColumn("customer", F.coalesce(F.col("_customer"), F.lit(GUEST_CUSTOMER))).withColumn("known", F.col("_customer").isNotNull()))
     return named.select(F.col("order_id").alias("shopify_order_id"), "shopify_order_name", "customer",
                         "transaction_date", F.col("order_currency").alias("currency"),
-                        "n_items", "total_amount")
+                        "n_items", "total_amount", *(keep or []))
+
+
+def sales_order_reconciliation(headers: DataFrame, sales: DataFrame, erp_sales_orders: DataFrame) -> DataFrame:
+    """Written sales orders against those of the shop (``sales``): what is wrong with each, and which can get a payment.
+
+    All sides are stacked and summed by the order's id in one aggregation.
+    Cancelled sales orders don't count.
+    """
+    kinds = {"known": "boolean", "shop_status": "string", "shop_amount": AMOUNT, "shop_currency": "string",
+             "written": "double", "written_currency": "string", "docstatus": "int", "n": "bigint"}
+
+    def side(df: DataFrame, key: str, **values: Column) -> DataFrame:
+        return df.select(F.col(key).alias("shopify_order_id"), *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
+
+    rows = (side(headers, "order_id", known=F.lit(True), shop_status=F.col("status"))
+            .unionByName(side(sales, "shopify_order_id", shop_amount=F.col("total_amount"), shop_currency=F.upper("currency")))
+            .unionByName(side(erp_sales_orders.where("docstatus <> 2"), "shopify_order_id", written=F.col("grand_total"),
+                              written_currency=F.upper("currency"), docstatus=F.col("docstatus"), n=F.lit(1))))
+    found = rows.groupBy("shopify_order_id").agg(
+        (F.count("known") > 0).alias("known"), F.max("shop_status").alias("shop_status"), F.max("shop_amount").alias("shop_amount"),
+        F.max("shop_currency").alias("shop_currency"), F.sum("written").alias("written_amount"), F.max("written_currency").alias("written_currency"),
+        F.max("docstatus").alias("docstatus"), F.count("n").alias("n_written")).where("n_written > 0 or shop_amount is not null")
+    apart = F.abs(F.col("shop_amount").cast("double") - F.col("written_amount")) > 0.005
+    status = (F.when(F.col("n_written") == 0, "missing").when(~F.col("known"), "unknown")
+              .when(~F.coalesce(F.col("shop_status").isin(*BACKFILL_STATUSES), F.lit(False)), "not_collected")
+              .when(F.col("shop_amount").isNull(), "no_items").when(F.col("n_written") > 1, "duplicate")
+              .when(apart | ~F.col("shop_currency").eqNullSafe(F.col("written_currency")), "changed").otherwise("ok"))
+    payable = (F.col("status") == "ok") & (F.col("docstatus") == 1) & (F.col("shop_status") == "PAID")
+    return found.withColumn("status", status).select("shopify_order_id", "status", "shop_amount", "written_amount", "n_written",
+                                                     F.coalesce(payable, F.lit(False)).alias("payable"))
+
+
+def collection_sales(products: DataFrame, headers: DataFrame) -> DataFrame:
+    """Products of each storefront collection, and the merchandise sold of them.
+
+    ``products`` are current ones of any status. Lines are summed per product
+    and order before they meet the collections.
+    """
+    node = F.col("c.node")
+    members = products.select("product_id", "status", F.explode("collections").alias("c")).where(node["handle"] != "").groupBy(
+        node["handle"].alias("handle"), "product_id").agg(F.min(node["title"]).alias("title"), F.max("status").alias("status"))
+    about = members.groupBy("handle").agg(F.min("title").alias("title"), F.count("*").alias("n_products"), F.count_if(F.col("status") == "ACTIVE").alias("n_active"))
+    sold = order_lines(paid_headers(headers)).where("not is_gift and product_id <> ''").groupBy("product_id", "order_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("line_total").alias("amount"))
+    sales = members.join(sold, "product_id").groupBy("handle").agg(
+        F.count_distinct("order_id").alias("n_orders"), *[F.sum(c).cast(AMOUNT).alias(c) for c in ("quantity", "amount")])
+    zero = [F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in (("n_orders", "bigint"), ("quantity", AMOUNT), ("amount", AMOUNT))]
+    return about.join(sales, "handle", "left").select("handle", "title", "n_products", "n_active", *zero)
 
 
 def not_yet_written(sales: DataFrame, erp_sales_orders: DataFrame) -> DataFrame:

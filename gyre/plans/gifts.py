@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gyre.operators import customers as K
+from gyre.operators import giving as V
 from gyre.operators import loads as L
 from gyre.operators import members as M
 from gyre.operators import orders as O
@@ -85,6 +86,32 @@ def donor_retention(spark: SparkSession, root: str) -> DataFrame:
     return L.donor_retention(read_table(spark, root, "erp_donations"))
 
 
+def giving_report(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded gifts by year, source and campaign, with subtotals and distinct donors at every level."""
+    return V.giving_report(read_table(spark, root, "erp_donations"))
+
+
+def donor_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct donors of each campaign per month and over twelve months."""
+    return V.donor_reach(V.donor_sketches(read_table(spark, root, "erp_donations")))
+
+
+def annual_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly donation receipts per person, over all accounts and guest orders."""
+    donor = O.donor_columns()
+    fields = {c: donor[c] for c in V.RECEIPT_FIELDS} | {"contact_key": L.contact_key(donor["customer_id"], F.col("order_id"))}
+    kept = O.kept_headers(_headers(spark, root)).withColumns(fields)
+    return V.annual_receipts(O.gift_rows(kept, keep=[*fields, "processed_at", "order_id"]), donor_merge(spark, root))
+
+
+def recurring_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of monthly giving per donor."""
+    donor = O.donor_columns()
+    key = O.donor_key_col(*[donor[c] for c in ("first_name", "last_name", "email", "phone", "customer_id", "donor_name")])
+    kept = O.kept_headers(_headers(spark, root)).withColumn("donor_key", key)
+    return V.recurring_streaks(O.gift_rows(kept, keep=["donor_key"]).where("donation_type = 'Recurring'"))
+
+
 def gift_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Loaded store gifts against the store: missing, unknown, not collected, duplicate, changed or ok."""
     return L.gift_reconciliation(_headers(spark, root), read_table(spark, root, "erp_donations"))

@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 
 from gyre.operators import catalog as C
 from gyre.operators import customers as K
+from gyre.operators import events as E
+from gyre.operators import giving as V
 from gyre.operators import loads as L
 from gyre.operators import members as M
 from gyre.operators import orders as O
 from gyre.operators import sales as S
-from gyre.operators.counters import hit, tally, tally_aggregates
+from gyre.operators.counters import hit, observed, tally, tally_aggregates
 from gyre.session import checkpoint_dir, shared
 from gyre.sources import read_table
+from gyre.sources.landed import read_landing
 from gyre.sources.schemas import SCHEMAS
 
 
@@ -95,6 +98,20 @@ def _append(df: DataFrame, out: str, name: str) -> None:
     df.write.mode("append").parquet(f"{out.rstrip('/')}/{name}")
 
 
+def write_snapshot(spark: SparkSession, out: str, kind: str, run_id: str, tables: dict[str, DataFrame]) -> None:
+    """Write whole tables to a folder of the run's own, which counts once the run is noted as finished."""
+    for name, df in tables.items():
+        _append(df, f"{out.rstrip('/')}/{kind}/{run_id}", name)
+    _append(spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished")), out, f"{kind}_runs")
+
+
+def last_snapshot(spark: SparkSession, out: str | None, kind: str) -> str | None:
+    """Folder of the tables that the last finished run wrote."""
+    runs = _written(spark, out, f"{kind}_runs", "run_id string, finished timestamp")
+    last = None if runs is None else runs.agg(F.max_by("run_id", "finished")).first()[0]
+    return last and f"{out.rstrip('/')}/{kind}/{last}"
+
+
 def _run_id() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -135,7 +152,7 @@ def _not_yet_noted(rows: DataFrame, spark: SparkSession, out: str, name: str, sc
 
 def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
                   since: str | None = None, limit: int | None = None,
-                  tip_mode: str = "fold") -> RunResult:
+                  landing: str | None = None) -> RunResult:
     """Turn landed store orders into new contacts, gift rows and gift tags.
 
     Reads orders processed from ``since`` on. Without it, a run reads orders
@@ -143,56 +160,60 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     the last full run: paid late, changed or delivered late. Gifts loaded
     already are never written again. The cursor advances to the largest
     processedAt text read, only on a full (unlimited) run that is not a dry run.
+
+    With ``landing``, orders come from a landing table (see :func:`gyre.sources.landed.land`)
+    instead of ``root``. The current copy of an order that has changed lies in
+    the partitions landed since the last full run, so no others are read.
     """
     start = since or O.DEFAULT_START
     cursor, landed = (None, None) if since else _last_read(spark, out)
     writing = bool(out) and not dry_run
-    orders = read_table(spark, root, "shop_orders")
+    orders = read_landing(spark, landing, "shop_orders", landed) if landing else read_table(spark, root, "shop_orders")
     headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
     if cursor is not None and landed is not None:
         late = F.coalesce(F.unix_micros("landed_at") >= landed, F.lit(True))
         headers = headers.where((F.col("processed_at") >= cursor) | late)
-    if writing:
-        headers = materialize(headers)
     if limit is not None:
         newest = O.newest_orders(O.current_orders(orders), limit).select("order_id")
         headers = headers.join(newest, "order_id", "left_semi")
+    if writing:
+        headers = materialize(headers)
     contacts = _with_written(spark, root, out, "erp_contacts")
     donations = _with_written(spark, root, out, "erp_donations")
     plan = L.gift_sync_plan(headers, contacts, donations, start)
-    def counters() -> DataFrame:
-        return L.run_stats(headers, contacts, donations, start)
-
     if not writing:
-        return RunResult(plan=plan, make_counters=counters)
+        return RunResult(plan=plan, make_counters=lambda: L.run_stats(headers, contacts, donations, start))
     plan = materialize(plan)
-    result = RunResult(plan=plan, make_counters=counters)
     run_id = _run_id()
     new_contacts = materialize(contact_rows(L.new_store_contacts(headers, contacts, start)))
-    gift_rows = plan.select(
-        F.concat(F.lit("GIFT-"), F.upper(F.substring(
-            F.sha2(F.concat_ws("\u0000", "shopify_order_id", "shopify_line_item_id"), 256), 1, 16)))
-        .alias("name"),
-        "shopify_order_id", "shopify_line_item_id", "shopify_order_name", "contact", "donation_date",
-        F.col("amount").cast("double").alias("amount"), "currency", "source", "campaign",
-        F.col("includes_tip").cast("int").alias("includes_tip"),
-        F.current_timestamp().alias("modified"))
-    tags = O.gift_tags(O.in_run_window(headers, start)).join(
-        plan.select("shopify_order_id", "shopify_line_item_id"),
-        ["shopify_order_id", "shopify_line_item_id"], "left_semi")
+    gift_rows = L.donation_rows(L.gift_rows_of(plan))
+    tags = L.tag_rows(L.gift_tag_upsert(headers, gift_rows, _with_written(spark, root, out, "erp_gift_tags"), start))
     quarantine = _not_yet_noted(O.order_quarantine(orders), spark, out, "order_quarantine",
                                 "order_id string, landed_at timestamp, reason string").withColumn("run_id", F.lit(run_id))
-    _append(new_contacts, out, "erp_contacts")
-    _append(gift_rows, out, "erp_donations")
-    _append(tags.withColumn("run_id", F.lit(run_id)), out, "gift_tags")
-    _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "gift_run_stats")
+    # The counters fill while the tables are written. Gifts come last: a run that dies before them is repeated whole.
+    outcomes = O.with_gate(L.run_headers(headers, start)).select("order_id", "reason", "n_gift_lines")
+    reasons = {name: F.col("reason") == name for name in ("test", "unpaid", "not_gift", "kept")}
+    gift_lines = F.when(reasons["kept"], F.col("n_gift_lines"))
+    outcomes, orders_seen = observed(outcomes, {"seen": F.lit(1), "gift_lines": gift_lines} | reasons)
+    watched = {name: observed(df, {"n": F.lit(1)}) for name, df in (("erp_contacts", new_contacts), ("erp_gift_tags", tags), ("erp_donations", gift_rows))}
+    _append(outcomes.drop("n_gift_lines").withColumn("run_id", F.lit(run_id)), out, "gift_run_orders")
+    for name, (df, _) in watched.items():
+        _append(df, out, name)
+    made = {name: seen.get["n"] for name, (_, seen) in watched.items()}
+    seen = orders_seen.get
+    counts = {("order", "seen"): seen["seen"], ("order", "skipped_test"): seen["test"], ("order", "skipped_unpaid"): seen["unpaid"],
+              ("order", "skipped_not_gift"): seen["not_gift"], ("order", "transformed"): seen["kept"],
+              ("contact", "created"): made["erp_contacts"], ("contact", "reused"): seen["kept"] - made["erp_contacts"],
+              ("gift", "created"): made["erp_donations"], ("gift", "skipped_existing"): seen["gift_lines"] - made["erp_donations"],
+              ("tag", "applied"): made["erp_gift_tags"]}
+    counters = spark.createDataFrame([(*key, n) for key, n in counts.items()], "entity string, action string, n bigint")
+    _append(counters.withColumn("run_id", F.lit(run_id)), out, "gift_run_stats")
     _append(quarantine, out, "order_quarantine")
     if limit is None:
         read = O.high_water(headers, start).crossJoin(headers.agg(F.max("landed_at").alias("landed_at")))
         if read.where(F.col("cursor").isNotNull()).limit(1).count():
             _append(read.withColumn("run_id", F.lit(run_id)), out, "gift_cursor")
-    result.written = {"erp_contacts": new_contacts, "erp_donations": gift_rows, "gift_tags": tags}
-    return result
+    return RunResult(plan, lambda: counters, {"erp_contacts": new_contacts, "erp_donations": gift_rows, "erp_gift_tags": tags})
 
 
 def run_gift_tag_upsert(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False) -> DataFrame:
@@ -201,9 +222,7 @@ def run_gift_tag_upsert(spark: SparkSession, root: str, out: str | None = None,
     plan = L.gift_tag_upsert(headers, _with_written(spark, root, out, "erp_donations"), _with_written(spark, root, out, "erp_gift_tags"))
     if out and not dry_run:
         plan = materialize(plan)
-        name = F.concat(F.lit("TAG-"), F.upper(F.substring(F.sha2(F.concat_ws("\u0000", "donation", "tag"), 256), 1, 16)))
-        _append(plan.where(F.col("donation").isNotNull()).select(
-            name.alias("name"), "donation", "tag", F.current_timestamp().alias("creation")), out, "erp_gift_tags")
+        _append(L.tag_rows(plan), out, "erp_gift_tags")
     return plan
 
 
@@ -218,6 +237,7 @@ MEMBERSHIP_COLUMNS = ["shopify_order_id", "shopify_line_item_id", "kind", "conta
 
 def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
                     donations: DataFrame) -> DataFrame:
+    """New membership gifts with their contacts; also the name that stands for an order's."""
     emails = M.member_email(members, M.pledge_emails(pledge))
     gifts = M.member_gifts(members, keep=["member_id"])
     new = L.without_loaded(gifts, donations)
@@ -228,7 +248,7 @@ def membership_plan(members: DataFrame, pledge: DataFrame, contacts: DataFrame,
             .withColumn("contact_is_new", F.col("existing_contact").isNull())
             .withColumn("contact", F.coalesce(F.col("existing_contact"), L.new_contact_name(key)))
             .withColumn("source", F.lit(L.MEMBER_SOURCE))
-            .select(*MEMBERSHIP_COLUMNS))
+            .select(*MEMBERSHIP_COLUMNS, "shopify_order_name"))
 
 
 def new_member_contacts(members: DataFrame, pledge: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -262,18 +282,11 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
     def counters() -> DataFrame:
         return membership_stats(members, new_contacts, plan)
 
-    result = RunResult(plan=plan, make_counters=counters)
+    result = RunResult(plan=plan.select(*MEMBERSHIP_COLUMNS), make_counters=counters)
     if not writing:
         return result
     run_id = _run_id()
-    gifts = plan.select(
-        F.concat(F.lit("GIFT-"), F.upper(F.substring(
-            F.sha2(F.concat_ws("\u0000", "shopify_order_id", "shopify_line_item_id"), 256), 1, 16)))
-        .alias("name"),
-        "shopify_order_id", "shopify_line_item_id",
-        F.lit(None).cast("string").alias("shopify_order_name"), "contact", "donation_date",
-        F.col("amount").cast("double").alias("amount"), "currency", "source", "campaign",
-        F.lit(0).alias("includes_tip"), F.current_timestamp().alias("modified"))
+    gifts = L.donation_rows(L.gift_rows_of(plan))
     _append(new_contacts, out, "erp_contacts")
     _append(gifts, out, "erp_donations")
     _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "membership_run_stats")
@@ -281,6 +294,15 @@ def run_membership_sync(spark: SparkSession, root: str, out: str | None = None,
     return result
 
 
+def gift_load(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts that the store and membership runs add, with every column of the ERP's gift table."""
+    contacts, donations = (read_table(spark, root, name) for name in ("erp_contacts", "erp_donations"))
+    headers = O.current_headers(read_table(spark, root, "shop_orders"), read_table(spark, root, "gift_products"))
+    members = M.member_rows(read_table(spark, root, "member_pages"))
+    plans = L.gift_sync_plan(headers, contacts, donations), membership_plan(members, read_table(spark, root, "pledge_pages"), contacts, donations)
+    return reduce(DataFrame.unionByName, map(L.gift_rows_of, plans))
+
+
 def contact_load(spark: SparkSession, root: str) -> DataFrame:
     """Contacts that the gift and membership runs add, also for donors whose gifts are loaded."""
     contacts = read_table(spark, root, "erp_contacts")
@@ -321,9 +343,9 @@ def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
         return result
     run_id = _run_id()
     customers = plan_full.select(
-        F.col("customer_name").alias("name"), "customer_name", "shopify_customer_id", "customer_type",
+        K.new_customer_name().alias("name"), "customer_name", "shopify_customer_id", "customer_type",
         F.col("disabled").cast("int").alias("disabled"), "customer_group", "territory")
-    addrs = K.address_rows(K.addresses(plan_full).withColumn("customer", F.col("link_name"))
+    addrs = K.address_rows(K.addresses(plan_full).withColumn("customer", K.new_customer_name())
                            .withColumn("address_name", F.lit(None).cast("string")))
     _append(customers, out, "erp_customers")
     _append(addrs, out, "erp_addresses")
@@ -359,8 +381,8 @@ def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = N
                                 read_table(spark, root, "gift_products"))
     if writing:
         headers = materialize(headers)
-    lookup = C.item_lookup(read_table(spark, root, "erp_items"))
-    customers = read_table(spark, root, "erp_customers")
+    lookup = C.item_lookup(catalog_tables(spark, root, out)["erp_items"])
+    customers = _with_written(spark, root, out, "erp_customers")
     written = _with_written(spark, root, out, "erp_sales_orders")
     plan = S.not_yet_written(S.sales_orders(headers, lookup, customers), written)
     if writing:
@@ -432,16 +454,15 @@ def catalog_summary(plans: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-CATALOG_TABLES = ("erp_items", "erp_item_prices", "erp_item_attributes")
+CATALOG_TABLES = ("erp_items", "erp_item_prices", "erp_item_attributes", "erp_listings")
 
 
 def catalog_tables(spark: SparkSession, root: str, out: str | None) -> dict[str, DataFrame]:
-    """The ERP's catalog tables as the last finished run left them; the snapshot before any run."""
-    runs = _written(spark, out, "catalog_runs", "run_id string, finished timestamp")
-    last = None if runs is None else runs.agg(F.max_by("run_id", "finished")).first()[0]
+    """The ERP's catalog tables as the last finished run left them; before any run the snapshot, without storefront listings."""
+    last = last_snapshot(spark, out, "catalog")
     if last is None:
-        return {name: read_table(spark, root, name) for name in CATALOG_TABLES}
-    return {name: _written(spark, f"{out.rstrip('/')}/catalog/{last}", name, SCHEMAS[name]) for name in CATALOG_TABLES}
+        return {name: read_table(spark, root, name) for name in CATALOG_TABLES[:3]} | {"erp_listings": spark.createDataFrame([], SCHEMAS["erp_listings"])}
+    return {name: _written(spark, last, name, SCHEMAS[name]) for name in CATALOG_TABLES}
 
 
 def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
@@ -456,7 +477,7 @@ def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry
     cur = C.current_products(read_table(spark, root, "shop_products"),
                              read_table(spark, root, "gift_products"))
     cur = materialize(cur) if writing else shared(cur)
-    erp_items, erp_item_prices, erp_attributes = catalog_tables(spark, root, out).values()
+    erp_items, erp_item_prices, erp_attributes, erp_listings = catalog_tables(spark, root, out).values()
     plans = catalog_plan(cur, erp_items, erp_item_prices, publish)
     def counters() -> DataFrame:
         return C.catalog_stats(cur, erp_items, erp_item_prices)
@@ -471,11 +492,10 @@ def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry
     applied = materialize(C.catalog_apply(cur, erp_items, erp_item_prices, publish))
     merged = C.attribute_merge(erp_attributes, C.attribute_values(cur))
     tables = {"erp_items": C.items_after(applied), "erp_item_prices": C.prices_after(applied, erp_item_prices),
-              "erp_item_attributes": C.attributes_after(merged, erp_attributes)}
-    for name, df in tables.items():
-        _append(df, f"{out}/catalog/{run_id}", name)
+              "erp_item_attributes": C.attributes_after(merged, erp_attributes),
+              "erp_listings": C.listings_after(plans["listings"], erp_listings)}
+    write_snapshot(spark, out, "catalog", run_id, tables)
     _append(result.counters.withColumn("run_id", F.lit(run_id)), out, "catalog_run_stats")
-    _append(spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished")), out, "catalog_runs")
     result.written = plans | catalog_tables(spark, root, out)
     return result
 
@@ -483,3 +503,93 @@ def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry
 def catalog_sync(spark: SparkSession, root: str) -> DataFrame:
     """Every change a whole-catalog run plans (target, key, action)."""
     return run_catalog_sync(spark, root, None, dry_run=True).plan
+
+
+# --------------------------------------------------------------------------
+# the whole shop
+# --------------------------------------------------------------------------
+
+MIGRATED = ["shopify_order_id", "shopify_order_name", "shopify_customer_id", "customer_is_new", "transaction_date", "currency",
+            "n_items", "total_amount"]
+
+
+def run_shop_migration(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Move catalog, customers and sales orders to the ERP, each finding what the ones before wrote.
+
+    Returns the sales orders that the run writes. They are planned on the item
+    and customer tables as the first two loads leave them, so a dry run gives
+    the same rows. Each load writes its own counters and rejects.
+    """
+    products = shared(C.current_products(read_table(spark, root, "shop_products"), read_table(spark, root, "gift_products")))
+    items, prices, _, _ = catalog_tables(spark, root, out).values()
+    after = C.items_after(C.catalog_apply(products, items, prices))
+    orders, customers = read_table(spark, root, "shop_orders"), _with_written(spark, root, out, "erp_customers")
+    found = K.customer_sync_plan(K.current_customers(read_table(spark, root, "shop_customers")), orders, customers)
+    new = found.select(K.new_customer_name().alias("name"), "shopify_customer_id", F.lit(True).alias("is_new"))
+    known = customers.select("name", "shopify_customer_id", F.lit(False).alias("is_new")).unionByName(new)
+    headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
+    sales = S.sales_orders(headers, C.item_lookup(after), known, keep=["customer_id", "known"])
+    sales = S.not_yet_written(sales, _with_written(spark, root, out, "erp_sales_orders"))
+    fresh = new.select(F.col("shopify_customer_id").alias("customer_id"), "is_new")
+    # Guests have no customer id; their orders' own keep them from meeting in one task.
+    guest = F.concat(F.lit("\u0000"), F.col("shopify_order_id"))
+    plan = sales.withColumn("customer_id", F.coalesce("customer_id", guest)).join(fresh, "customer_id", "left").withColumns({
+        "shopify_customer_id": F.when(F.col("known"), F.col("customer_id")), "customer_is_new": F.coalesce("is_new", F.lit(False))}).select(*MIGRATED)
+    if out and not dry_run:
+        plan = materialize(plan)
+        plan.count()
+        for load in (run_catalog_sync, run_customer_sync, run_sales_order_backfill):
+            load(spark, root, out)
+    return plan
+
+
+def shop_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Sales orders that moving the whole shop writes."""
+    return run_shop_migration(spark, root, None, dry_run=True)
+
+
+# --------------------------------------------------------------------------
+# merged tables
+# --------------------------------------------------------------------------
+
+def run_donor_merge(persons: DataFrame, out: str) -> str:
+    """Write the merged donors, one per person, and the records behind each; returns their folder.
+
+    ``persons`` come from :func:`gyre.operators.people.donor_merge`.
+    """
+    spark = persons.sparkSession
+    donors = persons.groupBy("person_id").agg(F.max("n_records").alias("n_records"))
+    write_snapshot(spark, out, "donors", _run_id(), {"donors": donors, "donor_records": persons.select("contact_key", "person_id")})
+    return last_snapshot(spark, out, "donors")
+
+
+def run_customer_merge(spark: SparkSession, root: str, out: str) -> str:
+    """Write the current-customers table from all landed snapshots; returns its folder."""
+    write_snapshot(spark, out, "customers", _run_id(), {"current_customers": K.customer_current_merge(read_table(spark, root, "shop_customers"))})
+    return last_snapshot(spark, out, "customers")
+
+
+def run_donor_reach(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Add new gifts to the stored donor sketches, and report from all of them.
+
+    Only gifts modified since the last run are read, those of the same moment
+    again: a donor counted twice changes nothing.
+    """
+    donations = _with_written(spark, root, out, "erp_donations")
+    seen = _written(spark, out, "donor_sketches", SKETCHES)
+    last = None if seen is None else seen.agg(F.max(F.unix_micros("modified"))).first()[0]
+    if last is not None:
+        donations = donations.where((F.unix_micros("modified") >= last) | F.col("modified").isNull())
+    until = donations.agg(F.max("modified")).scalar()
+    _append(V.donor_sketches(donations).withColumn("modified", until), out, "donor_sketches")
+    return V.donor_reach(_written(spark, out, "donor_sketches", SKETCHES))
+
+
+SKETCHES = "campaign string, month date, donors binary, modified timestamp"
+
+
+def run_event_rejects(events: DataFrame, out: str) -> DataFrame:
+    """Write events whose properties can't be read, with the reason."""
+    rejects = events.withColumn("reason", E.reject_reason(F.col("props"))).where("reason is not null")
+    _append(rejects, out, "event_rejects")
+    return rejects

@@ -30,6 +30,17 @@ def sales_orders(spark: SparkSession, root: str) -> DataFrame:
                           read_table(spark, root, "erp_customers"))
 
 
+def sales_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Written sales orders against the shop, and which of them can get a payment entry."""
+    return S.sales_order_reconciliation(_headers(spark, root), sales_orders(spark, root), read_table(spark, root, "erp_sales_orders"))
+
+
+def collection_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Products and merchandise sales of each storefront collection."""
+    products = C.current_products(read_table(spark, root, "shop_products"), read_table(spark, root, "gift_products"), include_archived=True)
+    return S.collection_sales(products, _headers(spark, root))
+
+
 def sales_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Sales orders count and amount per year and currency."""
     return S.sales_by_year(sales_orders(spark, root))

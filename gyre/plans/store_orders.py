@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gyre.operators import orders as O
+from gyre.operators.prices import price_at_order as price_at
 from gyre.sources import read_table
 
 
@@ -63,6 +64,12 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
     return O.order_lines(_headers(spark, root))
 
 
+def price_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """List price valid when each merchandise line was ordered, and the discount given on it."""
+    lines = O.order_lines(_headers(spark, root)).where("not is_gift and variant_id <> ''")
+    return price_at(lines, read_table(spark, root, "shop_products"))
+
+
 def donor_fields(spark: SparkSession, root: str) -> DataFrame:
     """Donor columns of each current order."""
     return O.donor_fields(_headers(spark, root))

@@ -8,7 +8,7 @@ with a missing or extra field never changes the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gyre.sources.schemas import SCHEMAS, schema
@@ -28,6 +28,31 @@ def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+#: Partition column of a landing table: the day on which its rows landed.
+LANDING_DAY = "landing_day"
+
+
+def _day(micros: Column) -> Column:
+    return F.date_from_unix_date(F.floor(micros / (24 * 3600 * 10**6)))
+
+
+def land(docs: DataFrame, path: str) -> None:
+    """Append documents to a landing table, partitioned by the day (UTC) of their ``landed_at``."""
+    day = _day(F.unix_micros("landed_at"))
+    docs.withColumn(LANDING_DAY, day).hint("rebalance", LANDING_DAY).write.mode("append").partitionBy(LANDING_DAY).parquet(path)
+
+
+def read_landing(spark: SparkSession, path: str, name: str, since: int | None = None) -> DataFrame:
+    """Documents of a landing table; with ``since`` (microseconds) only from the partitions of that day and later ones.
+
+    Rows without a landing time are always read.
+    """
+    docs = spark.read.schema(f"{SCHEMAS[name]}, {LANDING_DAY} date").parquet(path)
+    if since is not None:
+        docs = docs.where((F.col(LANDING_DAY) >= _day(F.lit(since))) | F.col(LANDING_DAY).isNull())
+    return docs.drop(LANDING_DAY)
+
+
 # Connection name of each document kind inside a page's "data" object.
 PAGE_CONNECTIONS = {
     "shop_orders": "orders",

@@ -60,11 +60,14 @@ DDL = {
     "erp_donations": (
         "name string, shopify_order_id string, shopify_line_item_id string, "
         "shopify_order_name string, contact string, donation_date string, amount double, "
-        "currency string, source string, campaign string, includes_tip int, modified timestamp"),
+        "currency string, source string, campaign string, includes_tip int, modified timestamp, "
+        "donor_name string, donor_email string, amount_presentment double, currency_presentment string, "
+        "donation_type string, tier string, financial_status string"),
     "erp_items": (
         "item_code string, item_name string, shopify_product_id string, shopify_variant_id string, "
         "variant_of string, has_variants int, item_group string, disabled int, website_item string, "
         "standard_rate double, modified timestamp"),
+    "erp_listings": "item_code string, route string, image string, image_alt string, published boolean",
     "erp_item_attributes": "name string, attribute string, value string, abbr string, position bigint",
     "erp_item_prices": (
         "name string, item_code string, price_list string, price_list_rate double, currency string"),

@@ -128,3 +128,19 @@ def test_item_and_price_plans_against_snapshot(spark):
     listings = {r.item_code: r.action for r in C.listing_upsert(cur, erp).collect()}
     assert listings["11"] == "update" and listings["tee"] == "insert"
     assert C.listing_upsert(cur, erp, publish=False).count() == 0
+
+
+def test_a_code_is_inserted_once_and_priced_once(spark):
+    """Two new variants share a code with one that the ERP has, and a third product's main item has that code as well."""
+    def variant(i, sku, price):
+        return _variant(f"gid://shopify/ProductVariant/{i}", sku, sku, [("Size", sku + str(i))], price)
+
+    docs = [_product("gid://shopify/Product/1", "Tee", ["Size"], [variant(1, "S", "1.00"), variant(2, "S", "2.00"), variant(3, "L", "3.00")], "tee"),
+            _product("gid://shopify/Product/2", "Tee", ["Size"], [variant(4, "S", "4.00"), variant(5, "M", "5.00")], "tee"),
+            _product("gid://shopify/Product/3", "Tee M", ["Title"], [_variant("gid://shopify/ProductVariant/6", "", "Default Title", [], "6.00")], "tee-m")]
+    cur = C.current_products(frame(spark, "shop_products", docs), gift_products(spark))
+    erp = frame(spark, "erp_items", [{"item_code": "tee-s", "shopify_variant_id": "gid://shopify/ProductVariant/2", "has_variants": 0}])
+    plan = {r.variant_id[-1]: (r.action, r.item_code) for r in C.variant_upsert(cur, erp).collect()}
+    assert plan == {"1": ("reject", "tee-s"), "2": ("update", "tee-s"), "3": ("insert", "tee-l"), "4": ("reject", "tee-s"), "5": ("insert", "tee-m")}
+    prices = [(r.item_code, float(r.price_list_rate)) for r in C.price_upsert(cur, erp, frame(spark, "erp_item_prices", [])).collect()]
+    assert sorted(prices) == [("tee-l", 3.0), ("tee-m", 6.0), ("tee-s", 2.0)]

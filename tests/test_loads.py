@@ -11,6 +11,7 @@ from gyre.operators import people as P
 from gyre.operators import sales as S
 from gyre.plans import loads
 from gyre.plans import gifts as gift_plans
+from gyre.sources.landed import land, read_landing
 from tests.fixtures import GIFT, frame, gift_products, line, order
 
 
@@ -33,6 +34,49 @@ def test_gift_sync_writes_once_and_stores_cursor(spark, sf_tiny, scratch):
     assert sum(n for (e, a), n in stats.items() if e == "order" and a != "seen") == stats[("order", "seen")]
 
 
+def test_gifts_are_written_whole_with_their_tags_and_counted_on_the_way(spark, sf_tiny, scratch):
+    out = f"{scratch}/out"
+    run = loads.run_gift_sync(spark, sf_tiny, out)
+    assert sorted(map(tuple, run.counters.collect())) == sorted(map(tuple, gift_plans.run_stats(spark, sf_tiny).collect()))
+    assert loads.run_gift_tag_upsert(spark, sf_tiny, out, dry_run=True).join(run.written["erp_donations"], F.col("donation") == F.col("name")).count() == 0
+    loads.run_membership_sync(spark, sf_tiny, out)
+    planned = loads.gift_load(spark, sf_tiny)
+    written = spark.read.parquet(f"{out}/erp_donations")
+    assert set(planned.columns) < set(written.columns)
+    texts = [c for c, kind in planned.dtypes if kind == "string"]
+    assert written.count() == planned.count() and written.select(*texts).exceptAll(planned.select(*texts)).count() == 0
+    again = loads.run_gift_sync(spark, sf_tiny, out, since="2020-01-01")
+    assert {r.n for r in again.counters.where("action in ('created', 'applied')").collect()} == {0}
+
+
+def test_a_run_over_new_partitions_writes_the_gifts_of_a_full_run(spark, sf_tiny, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    orders = spark.read.parquet(f"{sf_tiny}/shop_orders.parquet")
+    for part in ("landed_at < '2024-06-01'", "landed_at >= '2024-06-01'"):
+        land(orders.where(part), landing)
+        loads.run_gift_sync(spark, sf_tiny, out, landing=landing)
+    key = ["shopify_order_id", "shopify_line_item_id"]
+    written = spark.read.parquet(f"{out}/erp_donations").select(*key)
+    assert gift_plans.gift_sync(spark, sf_tiny).select(*key).exceptAll(written).count() == 0
+    since = spark.sql("select unix_micros(timestamp'2024-06-01 12:00:00')").first()[0]
+    late = read_landing(spark, landing, "shop_orders", since)
+    assert late.count() == orders.where("landed_at >= '2024-06-01'").count()
+    scan = [x for x in late._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in x]
+    assert scan and all("landing_day" in x.split("PartitionFilters")[1] for x in scan)
+
+
+def test_customers_of_one_name_keep_their_own_keys(spark, sf_tiny, scratch):
+    root, out = f"{scratch}/data", f"{scratch}/out"
+    for name in ("shop_orders", "erp_customers", "erp_addresses"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    same = spark.read.parquet(f"{sf_tiny}/shop_customers.parquet").withColumns({"firstName": F.lit("Ada"), "lastName": F.lit("Lovelace")})
+    same.write.parquet(f"{root}/shop_customers.parquet")
+    new = loads.run_customer_sync(spark, root, out).written["erp_customers"]
+    assert new.count() == new.select("name").distinct().count() > 1
+    loads.run_address_upsert(spark, root, out)
+    assert loads.run_address_upsert(spark, root, out).count() == 0
+
+
 def test_gift_sync_plan_matches_run_counters(spark, sf_tiny):
     plan = gift_plans.gift_sync(spark, sf_tiny)
     stats = {(r.entity, r.action): r.n for r in gift_plans.run_stats(spark, sf_tiny).collect()}
@@ -86,6 +130,8 @@ def test_second_catalog_run_inserts_nothing(spark, sf_tiny, scratch):
     assert second.plan.where("action = 'insert' and target in ('item', 'price', 'listing')").count() == 0
     assert second.written["erp_items"].drop("modified").exceptAll(items.drop("modified")).count() == 0
     assert second.written["erp_item_prices"].exceptAll(prices).count() == 0
+    listings = first.written["erp_listings"]
+    assert listings.where("published and route <> ''").count() > 0 and second.written["erp_listings"].exceptAll(listings).count() == 0
     values = [x.written["erp_item_attributes"].select("attribute", "value", "abbr", "position") for x in (first, second)]
     assert values[0].count() > 0 and values[1].exceptAll(values[0]).count() == 0
 
@@ -153,7 +199,7 @@ def test_contacts_written_equal_the_counter_and_are_found_again(spark, sf_tiny,
 
 def test_runs_over_a_growing_table_write_the_gifts_of_one_full_run(spark, sf_small, scratch):
     out, root = f"{scratch}/out", f"{scratch}/early"
-    for name in ("gift_products", "erp_contacts", "erp_donations"):
+    for name in ("gift_products", "erp_contacts", "erp_donations", "erp_gift_tags"):
         spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet")
     orders.where("landed_at < '2024-06-01'").write.parquet(f"{root}/shop_orders.parquet")

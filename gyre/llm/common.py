@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,9 +28,33 @@ def new_folder(spark: SparkSession, name: str) -> str:
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
+    for folders in _noting:
+        folders.append(path)
     return path
 
 
+#: Lists that note the folders made at the moment.
+_noting: list[list[str]] = []
+
+
+@contextmanager
+def noted(folders: list[str]) -> Iterator[None]:
+    """Adds the folders that are made inside to ``folders``, so that :func:`drop` can free them early."""
+    _noting.append(folders)
+    try:
+        yield
+    finally:
+        _noting.remove(folders)
+
+
+def drop(spark: SparkSession, folders: list[str], read: list[str]) -> None:
+    """Deletes noted folders that hold none of the files ``read``, and takes them off the list."""
+    for path in [x for x in folders if not any(f"{x}/" in file for file in read)]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        folders.remove(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The frame, written once to the shared folder and read from there.
 

@@ -13,12 +13,13 @@ the product is computed in blocks, and overlaps below the bound are dropped.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gyre.llm.common import documents, steps, stored
@@ -27,12 +28,12 @@ from gyre.llm.fingerprints import repeated
 from gyre.llm.words import bounds, flat, hashes, lower, windows
 
 WORDS = 5
-#: Documents in one block of a group's product.
-BLOCK = 2000
+#: Shingles in one block of a group's product.
+BLOCK = 1 << 17
 #: Slots in which shingles are counted by their hash, to tell common from rare ones.
 SLOTS_LOG2, RANGES = 20, 16
 #: Cells of the product that are counted at once.
-CELLS = 1 << 22
+CELLS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, k: int = WORDS) -> list[np.ndarray]:
@@ -52,8 +53,7 @@ def shingle_sets(column: pa.Array, k: int = WORDS) -> list[np.ndarray]:
 
 
 def _all_shingles(batch: pa.RecordBatch) -> np.ndarray:
-    parts = [x for part in steps(iter([batch]), "text") for x in shingle_sets(part.column("text"))]
-    return np.concatenate([np.zeros(0, np.uint64), *parts])
+    return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
 
 
 def _candidates(shared, percent: int):
@@ -160,7 +160,7 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     total = own.agg(F.sum(F.length("text"))).first()[0] or 0
-    shared = spark.sparkContext.broadcast(repeated(own.select("text"), _all_shingles, total // 6))
+    shared = spark.sparkContext.broadcast(repeated(own.select("text"), _all_shingles, total // 6, texts="text"))
     sets = stored(own.mapInArrow(_candidates(shared, percent), "id long, n long, digest binary, shingles array<long>"), "sets")
 
     # Equal sets are one class; the product only sees the class's first document.
@@ -173,12 +173,27 @@ def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
     groups = components(meeting.join(centre, "shingle").select(F.col("id").alias("a"), "b"))
     groups = stored(groups, "groups")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    member = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    member = member.select(F.col("node").alias("id"), "component", "block", other)
-    pairs = firsts.join(member, "id").select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "n", "shingles")
-    linked = components(pairs.groupBy("component", "x", "y").applyInPandas(_links(percent), "a long, b long"))
+    # Sizes of linked documents differ by no more than the bound allows. In a group of several blocks, documents
+    # are classed by size, and a block only meets those of its own class and of the next.
+    member = groups.join(firsts.select(F.col("id").alias("node"), "n", F.size("shingles").alias("own")), "node")
+    large = member.groupBy("component").agg(F.sum("own").alias("all")).where(F.col("all") > BLOCK).select("component", F.lit(True).alias("large"))
+    ratio = 1.0001 * math.log(100 / percent) if percent < 100 else 1e-9
+    size = F.when(F.col("large"), F.floor(F.log("n") / ratio)).otherwise(0)
+    member = stored(member.join(large, "component", "left").select(F.col("node").alias("id"), "component", "own", size.alias("size")), "members")
+    blocks = member.groupBy("component", "size").agg(F.ceil(F.sum("own") / BLOCK).alias("blocks"))
+    for near, name in ((0, "same"), (1, "next"), (-1, "last")):
+        member = member.join(blocks.select("component", (F.col("size") - near).alias("size"), F.col("blocks").alias(name)), ["component", "size"], "left")
+    block = F.pmod(F.xxhash64("id"), "same")
+
+    def meets(name: str, first: Column, x: Callable[[Column], Column], y: Callable[[Column], Column]) -> Column:
+        others = F.when(F.col(name) > 0, F.sequence(F.lit(0), F.col(name) - 1)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(others, lambda o: F.struct(first.alias("size"), F.lit(name == "same").alias("same"), x(o).cast("long").alias("x"), y(o).cast("long").alias("y")))
+
+    meeting = F.concat(meets("same", F.col("size"), lambda o: F.least(block, o), lambda o: F.greatest(block, o)),
+                       meets("next", F.col("size"), lambda o: block, lambda o: o), meets("last", F.col("size") - 1, lambda o: o, lambda o: block))
+    member = member.select("id", "component", F.explode(meeting).alias("pair"))
+    pairs = firsts.join(member, "id").select("component", "pair", "id", "n", "shingles")
+    linked = components(pairs.groupBy("component", "pair").applyInPandas(_links(percent), "a long, b long"))
 
     found = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

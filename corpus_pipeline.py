@@ -1,15 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all documents that the one before kept and is written before
-the next one reads it.
+the next one reads it. What a stage kept on disk for itself goes when the next
+one begins. In every stage a null text counts as empty, repeated rows count each
+time, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gyre.llm.common import documents, stored
+from gyre.llm.common import documents, drop, noted, stored
 from gyre.llm.exact_copies import exact_copies
 from gyre.llm.mixing import mix_by_words
 from gyre.llm.packing import pack_documents
@@ -22,14 +28,40 @@ ROW = "__row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "stage")
+    """The rows with a number each that stays the same: that of their file and their place in it.
+
+    Rows that don't come from files are stored with a number.
+    """
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    except AnalysisException:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "stage")
+    files = sorted(x[0] for x in rows.select("__file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "__file string, __number long")
+    return rows.join(F.broadcast(numbers), "__file").withColumn(ROW, F.expr("shiftleft(__number, 40) + __at")).drop("__file", "__at", "__number")
+
+
+#: Folders that earlier stages made for themselves.
+_left: list[str] = []
+
+
+def _stage(work: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, which first frees what earlier ones left and ``docs`` doesn't read."""
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        drop(spark, _left, docs.inputFiles())
+        with noted(_left):
+            return work(spark, docs, root)
+    return stage
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that aren't scored as toxic."""
     return without_toxic(docs, spark.read.parquet(f"{root}/labels.parquet"), ~held_out())
 
 
+@_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts, that with the largest id."""
     rows = _numbered(docs)
@@ -38,6 +70,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return rows.join(stays, ROW, "left_semi").select(*docs.columns)
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies; a document without words is a group of its own."""
     rows = _numbered(docs)
@@ -45,6 +78,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return rows.join(stays, ROW, "left_semi").select(*docs.columns)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     rows = _numbered(docs)
@@ -52,6 +86,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return rows.join(times, ROW).withColumn("__copies", F.explode("__copies")).select(*docs.columns)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Places of all documents in sequences of 4096 ids."""
     return pack_documents(docs)
@@ -68,7 +103,10 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages, one after another."""
-    docs = documents(spark, root)
+    docs, outputs = documents(spark, root), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        found = stage(spark, docs, root)
+        with noted(outputs):
+            docs = stored(found, name.replace(" ", "-"))
+        drop(spark, outputs, docs.inputFiles())
     return docs

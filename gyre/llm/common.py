@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gyre.session import checkpoint_dir
 
 #: Bytes of text that one step of a Python task works on at once; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from gyre.llm.common import steps
 from gyre.llm.words import mixed
 
 #: Hashes an owner is meant to hold, and hashes that a task sends at once.
-OWNED, SENT = 1 << 20, 1 << 22
+OWNED, SENT = 1 << 20, 1 << 20
 #: Most bits of the bitmap. With more hashes than this, more of those that
 #: occur once are taken for repeated; users of the bitmap look at these again.
 MAX_SLOTS_LOG2 = 28

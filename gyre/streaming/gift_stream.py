@@ -41,11 +41,15 @@ _GIFTS = "gifts"
 _CONTACTS = "contacts"
 _COUNTERS = "batch_counters"
 
+# What a new contact is written with, from its newest order in the batch.
+_DONOR = ["first_name", "last_name", "email", "phone", "donor_type"]
+
 
 # Columns read back, given outright: a batch that writes no rows leaves a folder without files.
 WRITTEN = {
     _VERSIONS: "order_id string, landed_at timestamp, status_key string, batch_id bigint",
-    _CONTACTS: "name string, shopify_customer_id string, batch_id bigint",
+    _CONTACTS: ("name string, shopify_customer_id string, first_name string, last_name string, email_id string, phone string, "
+                "donor_type string, batch_id bigint"),
     _GIFTS: ("shopify_order_id string, shopify_line_item_id string, donor_customer_id string, contact_is_new boolean, "
              f"donation_date string, amount {MONEY}, currency string, donation_type string, includes_tip boolean, "
              "financial_status string, contact string, shopify_order_name string, campaign string, tier string, "
@@ -114,8 +118,10 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     versions = arriving_versions(batch, seen)
     headers = O.order_header(versions, read_table(spark, root, "gift_products"))
     kept = (O.kept_headers(O.in_run_window(headers, start))
-            .withColumn("donor_email", L.donor_email()))
-    gifts = O.gift_rows(kept, "fold", keep=["donor_email", "landed_at"])
+            .withColumn("donor_email", L.donor_email())
+            .withColumn("donor", F.struct(*[O.donor_columns()[c].alias(c) for c in _DONOR]))
+            .withColumn("processed", O.instant_or_oldest(F.col("processed_at"))))
+    gifts = O.gift_rows(kept, "fold", keep=["donor_email", "donor", "processed", "landed_at"])
     first = Window.partitionBy("shopify_order_id", "shopify_line_item_id").orderBy(
         "landed_at", "financial_status")
     gifts = (gifts.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
@@ -148,10 +154,12 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
          .partitionBy("batch_id").parquet(_part(out, _GIFTS)))
         (planned.where("contact_is_new")
          .groupBy("contact", "contact_key", "batch_id")
-         .agg(F.max("donor_customer_id").alias("donor_customer_id"))
+         .agg(F.max("donor_customer_id").alias("donor_customer_id"),
+              F.max_by("donor", F.struct("processed", "shopify_order_id")).alias("donor"))
          .select(F.col("contact").alias("name"),
                  F.when(F.col("donor_customer_id") != "", F.col("donor_customer_id"))
-                 .alias("shopify_customer_id"), "batch_id")
+                 .alias("shopify_customer_id"), "donor.first_name", "donor.last_name",
+                 F.col("donor.email").alias("email_id"), "donor.phone", "donor.donor_type", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_part(out, _CONTACTS)))
         (batch.select(F.col("id").alias("order_id"), "landed_at",

@@ -34,6 +34,8 @@ def test_gift_stream_restarts_without_repeating_keys(spark, sf_tiny, scratch):
     n = gifts.count()
     assert n > 0
     assert gifts.groupBy("shopify_order_id", "shopify_line_item_id").count().where("count > 1").count() == 0
+    contacts = spark.read.parquet(f"{out}/contacts")
+    assert contacts.where("email_id is not null and last_name is not null").count() > 0
     gift_stream.start_gift_stream(spark, landing, sf_tiny, out, ckpt).awaitTermination()
     assert gift_stream.stream_gifts(spark, out).count() == n
     loaded = read_table(spark, sf_tiny, "erp_donations").select("shopify_order_id", "shopify_line_item_id")

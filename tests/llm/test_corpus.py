@@ -155,6 +155,32 @@ def test_nearest_vectors_are_found_across_fine_buckets(spark, monkeypatch):
     assert len(found) == 200 and hits >= 0.9 * 200
 
 
+@pytest.mark.parametrize("dimension", [64, 128, 256])
+def test_vectors_without_near_neighbours_are_found_too(spark, monkeypatch, dimension):
+    monkeypatch.setattr(neighbours, "BUCKET", 0.5)
+    points = np.random.default_rng(5).normal(size=(1500, dimension))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(7, points[7].tolist())] * 3
+    found = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 20 == 0).toPandas()
+    hits = 0
+    for key, own in found.groupby("query_id"):
+        distance = ((points - points[key]) ** 2).sum(1)
+        distance[key] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(own.vec_id))
+    assert len(found) == 750 and not found.duplicated(["query_id", "vec_id"]).any() and hits >= 0.9 * 750
+
+
+def test_repeated_rows_count_once_in_learning(spark):
+    texts = {0: "good morning to all of you", 1: "guten morgen euch allen"}
+    rows = [(i, texts[i % 2], ("en", "de")[i % 2]) for i in range(20)]
+    docs = spark.createDataFrame(rows + rows[:1] * 500, "doc_id bigint, text string, lang string")
+    found = identify_languages(docs, F.lit(True))
+    assert found.count() == 520 and {(r.doc_id % 2, r.lang_pred) for r in found.collect()} == {(0, "en"), (1, "de")}
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)] + [(0, 0)] * 50, "doc_id bigint, toxic int")
+    judged = score_toxicity(docs, labels, F.lit(True))
+    assert judged.count() == 520 and {(r.doc_id % 2, r.predicted) for r in judged.collect()} == {(0, 0), (1, 1)}
+    assert identify_languages(docs.limit(0), F.lit(True)).count() == score_toxicity(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, 1, 2)] * 2 + [(1, "a b", "en", "s", 1, 2)] * 2])
 def test_stages_take_odd_and_no_rows(spark, scratch, rows):
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -92,16 +92,22 @@ def fit(bits: np.ndarray, labels: list[str]) -> Model:
 
 
 def learn(labelled: DataFrame) -> Model | None:
-    """Learn from (text, label, order): the first PER_LANGUAGE texts of each label, SAMPLE in all. None without any."""
+    """Learn from (text, label, order): the first PER_LANGUAGE texts of each label, SAMPLE in all. None without any.
+
+    Repeated rows count once. Texts are read for the chosen rows only.
+    """
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    sample = labelled.withColumn("place", place).where(F.col("place") <= PER_LANGUAGE).orderBy("place", "order", "label").limit(SAMPLE)
+    first = labelled.select("label", "order").withColumn("place", place).where(F.col("place") <= PER_LANGUAGE)
+    sample = first.groupBy("label", "order").agg(F.min("place").alias("place")).orderBy("place", "order", "label").limit(SAMPLE)
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             bits = [np.packbits(np.isin(np.arange(PLACES), x)).tobytes() for x in places_of(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), batch.column("label")], ["bits", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), *(batch.column(x) for x in ("label", "order", "place"))], ["bits", "label", "order", "place"])
 
-    rows = sample.select("text", "label").mapInArrow(presence, "bits binary, label string").collect()
+    chosen = labelled.join(F.broadcast(sample), ["label", "order"]).select("text", "label", "order", "place")
+    packed = chosen.mapInArrow(presence, "bits binary, label string, order long, place int").groupBy("place", "order", "label").agg(F.min("bits").alias("bits"))
+    rows = sorted(packed.collect(), key=lambda x: (x.place, x.order, x.label))
     if not rows:
         return None
     return fit(np.stack([np.frombuffer(x.bits, np.uint8) for x in rows]), [x.label for x in rows])

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gyre.llm.common import documents, steps
@@ -102,11 +102,14 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray) -> Model
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Learn from docs (id, text) and labels (id, toxic), PER_CLASS of each class at most. None without any."""
+    """Learn from docs (id, text) and labels (id, toxic), PER_CLASS of each class at most. None without any.
+
+    Of documents that share an id, one is learnt from.
+    """
     labels = labels.where("id is not null and toxic in (0, 1)")
     sizes = {x.toxic: x["count"] for x in labels.groupBy("toxic").count().collect()}
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    sample = labels.withColumn("place", place).where(F.col("place") <= PER_CLASS).select("id", "toxic")
+    clean, toxic = (labels.where(F.col("toxic") == x).select("id", "toxic").orderBy(F.xxhash64("id"), "id").limit(PER_CLASS) for x in (0, 1))
+    sample = clean.unionByName(toxic).distinct()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
@@ -114,7 +117,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), pa.array(bits, pa.binary())], ["id", "toxic", "buckets"])
 
     chosen = docs.join(F.broadcast(sample), "id").select("id", "toxic", "text")
-    rows = sorted(chosen.mapInArrow(pack, "id long, toxic int, buckets binary").collect(), key=lambda x: (x.id, x.toxic, x.buckets))
+    packed = chosen.mapInArrow(pack, "id long, toxic int, buckets binary").groupBy("id", "toxic").agg(F.min("buckets").alias("buckets"))
+    rows = sorted(packed.collect(), key=lambda x: (x.id, x.toxic))
     if not rows:
         return None
     toxic = np.array([x.toxic for x in rows])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from gyre.functions import gid_digits, lenient_decimal, norm_option, slug, strip_ws
 from gyre.functions.numbers import MONEY
 from gyre.operators.allow_list import gift_gids
-from gyre.session import shared
+from gyre.operators.ranking import ranked
 from gyre.operators.versions import current_version
+from gyre.session import shared
 
 # Option name of the placeholder option of simple products.
 TEMPLATE_OPTION_NAME = "Title"
@@ -257,15 +258,13 @@ def option_uses(cur: DataFrame) -> DataFrame:
 def attribute_values(cur: DataFrame) -> DataFrame:
     """Allowed values per attribute, first-seen order, case-insensitively distinct.
 
-    Aggregates to distinct (attribute, lower(value)) before the rank window, so
-    heavy attributes such as Size contribute one row per distinct value.
+    Aggregates to distinct (attribute, lower(value)) before ranking, so heavy
+    attributes such as Size contribute one row per distinct value.
     """
     uses = option_uses(cur)
     first = (uses.groupBy("attribute", F.lower("value").alias("_k"))
              .agg(F.min_by("value", "ord").alias("value"), F.min("ord").alias("ord")))
-    w = Window.partitionBy("attribute").orderBy("ord")
-    return first.select("attribute", "value",
-                        (F.row_number().over(w) - 1).cast("bigint").alias("rank"))
+    return ranked(shared(first), "attribute", "ord", "rank").select("attribute", "value", "rank")
 
 
 def attribute_spelling_conflicts(cur: DataFrame) -> DataFrame:
@@ -325,8 +324,7 @@ def attribute_merge(existing: DataFrame, new_values: DataFrame) -> DataFrame:
                             F.struct(F.lit(1).alias("new"), F.col("rank").alias("at"), F.lit("").alias("name")).alias("ord"))
     first = old.unionByName(new).groupBy("attribute", F.lower("value").alias("_k")).agg(
         F.min_by(F.struct("value", "own"), "ord").alias("v"), F.min("ord").alias("ord"))
-    rank = (F.row_number().over(Window.partitionBy("attribute").orderBy("ord")) - 1).cast("bigint")
-    merged = first.select("attribute", "v.value", "v.own", rank.alias("rank"), F.when(F.col("ord.new") == 0, "existing").otherwise("new").alias("origin"))
+    merged = ranked(shared(first), "attribute", "ord", "rank").select("attribute", "v.value", "v.own", "rank", F.when(F.col("ord.new") == 0, "existing").otherwise("new").alias("origin"))
     return _assign_abbr(merged).select("attribute", "value", "abbr", "rank", "origin")
 
 

@@ -83,11 +83,13 @@ def current_orders(orders: DataFrame) -> DataFrame:
 # order header with positioned lines and gift flags
 # --------------------------------------------------------------------------
 
-def order_header(rows: DataFrame, gift_products: DataFrame) -> DataFrame:
+def order_header(rows: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False) -> DataFrame:
     """Typed order header; ``lines`` keeps every line as (pos, node, is_gift, recurring).
 
     Adds per-order derived columns computed inside the row: gift line count,
-    first gift position, tip line (first product-less line named 'tip…').
+    first gift position, tip line (first product-less line named 'tip…') and
+    ``reason``, the outcome of the gift gate. ``keep_test`` and ``keep_unpaid``
+    let test orders and orders that aren't paid through the gate.
     """
     lines = F.transform(F.coalesce(F.col("lineItems.edges"), F.array()),
                         lambda e, i: F.struct(i.cast("bigint").alias("pos"), e["node"].alias("node")))
@@ -114,7 +116,8 @@ def order_header(rows: DataFrame, gift_products: DataFrame) -> DataFrame:
             .withColumn("n_gift_lines", F.size(gifts).cast("bigint"))
             .withColumn("first_gift_pos", F.array_min(F.transform(gifts, lambda x: x["pos"])))
             .withColumn("n_tip_lines", F.size(tips).cast("bigint"))
-            .withColumn("tip", F.try_element_at(tips, F.lit(1))))
+            .withColumn("tip", F.try_element_at(tips, F.lit(1)))
+            .withColumn("reason", gate_reason(keep_test, keep_unpaid)))
 
 
 def is_tip_line(line: Column) -> Column:
@@ -123,8 +126,8 @@ def is_tip_line(line: Column) -> Column:
     return line["node"]["product"].isNull() & name.startswith("tip")
 
 
-def current_headers(orders: DataFrame, gift_products: DataFrame) -> DataFrame:
-    return order_header(current_order_rows(orders), gift_products)
+def current_headers(orders: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False) -> DataFrame:
+    return order_header(current_order_rows(orders), gift_products, keep_test, keep_unpaid)
 
 
 def is_collected(status: Column) -> Column:
@@ -132,15 +135,15 @@ def is_collected(status: Column) -> Column:
     return F.coalesce(F.upper(strip_ws(status)).isin(*COLLECTED_STATUSES), F.lit(False))
 
 
-def gate_reason(h: DataFrame) -> Column:
-    return (F.when(F.col("is_test"), F.lit("test"))
-            .when(~is_collected(F.col("status")), F.lit("unpaid"))
+def gate_reason(keep_test: bool, keep_unpaid: bool) -> Column:
+    return (F.when(F.col("is_test") & F.lit(not keep_test), F.lit("test"))
+            .when(~is_collected(F.col("status")) & F.lit(not keep_unpaid), F.lit("unpaid"))
             .when(F.col("n_gift_lines") == 0, F.lit("not_gift"))
             .otherwise(F.lit("kept")))
 
 
 def with_gate(h: DataFrame) -> DataFrame:
-    return h.withColumn("reason", gate_reason(h)).withColumn("kept", F.col("reason") == "kept")
+    return h.withColumn("kept", F.col("reason") == "kept")
 
 
 def order_gate(headers: DataFrame) -> DataFrame:
@@ -491,9 +494,12 @@ def guest_contacts_by_email(headers: DataFrame) -> DataFrame:
 # cursors and windows
 # --------------------------------------------------------------------------
 
-def high_water(headers: DataFrame, start: str = DEFAULT_START) -> DataFrame:
-    """Cursor a run stores: the largest processedAt *text* among the orders it read."""
-    read = in_run_window(headers, start)
+def high_water(orders_current: DataFrame, start: str = DEFAULT_START) -> DataFrame:
+    """Cursor a run stores: the largest processedAt *text* among the orders it read.
+
+    ``orders_current`` needs ``processed_at`` only: :func:`current_orders` or headers.
+    """
+    read = in_run_window(orders_current, start)
     return read.agg(F.max("processed_at").alias("cursor"), F.count(F.lit(1)).alias("n_read"))
 
 

@@ -27,13 +27,17 @@ def resolve_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Two separate equi-joins (an OR condition would plan as a nested loop);
     the lookup is catalog-sized, so the planner broadcasts it when it fits.
+    Lines without an id are keyed by their order, so that a join that shuffles
+    spreads them over all tasks.
     """
+    none = F.concat(F.lit("none:"), "order_id")
+    variant, product = (F.when(F.col(c) != "", F.col(c)).otherwise(none) for c in ("variant_id", "product_id"))
     by_variant = lookup.where(F.col("kind") == "variant").select(
         F.col("source_id").alias("_vid"), F.col("item_code").alias("_vcode"))
     by_product = lookup.where(F.col("kind") == "product").select(
         F.col("source_id").alias("_pid"), F.col("item_code").alias("_pcode"))
-    j = (lines.join(by_variant, lines.variant_id == by_variant._vid, "left")
-         .join(by_product, (F.col("product_id") == F.col("_pid")) & (F.col("product_id") != ""), "left"))
+    j = (lines.join(by_variant, variant == F.col("_vid"), "left")
+         .join(by_product, product == F.col("_pid"), "left"))
     code = F.coalesce(F.col("_vcode"), F.col("_pcode"))
     return j.withColumn("item_code", code).withColumn("resolved", code.isNotNull()) \
         .drop("_vid", "_vcode", "_pid", "_pcode")

@@ -152,7 +152,7 @@ def _not_yet_noted(rows: DataFrame, spark: SparkSession, out: str, name: str, sc
 
 def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
                   since: str | None = None, limit: int | None = None,
-                  landing: str | None = None) -> RunResult:
+                  landing: str | None = None, keep_test: bool = False, keep_unpaid: bool = False) -> RunResult:
     """Turn landed store orders into new contacts, gift rows and gift tags.
 
     Reads orders processed from ``since`` on. Without it, a run reads orders
@@ -164,12 +164,15 @@ def run_gift_sync(spark: SparkSession, root: str, out: str | None = None, dry_ru
     With ``landing``, orders come from a landing table (see :func:`gyre.sources.landed.land`)
     instead of ``root``. The current copy of an order that has changed lies in
     the partitions landed since the last full run, so no others are read.
+
+    ``keep_test`` and ``keep_unpaid`` also turn test orders and unpaid ones into gifts.
+    ``limit`` reads that many of the newest orders, as a sample.
     """
     start = since or O.DEFAULT_START
     cursor, landed = (None, None) if since else _last_read(spark, out)
     writing = bool(out) and not dry_run
     orders = read_landing(spark, landing, "shop_orders", landed) if landing else read_table(spark, root, "shop_orders")
-    headers = O.current_headers(orders, read_table(spark, root, "gift_products"))
+    headers = O.current_headers(orders, read_table(spark, root, "gift_products"), keep_test, keep_unpaid)
     if cursor is not None and landed is not None:
         late = F.coalesce(F.unix_micros("landed_at") >= landed, F.lit(True))
         headers = headers.where((F.col("processed_at") >= cursor) | late)
@@ -326,10 +329,15 @@ CUSTOMER_SYNC_COLUMNS = ["shopify_customer_id", "customer_name", "customer_type"
 
 
 def run_customer_sync(spark: SparkSession, root: str, out: str | None = None,
-                      dry_run: bool = False) -> RunResult:
-    """New store customers (with at least one order) and their shipping addresses."""
+                      dry_run: bool = False, limit: int | None = None) -> RunResult:
+    """New store customers (with at least one order) and their shipping addresses.
+
+    ``limit`` looks at that many customers only, the first by id, as a sample.
+    """
     writing = bool(out) and not dry_run
     cur = K.current_customers(read_table(spark, root, "shop_customers"))
+    if limit is not None:
+        cur = cur.orderBy("id").limit(limit)
     if writing:
         cur = materialize(cur)
     orders = read_table(spark, root, "shop_orders")
@@ -374,11 +382,17 @@ def customer_sync(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def run_sales_order_backfill(spark: SparkSession, root: str, out: str | None = None,
-                             dry_run: bool = False) -> RunResult:
-    """One sales order per paid order with resolvable merchandise lines, not yet written."""
+                             dry_run: bool = False, limit: int | None = None) -> RunResult:
+    """One sales order per paid order with resolvable merchandise lines, not yet written.
+
+    ``limit`` looks at that many paid orders only, the newest, as a sample.
+    """
     writing = bool(out) and not dry_run
     headers = O.current_headers(read_table(spark, root, "shop_orders"),
                                 read_table(spark, root, "gift_products"))
+    if limit is not None:
+        newest = O.newest_orders(S.paid_headers(headers), limit).select("order_id")
+        headers = headers.join(newest, "order_id", "left_semi")
     if writing:
         headers = materialize(headers)
     lookup = C.item_lookup(catalog_tables(spark, root, out)["erp_items"])
@@ -466,16 +480,19 @@ def catalog_tables(spark: SparkSession, root: str, out: str | None) -> dict[str,
 
 
 def run_catalog_sync(spark: SparkSession, root: str, out: str | None = None, dry_run: bool = False,
-                     publish: bool = True) -> RunResult:
+                     publish: bool = True, limit: int | None = None) -> RunResult:
     """Plan and apply items, variants, prices, listings and attribute values.
 
     A run writes whole new catalog tables in a folder of its own, which counts
     once the run is noted as finished; the next run reads them. New variants
-    whose code another item holds are reported, not written.
+    whose code another item holds are reported, not written. ``limit`` looks at
+    that many products only, the first by title, as a sample.
     """
     writing = bool(out) and not dry_run
     cur = C.current_products(read_table(spark, root, "shop_products"),
                              read_table(spark, root, "gift_products"))
+    if limit is not None:
+        cur = cur.orderBy("title", "product_id").limit(limit)
     cur = materialize(cur) if writing else shared(cur)
     erp_items, erp_item_prices, erp_attributes, erp_listings = catalog_tables(spark, root, out).values()
     plans = catalog_plan(cur, erp_items, erp_item_prices, publish)

@@ -102,7 +102,7 @@ def currency_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def high_water(spark: SparkSession, root: str) -> DataFrame:
     """Cursor value a gift run stores, and how many orders it read."""
-    return O.high_water(_headers(spark, root))
+    return O.high_water(O.current_orders(_orders(spark, root)))
 
 
 def incremental_window(spark: SparkSession, root: str,

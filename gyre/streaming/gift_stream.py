@@ -115,6 +115,8 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     """Process one micro-batch of landed order rows (see module doc)."""
     batch = batch.dropDuplicates()
     seen = _earlier(spark, out, _VERSIONS, batch_id)
+    if seen is not None:
+        seen = _narrow(seen, "order_id", batch.select("id"))
     versions = arriving_versions(batch, seen)
     headers = O.order_header(versions, read_table(spark, root, "gift_products"))
     kept = (O.kept_headers(O.in_run_window(headers, start))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from gyre.operators import loads as L
 from gyre.operators import orders as O
+from gyre.plans import store_orders
 from tests.fixtures import GIFT, GIFT_MONTHLY, MERCH, frame, gift_products, line, order
 
 
@@ -282,3 +283,25 @@ def test_allow_list_of_any_length_gives_the_same_gifts(spark):
     more = spark.range(10_000, 16_000).selectExpr("string(id) product_id", "'Other' title", "false recurring", "date(null) active_from")
     rows = [sorted(map(str, O.gift_rows(O.order_header(copies, x)).collect())) for x in (short, short.unionByName(more))]
     assert len(rows[0]) == 2 and rows[0] == rows[1]
+
+
+def test_test_orders_and_unpaid_ones_pass_the_gate_when_asked(spark):
+    docs = [order("paid", [line("1", "Gift", GIFT)]), order("test", [line("2", "Gift", GIFT)], test=True),
+            order("open", [line("3", "Gift", GIFT)], status="PENDING"), order("both", [line("4", "Gift", GIFT)], status=None, test=True),
+            order("shirt", [line("5", "Shirt", MERCH)])]
+    orders = frame(spark, "shop_orders", docs)
+
+    def kept(**options):
+        return {r.order_id for r in O.kept_headers(O.current_headers(orders, gift_products(spark), **options)).collect()}
+
+    assert kept() == {"paid"}
+    assert kept(keep_test=True) == {"paid", "test"}
+    assert kept(keep_unpaid=True) == {"paid", "open"}
+    assert kept(keep_test=True, keep_unpaid=True) == {"paid", "test", "open", "both"}
+    gifts = O.gift_fact(O.current_headers(orders, gift_products(spark), keep_unpaid=True))
+    assert {r.shopify_order_id for r in gifts.collect()} == {"paid", "open"}
+
+
+def test_the_cursor_reads_four_columns_of_the_orders(spark, sf_tiny):
+    plan = store_orders.high_water(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "processedAt" in plan and "lineItems" not in plan.split("Relation")[0]

@@ -262,3 +262,13 @@ def test_changed_and_new_addresses(spark):
         "'ON' state", "'Canada' country", "'A1A' pincode", "'' phone")
     found = {(r.shopify_customer_id, r.customer, r.action, r.address_name, r.city) for r in K.address_upsert(rows, known, erp).collect()}
     assert found == {("moved", "A", "update", "a3", "Port"), ("new", "N", "insert", None, "Town")}
+
+
+def test_limited_runs_take_a_sample_of_the_full_plan(spark, sf_tiny):
+    full = loads.run_customer_sync(spark, sf_tiny).plan
+    some = loads.run_customer_sync(spark, sf_tiny, limit=30).plan
+    assert 0 < some.count() <= 30 and some.exceptAll(full).count() == 0
+    full = loads.run_sales_order_backfill(spark, sf_tiny).plan
+    some = loads.run_sales_order_backfill(spark, sf_tiny, limit=40).plan
+    assert 0 < some.count() <= 40 and some.exceptAll(full).count() == 0
+    assert 0 < loads.run_catalog_sync(spark, sf_tiny, limit=5).plan.where("target = 'item'").count() <= 5

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gyre.llm import golomb
 from gyre.llm.common import documents, steps, stored
 from gyre.llm.components import components
 from gyre.llm.fingerprints import repeated
@@ -30,8 +31,10 @@ from gyre.llm.words import bounds, flat, hashes, lower, windows
 WORDS = 5
 #: Shingles in one block of a group's product.
 BLOCK = 1 << 17
-#: Slots in which shingles are counted by their hash, to tell common from rare ones.
-SLOTS_LOG2, RANGES = 20, 16
+#: Most slots in which shingles are counted by their hash, to tell common from rare ones, and slots that one task counts.
+MAX_SLOTS_LOG2, RANGE_LOG2 = 26, 16
+#: Shingles that a task sends to be counted at once.
+SENT = 1 << 20
 #: Cells of the product that are counted at once.
 CELLS = 1 << 20
 
@@ -70,26 +73,38 @@ def _candidates(shared, percent: int):
     return candidates
 
 
-def _slot(shingles: np.ndarray) -> np.ndarray:
-    return (shingles.view(np.uint64) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)
+def _slot(shingles: np.ndarray, slots_log2: int) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - slots_log2)).astype(np.int64)
 
 
 def popularity(sets: DataFrame) -> np.ndarray:
-    """How often each slot's shingles occur in (shingles), counted up to 65535; a table of fixed size."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOTS_LOG2, np.int64)
+    """How often each slot's shingles occur in (shingles), as eight times the logarithm to base 2.
+
+    There are about as many slots as shingles, so that a rare one seldom shares
+    its slot; with too few, all would look common.
+    """
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    slots_log2 = min(MAX_SLOTS_LOG2, max(RANGE_LOG2, total.bit_length()))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += np.bincount(_slot(batch.column("shingles").flatten().to_numpy()), minlength=len(total))
-        parts = np.minimum(total, 65535).astype(np.uint16).reshape(RANGES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int64()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
+            shingles = batch.column("shingles").flatten().to_numpy()
+            for at in range(0, len(shingles), SENT):
+                slots = np.sort(_slot(shingles[at:at + SENT], slots_log2)).astype(np.uint64)
+                borders = np.searchsorted(slots, np.arange((1 << slots_log2 - RANGE_LOG2) + 1, dtype=np.uint64) << np.uint64(RANGE_LOG2))
+                parts = [(k, slots[a:b] & np.uint64((1 << RANGE_LOG2) - 1)) for k, (a, b) in enumerate(zip(borders[:-1], borders[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int64()), pa.array([golomb.encode(x) for _, x in parts], pa.binary())], ["part", "code"])
 
-    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.uint16).astype(np.int64) for x in rows["counts"])
-        return pd.DataFrame({"part": [key[0]], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(1 << RANGE_LOG2, np.int64)
+        for code in rows["code"]:
+            total += np.bincount(golomb.decode(code).astype(np.int64), minlength=len(total))
+        return pd.DataFrame({"part": [key[0]], "counts": [np.round(8 * np.log2(np.maximum(total, 1))).astype(np.uint8).tobytes()]})
 
-    schema = "part long, counts binary"
-    found = {x.part: x.counts for x in sets.select("shingles").mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()}
-    return np.frombuffer(b"".join(found[k] for k in sorted(found)), np.uint16) if found else np.zeros(1 << SLOTS_LOG2, np.uint16)
+    found = np.zeros((1 << slots_log2 - RANGE_LOG2, 1 << RANGE_LOG2), np.uint8)
+    for row in sets.select("shingles").mapInArrow(send, "part long, code binary").groupBy("part").applyInPandas(count, "part long, counts binary").toLocalIterator():
+        found[row.part] = np.frombuffer(row.counts, np.uint8)
+    return found.ravel()
 
 
 def _meeting(shared, percent: int):
@@ -99,12 +114,13 @@ def _meeting(shared, percent: int):
     shingles, those that occur once among them.
     """
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots_log2 = len(shared.value).bit_length() - 1
         for batch in batches:
             ids, found = [], []
             for key, n, shingles in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("shingles")):
                 own = shingles.values.to_numpy()
                 most = n + (-n * percent) // 100 - (n - len(own)) + 1
-                found.append(own[np.lexsort((own, shared.value[_slot(own)]))[:most]])
+                found.append(own[np.lexsort((own, shared.value[_slot(own, slots_log2)]))[:most]])
                 ids.append(np.full(len(found[-1]), key))
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(found), pa.int64())], ["id", "shingle"])

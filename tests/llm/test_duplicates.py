@@ -13,7 +13,7 @@ from gyre.llm import golomb
 from gyre.llm.components import components
 from gyre.llm.exact_copies import exact_copies
 from gyre.llm.passages import remove_repeated_passages
-from gyre.llm.shingles import near_copies
+from gyre.llm.shingles import _slot, near_copies, popularity
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id bigint, text string, id string, digest int, `row` int"
@@ -80,6 +80,16 @@ def test_near_copies(docs, texts):
     assert got == {k: (len(sets[k]), label[k]) for k in texts}
 
 
+def test_rare_shingles_are_told_from_common_ones_in_large_tables(spark):
+    # Hashes made up for the test: five million that occur once, and one that occurs in each of 5000 sets.
+    sets = spark.range(5000).selectExpr("concat(array(7L), transform(sequence(1, 1000), x -> xxhash64(id, x))) as shingles")
+    counts = popularity(sets)
+    rare = np.array(sets.first().shingles[1:], np.int64)
+    slots_log2 = len(counts).bit_length() - 1
+    assert np.median(counts[_slot(rare, slots_log2)]) <= 8
+    assert counts[_slot(np.array([7]), slots_log2)][0] >= 8 * 12
+
+
 def test_repeated_passages(docs, texts):
     first: dict[tuple, int] = {}
     words = {k: re.findall(WORD, text or "") for k, text in texts.items()}

@@ -20,9 +20,10 @@ from gyre.llm.words import mixed
 
 #: Hashes an owner is meant to hold, and hashes that a task sends at once.
 OWNED, SENT = 1 << 20, 1 << 20
-#: Most bits of the bitmap. With more hashes than this, more of those that
-#: occur once are taken for repeated; users of the bitmap look at these again.
-MAX_SLOTS_LOG2 = 28
+#: Most bits of the bitmap; where copies are asked for and there are more hashes than
+#: this, it gets a bit for each, up to the second bound. With still more, more of those
+#: that occur once are taken for repeated; users of the bitmap look at these again.
+MAX_SLOTS_LOG2, LARGE_SLOTS_LOG2 = 28, 30
 LOOKED_UP = 5
 
 
@@ -92,7 +93,8 @@ def repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], to
 
     Where ``texts`` names a column of texts, ``hashes`` gets few megabytes of them at once.
     """
-    slots_log2 = min(MAX_SLOTS_LOG2, max(16, total.bit_length() + 6))
+    most = max(MAX_SLOTS_LOG2, min(LARGE_SLOTS_LOG2, total.bit_length())) if times == 2 else MAX_SLOTS_LOG2
+    slots_log2 = min(most, max(16, total.bit_length() + 6))
     owners_log2 = min(slots_log2 - 6, max(3, (total // OWNED).bit_length()))
     found = Repeated(owners_log2, slots_log2, slots_log2 + 12, np.zeros(0, np.uint8))
     answers = (rows.mapInArrow(_send(hashes, owners_log2, found.width, times, texts), "owner long, code binary")

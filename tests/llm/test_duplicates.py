@@ -12,6 +12,7 @@ import pytest
 from gyre.llm import golomb
 from gyre.llm.components import components
 from gyre.llm.exact_copies import exact_copies
+from gyre.llm.fingerprints import repeated
 from gyre.llm.passages import remove_repeated_passages
 from gyre.llm.shingles import _slot, near_copies, popularity
 
@@ -90,6 +91,14 @@ def test_rare_shingles_are_told_from_common_ones_in_large_tables(spark):
     assert counts[_slot(np.array([7]), slots_log2)][0] >= 8 * 12
 
 
+def test_the_bitmap_of_repeated_hashes_grows_with_the_table(spark):
+    # Hashes made up for the test, as if they were few of a table's billion.
+    rows = spark.createDataFrame([(x << 50,) for x in (1, 2, 3, 2, 9, 9)], "hash long")
+    found = repeated(rows, lambda batch: batch.column("hash").to_numpy().astype(np.uint64), total=10**9)
+    assert len(found.bits) * 8 >= 10**9
+    assert found.of(np.array([x << 50 for x in (1, 2, 3, 9)], np.uint64)).tolist() == [False, True, False, True]
+
+
 def test_repeated_passages(docs, texts):
     first: dict[tuple, int] = {}
     words = {k: re.findall(WORD, text or "") for k, text in texts.items()}

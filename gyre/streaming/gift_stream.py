@@ -72,24 +72,26 @@ def _earlier(spark: SparkSession, out: str, name: str, batch_id: int) -> DataFra
     return spark.read.schema(WRITTEN[name]).parquet(path).where(F.col("batch_id") < batch_id)
 
 
-def arriving_versions(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Batch rows that are the current version of their order when they arrive."""
-    rows = batch.withColumn("_status_key", F.coalesce(F.col("displayFinancialStatus"), F.lit("")))
-    tie = Window.partitionBy("id", "landed_at")
-    rows = (rows.withColumn("_min_status", F.min("_status_key").over(tie))
-            .where(F.col("_status_key") == F.col("_min_status")))
+def arriving_versions(versions: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Versions (order_id, landed_at, status_key) that are the current one of their order when they arrive."""
+    rows = versions.groupBy("order_id", "landed_at").agg(F.min("status_key").alias("status_key"))
     if seen is not None:
         last = (seen.groupBy(F.col("order_id").alias("_sid"))
                 .agg(F.min_by(F.struct("landed_at", "status_key"),
                               F.struct((-F.unix_micros("landed_at")).alias("t"), "status_key"))
                      .alias("_last")))
-        rows = (rows.join(last, rows.id == last._sid, "left")
+        rows = (rows.join(last, rows.order_id == last._sid, "left")
                 .where(F.col("_last").isNull()
                        | (F.col("landed_at") > F.col("_last.landed_at"))
                        | ((F.col("landed_at") == F.col("_last.landed_at"))
-                          & (F.col("_status_key") < F.col("_last.status_key"))))
+                          & (F.col("status_key") < F.col("_last.status_key"))))
                 .drop("_sid", "_last"))
-    return rows.drop("_status_key", "_min_status")
+    return rows
+
+
+def _different_rows(batch: DataFrame) -> int:
+    """Rows of the batch without byte-equal copies, told apart by a hash so that no document is shuffled."""
+    return batch.select("id", "landed_at", F.xxhash64(F.to_json(F.struct(*batch.columns)))).distinct().count()
 
 
 # Largest number of batch keys sent to every task to narrow a history table.
@@ -113,21 +115,27 @@ def _narrow(history: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
 def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str, out: str,
                start: str = O.DEFAULT_START) -> None:
     """Process one micro-batch of landed order rows (see module doc)."""
-    batch = batch.dropDuplicates()
+    # Documents are wide: the gate and the gift lines are worked out inside each row, and only
+    # keys and finished gift rows are shuffled, once each.
+    versions = batch.select(F.col("id").alias("order_id"), "landed_at",
+                            F.coalesce(F.col("displayFinancialStatus"), F.lit("")).alias("status_key")).distinct().persist()
     seen = _earlier(spark, out, _VERSIONS, batch_id)
     if seen is not None:
-        seen = _narrow(seen, "order_id", batch.select("id"))
-    versions = arriving_versions(batch, seen)
-    headers = O.order_header(versions, read_table(spark, root, "gift_products"))
+        seen = _narrow(seen, "order_id", versions.select("order_id"))
+    arriving = arriving_versions(versions, seen)
+    headers = O.order_header(batch, read_table(spark, root, "gift_products"))
     kept = (O.kept_headers(O.in_run_window(headers, start))
             .withColumn("donor_email", L.donor_email())
             .withColumn("donor", F.struct(*[O.donor_columns()[c].alias(c) for c in _DONOR]))
             .withColumn("processed", O.instant_or_oldest(F.col("processed_at"))))
     gifts = O.gift_rows(kept, "fold", keep=["donor_email", "donor", "processed", "landed_at"])
+    gifts = gifts.join(arriving.withColumnRenamed("landed_at", "_landed"),
+                       F.col("shopify_order_id").eqNullSafe(F.col("order_id")) & F.col("landed_at").eqNullSafe(F.col("_landed"))
+                       & (F.col("financial_status") == F.col("status_key")), "left_semi")
     first = Window.partitionBy("shopify_order_id", "shopify_line_item_id").orderBy(
         "landed_at", "financial_status")
     gifts = (gifts.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-             .drop("_rn", "landed_at"))
+             .drop("_rn", "landed_at")).persist()
     loaded = read_table(spark, root, "erp_donations").select("shopify_order_id", "shopify_line_item_id")
     done = _earlier(spark, out, _GIFTS, batch_id)
     if done is not None:
@@ -164,19 +172,18 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
                  F.col("donor.email").alias("email_id"), "donor.phone", "donor.donor_type", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_part(out, _CONTACTS)))
-        (batch.select(F.col("id").alias("order_id"), "landed_at",
-                      F.coalesce(F.col("displayFinancialStatus"), F.lit("")).alias("status_key"))
-         .distinct().withColumn("batch_id", F.lit(batch_id))
+        (versions.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_part(out, _VERSIONS)))
         (planned.agg(F.count(F.lit(1)).alias("gifts_created"),
                      F.count_if(F.col("contact_is_new")).alias("gift_rows_with_new_contact"))
-         .withColumn("rows_read", F.lit(batch.count()))
+         .withColumn("rows_read", F.lit(_different_rows(batch)))
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_part(out, _COUNTERS)))
     finally:
-        planned.unpersist()
+        for frame in (planned, gifts, versions):
+            frame.unpersist()
 
 
 def start_gift_stream(spark: SparkSession, landing: str, root: str, out: str, checkpoint: str,

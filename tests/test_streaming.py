@@ -69,3 +69,11 @@ def test_a_replayed_batch_changes_nothing_and_others_keep_their_partitions(spark
         after = orders_merge.current_table(spark, scratch)
         assert (after.count(), after.agg(F.sum("n_rows")).first()[0]) == (n, rows + 1)
     assert [len(list((Path(scratch) / "current_orders").glob(f"bucket=*/v={v}"))) for v in (1, 2)] == [1, 0]
+
+
+def test_arriving_versions_are_told_by_their_keys_alone(spark):
+    rows = lambda *found: spark.createDataFrame(found, "order_id string, day string, status_key string").selectExpr("order_id", "timestamp(day) as landed_at", "status_key")
+    versions = rows(("a", "2024-01-02", "PAID"), ("a", "2024-01-02", "PENDING"), ("b", "2024-01-02", "PAID"), ("c", "2024-01-02", "PAID"), (None, "2024-01-02", "PAID"))
+    seen = rows(("b", "2024-01-03", "PAID"), ("c", "2024-01-02", "REFUNDED"))
+    found = gift_stream.arriving_versions(versions, seen).select("order_id", "status_key").collect()
+    assert {tuple(x) for x in found} == {("a", "PAID"), ("c", "PAID"), (None, "PAID")}

@@ -26,8 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gyre.llm.common import documents, steps, stored
-from gyre.llm.token_ids import BREAK, KEPT_WORDS, tokenizer_text
+from gyre.llm.token_ids import tokenizer_text
 
+#: Distinct words whose groups a worker keeps; words that it meets later are split again each time.
+KEPT_WORDS = 600_000
+#: Before a single space between two other characters, both tokenizers start anew.
+BREAK = re.compile(r"(?<=\S)(?= \S)")
 #: Most documents of a block, so that 16 bits tell them apart, and links after which a block ends.
 BLOCK, BLOCK_LINKS = 1 << 16, 1 << 22
 DOCUMENT = "id long, n_a long, n_b long, n_groups long, groups_sha256 string"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gyre.llm.common import documents, steps, stored
-from gyre.llm.token_ids import encoder, tokenizer_text
+from gyre.llm.token_ids import STEP_BYTES, encoder, tokenizer_text
 
 CAPACITY = 4096
 #: Rounds of the linear program, and lengths that each of them covers a little more.
@@ -196,9 +196,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", STEP_BYTES):
             rows = []
-            for key, ids in zip(batch.column("id").to_pylist(), encoder(tokenizer)([x or "" for x in batch.column("text").to_pylist()])):
+            for key, ids in zip(batch.column("id").to_pylist(), encoder(tokenizer)(batch.column("text"))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +45,30 @@ def test_encoder_equals_the_library_on_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_breaks_texts_only_where_the_library_does(name):
+    content, rng = tokenizer_text(name), random.Random(3)
+    plain, encode = Tokenizer.from_str(content), Encoder(content)
+    parts = ["ab", " the", " The", " ", " ", "\n", "\n", ",", ".", "'", "'ll", "s", "%$", "|", "_", "7", "É", " été", "×", "İ", " İzmir", "Σ", " я", "\u0301", " क़", "“", "\u2003", "\u3000", "\x7f", "🙂", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(5000)), None, ""]
+    got = encode(pa.array(["x, y", *texts])[1:])
+    assert len(got) == len(texts)
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_encoder_keeps_little_memory():
+    encode = Encoder(tokenizer_text("word_bpe_49k.json"))
+    rng = np.random.default_rng(0)
+    tracemalloc.start()
+    for _ in range(8):  # 400,000 words made up for the test
+        words = rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (50_000, 9))
+        encode([" ".join(map("".join, words.tolist()))])
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 60e6
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs):
     rows = pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()

@@ -69,6 +69,14 @@ def test_encoder_keeps_little_memory():
     assert kept < 60e6
 
 
+def test_a_word_before_different_marks_is_encoded_once(monkeypatch):
+    encode, given = Encoder(tokenizer_text("byte_bpe_50k.json")), []
+    library = encode.encode
+    monkeypatch.setattr(encode, "encode", lambda texts: given.extend(texts) or library(texts))
+    encode([f"so {word}{mark} and" for word in ("one", "two", "tree") for mark in ("", ",", ".", ":", "!", "?\nSo", ".\nSo")])
+    assert sum(map(len, given)) < 50
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs):
     rows = pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()

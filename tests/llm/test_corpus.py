@@ -77,6 +77,15 @@ def test_a_word_before_different_marks_is_encoded_once(monkeypatch):
     assert sum(map(len, given)) < 50
 
 
+def test_new_words_go_to_the_library_together(monkeypatch):
+    encode, given = Encoder(tokenizer_text("word_bpe_49k.json")), []
+    library = encode.encode
+    monkeypatch.setattr(encode, "encode", lambda texts: given.extend(texts) or library(texts))
+    letters = "abcdefghijklmnopqrst"
+    encode([" ".join(a + b + c for a in letters for b in letters for c in letters[:5])])
+    assert len(given) < 150
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs):
     rows = pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()

@@ -32,12 +32,12 @@ def _pairs(chars: Iterable[str], at: int) -> np.ndarray:
 
 _WHITE = [x for x in map(chr, range(0x80, 0x3001)) if x.isspace()]
 _WHITE_BEGINS, _WHITE_ENDS = _pairs(_WHITE, 0), _pairs(_WHITE, -2)
-_GAP = _flags(256, b" \n")
+_GAP = _flags(256, b" \n").tobytes()
 _ASCII_LETTER = _flags(256, (x for x in range(128) if chr(x).isalpha()))
 #: Of two bytes, except \u0130, whose small form has a mark of its own.
 _LETTER = _pairs((x for x in map(chr, range(0xC0, 0x800)) if x.isalpha() and x.lower().isalpha()), 0)
 #: Without |, which follows a letter in <|endoftext|>.
-_MARK = _flags(256, b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~")
+_MARK = _flags(256, b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~").tobytes()
 
 _encoders: dict[int, Encoder] = {}
 
@@ -53,15 +53,18 @@ def breaks(data: np.ndarray) -> np.ndarray:
     near = np.zeros(len(data) + 4, np.uint8)
     near[2:-2] = data
 
+    def places(table: bytes) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(data.tobytes().translate(table), bool)) + 2
+
     def pair(at: np.ndarray) -> np.ndarray:
         return near[at].astype(np.uint16) << 8 | near[at + 1]
 
     found = np.zeros(len(data) + 1, bool)
-    gap = np.flatnonzero(_GAP[data]) + 2
+    gap = places(_GAP)
     gap = gap[(near[gap - 1] > 32) & (near[gap + 1] > 32) & ~_WHITE_ENDS[pair(gap - 2)] & ~_WHITE_BEGINS[pair(gap + 1)]]
     found[gap - 2] = True
     found[gap[near[gap] == 10] - 1] = True
-    mark = np.flatnonzero(_MARK[data]) + 2
+    mark = places(_MARK)
     found[mark[_ASCII_LETTER[near[mark - 1]] | _LETTER[pair(mark - 2)]] - 2] = True
     return found
 

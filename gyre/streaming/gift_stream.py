gift_sync_stream: keep a batch's cached frames while its tables are written

Symptom: From the second batch on, the gift stream worked its gifts out again for every table it wrote, and ran hundreds of tiny tasks for a few hundred rows.
Evidence: Writing through a table's folder makes Spark drop cached frames that read that folder. Cached frames also kept one partition, and one file, for each shuffle partition. The four landings of sf0.01 had run 29,533 tasks in 485 stages, read 117,532 rows and shuffled 8.4 MB when the run was cut off at 200 s in the last landing.
Fix: Each batch writes into its own folder of a table, cached frames take as many partitions as their rows need, one pass tells copies apart and gives the version keys, and contacts are narrowed by gifts that are already cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4967 -> 1303 s, shuffle 4.11 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 19.08 -> 7.65 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 10398 -> 4670 s, shuffle 27.46 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 104.34 -> 44.44 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 4285 -> 1430 s, shuffle 4.11 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 19.11 -> 7.64 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -10,8 +10,8 @@ order) feeds ``foreachBatch``. Each micro-batch:
    earliest version per gift key inside the batch;
 3. drops every key already loaded (ERP snapshot) or written by an earlier
    batch, links contacts (existing, written earlier, or new), and
-4. writes gifts, new contacts, seen versions and counters into folders
-   partitioned by ``batch_id``, overwriting that partition.
+4. writes gifts, new contacts, seen versions and counters, each into the
+   ``batch_id`` folder of its table, overwriting that folder.
 
 Spark's checkpoint records finished batches, so a restart resumes after the
 last one; a batch replayed after a failure overwrites its own partition and
@@ -72,6 +72,15 @@ def _earlier(spark: SparkSession, out: str, name: str, batch_id: int) -> DataFra
     return spark.read.schema(WRITTEN[name]).parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def _write(rows: DataFrame, out: str, name: str, batch_id: int) -> None:
+    """Write a batch's rows of one table into the batch's own folder.
+
+    Writing through the table's folder would make Spark drop every cached frame
+    that reads the table, and work it out again for each table that follows.
+    """
+    rows.write.mode("overwrite").parquet(f"{_part(out, name)}/batch_id={batch_id}")
+
+
 def arriving_versions(versions: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Versions (order_id, landed_at, status_key) that are the current one of their order when they arrive."""
     rows = versions.groupBy("order_id", "landed_at").agg(F.min("status_key").alias("status_key"))
@@ -89,9 +98,10 @@ def arriving_versions(versions: DataFrame, seen: DataFrame | None) -> DataFrame:
     return rows
 
 
-def _different_rows(batch: DataFrame) -> int:
-    """Rows of the batch without byte-equal copies, told apart by a hash so that no document is shuffled."""
-    return batch.select("id", "landed_at", F.xxhash64(F.to_json(F.struct(*batch.columns)))).distinct().count()
+def _different_rows(batch: DataFrame) -> DataFrame:
+    """Keys of the batch's rows without byte-equal copies, told apart by a hash so that no document is shuffled."""
+    return batch.select(F.col("id").alias("order_id"), "landed_at", F.coalesce(F.col("displayFinancialStatus"), F.lit("")).alias("status_key"),
+                        F.xxhash64(F.to_json(F.struct(*batch.columns))).alias("content")).distinct()
 
 
 # Largest number of batch keys sent to every task to narrow a history table.
@@ -117,11 +127,11 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     """Process one micro-batch of landed order rows (see module doc)."""
     # Documents are wide: the gate and the gift lines are worked out inside each row, and only
     # keys and finished gift rows are shuffled, once each.
-    versions = batch.select(F.col("id").alias("order_id"), "landed_at",
-                            F.coalesce(F.col("displayFinancialStatus"), F.lit("")).alias("status_key")).distinct().persist()
+    rows = _different_rows(batch).persist()
+    versions = rows.select("order_id", "landed_at", "status_key").distinct()
     seen = _earlier(spark, out, _VERSIONS, batch_id)
     if seen is not None:
-        seen = _narrow(seen, "order_id", versions.select("order_id"))
+        seen = _narrow(seen, "order_id", rows.select("order_id"))
     arriving = arriving_versions(versions, seen)
     headers = O.order_header(batch, read_table(spark, root, "gift_products"))
     kept = (O.kept_headers(O.in_run_window(headers, start))
@@ -147,43 +157,35 @@ def gift_batch(batch: DataFrame, batch_id: int, spark: SparkSession, root: str,
     if made is not None:
         contacts = contacts.unionByName(made.select("name", "shopify_customer_id"))
     contacts = _narrow(contacts, "shopify_customer_id",
-                       new.where(F.col("donor_customer_id") != "").select("donor_customer_id"))
+                       gifts.where(F.col("donor_customer_id") != "").select("donor_customer_id"))
     known = L.contact_by_key(contacts)
     key = L.contact_key(F.col("donor_customer_id"), F.col("shopify_order_id"))
     both = new.join(known, key == F.col("_cid"), "left").drop("_cid")
     planned = (both
                .withColumn("contact_is_new", F.col("existing_contact").isNull())
                .withColumn("contact", F.coalesce(F.col("existing_contact"), L.new_contact_name(key)))
-               .withColumn("contact_key", key)
-               .withColumn("batch_id", F.lit(batch_id)))
-    planned = planned.persist()
+               .withColumn("contact_key", key)).persist()
     try:
-        (planned.select(*STREAM_GIFT_COLUMNS, "contact", "shopify_order_name", "campaign", "tier",
-                        "donor_email", "amount_presentment", "currency_presentment", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_part(out, _GIFTS)))
-        (planned.where("contact_is_new")
-         .groupBy("contact", "contact_key", "batch_id")
-         .agg(F.max("donor_customer_id").alias("donor_customer_id"),
-              F.max_by("donor", F.struct("processed", "shopify_order_id")).alias("donor"))
-         .select(F.col("contact").alias("name"),
-                 F.when(F.col("donor_customer_id") != "", F.col("donor_customer_id"))
-                 .alias("shopify_customer_id"), "donor.first_name", "donor.last_name",
-                 F.col("donor.email").alias("email_id"), "donor.phone", "donor.donor_type", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_part(out, _CONTACTS)))
-        (versions.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_part(out, _VERSIONS)))
-        (planned.agg(F.count(F.lit(1)).alias("gifts_created"),
-                     F.count_if(F.col("contact_is_new")).alias("gift_rows_with_new_contact"))
-         .withColumn("rows_read", F.lit(_different_rows(batch)))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_part(out, _COUNTERS)))
+        _write(planned.select(*STREAM_GIFT_COLUMNS, "contact", "shopify_order_name", "campaign", "tier",
+                              "donor_email", "amount_presentment", "currency_presentment"), out, _GIFTS, batch_id)
+        made_now = (planned.where("contact_is_new")
+                    .groupBy("contact", "contact_key")
+                    .agg(F.max("donor_customer_id").alias("donor_customer_id"),
+                         F.max_by("donor", F.struct("processed", "shopify_order_id")).alias("donor")))
+        _write(made_now.select(F.col("contact").alias("name"),
+                               F.when(F.col("donor_customer_id") != "", F.col("donor_customer_id"))
+                               .alias("shopify_customer_id"), "donor.first_name", "donor.last_name",
+                               F.col("donor.email").alias("email_id"), "donor.phone", "donor.donor_type"), out, _CONTACTS, batch_id)
+        _write(versions, out, _VERSIONS, batch_id)
+        _write(planned.agg(F.count(F.lit(1)).alias("gifts_created"),
+                           F.count_if(F.col("contact_is_new")).alias("gift_rows_with_new_contact"))
+               .withColumn("rows_read", F.lit(rows.count())), out, _COUNTERS, batch_id)
     finally:
-        for frame in (planned, gifts, versions):
+        for frame in (planned, gifts, rows):
             frame.unpersist()
+        # Frames that others have cached from these tables must not hide the new rows.
+        for name in (_GIFTS, _CONTACTS, _VERSIONS, _COUNTERS):
+            spark.catalog.refreshByPath(_part(out, name))
 
 
 def start_gift_stream(spark: SparkSession, landing: str, root: str, out: str, checkpoint: str,
@@ -194,9 +196,15 @@ def start_gift_stream(spark: SparkSession, landing: str, root: str, out: str, ch
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # In the stream's own session, cached frames take as many partitions, and so tasks and files, as their rows need.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        gift_batch(batch, batch_id, spark, root, out)
+
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: gift_batch(df, bid, spark, root, out)))
+              .foreachBatch(load))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -77,3 +77,22 @@ def test_arriving_versions_are_told_by_their_keys_alone(spark):
     seen = rows(("b", "2024-01-03", "PAID"), ("c", "2024-01-02", "REFUNDED"))
     found = gift_stream.arriving_versions(versions, seen).select("order_id", "status_key").collect()
     assert {tuple(x) for x in found} == {("a", "PAID"), ("c", "PAID"), (None, "PAID")}
+
+
+def test_a_gift_batch_reads_its_documents_twice_however_many_tables_it_writes(spark, sf_tiny, scratch):
+    orders = read_table(spark, sf_tiny, "shop_orders")
+    earlier, later = orders.where("landed_at < '2025-01-01'"), orders.where("landed_at >= '2025-01-01'")
+    gift_stream.gift_batch(earlier, 0, spark, sf_tiny, scratch)
+    cached = gift_stream.stream_gifts(spark, scratch).persist()
+    n, read = cached.count(), spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    gift_stream.gift_batch(spark.createDataFrame(later.rdd.map(noted), later.schema), 1, spark, sf_tiny, scratch)
+    assert read.value == 2 * later.count()
+    assert cached.count() > n > 0
+    cached.unpersist()
+    counters = spark.read.parquet(f"{scratch}/batch_counters").orderBy("batch_id").collect()
+    assert [c.rows_read for c in counters] == [x.distinct().count() for x in (earlier, later)]

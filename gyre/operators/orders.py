recurring_streaks: apply the gift gate before orders are shuffled, find months once

Symptom: The report on monthly giving shuffled eight times what it read, and did so twice.
Evidence: Finding the latest month repeated everything from the order scan on, and each pass shuffled whole orders to find the current ones, also orders without gifts. Over 200,000 orders this wrote 172 MB of shuffle and read 415,975 rows.
Fix: The donors' months are stored once. Gate, gift lines and donor key are worked out in each landed row; rows that don't pass still count as versions, but are shuffled without their documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 343 s, shuffle 1.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 310 -> 172 MB; at 6 GB of input CPU 1792 -> 949 s, shuffle 10.50 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.34 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 822 -> 386 MB; with hot keys, at 1 GB of input CPU 476 -> 326 s, shuffle 1.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 310 -> 172 MB.

@@ -43,10 +43,19 @@ def _version_order(status_col: str = "displayFinancialStatus") -> list[Column]:
     return [F.col("landed_at").desc_nulls_last(), F.col(status_col).asc_nulls_first()]
 
 
-def current_order_rows(orders: DataFrame) -> DataFrame:
-    """The current landed row of each order id (all source columns)."""
-    w = Window.partitionBy("id").orderBy(
-        *_version_order(), F.xxhash64(*[F.col(c) for c in orders.columns]))
+def row_content(orders: DataFrame) -> Column:
+    """Hash of all columns, which tells apart rows of one order with equal landing time and status."""
+    return F.xxhash64(*[F.col(c) for c in orders.columns])
+
+
+def current_order_rows(orders: DataFrame, id_col: str = "id", status_col: str = "displayFinancialStatus",
+                       content: Column | None = None) -> DataFrame:
+    """The current landed row of each order id (all source columns).
+
+    Rows derived from landed ones name their id and status, and bring the ``content`` of the landed row.
+    """
+    w = Window.partitionBy(id_col).orderBy(
+        *_version_order(status_col), row_content(orders) if content is None else content)
     return (orders.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
@@ -83,13 +92,14 @@ def current_orders(orders: DataFrame) -> DataFrame:
 # order header with positioned lines and gift flags
 # --------------------------------------------------------------------------
 
-def order_header(rows: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False) -> DataFrame:
+def order_header(rows: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False,
+                 keep: list[str] | None = None) -> DataFrame:
     """Typed order header; ``lines`` keeps every line as (pos, node, is_gift, recurring).
 
     Adds per-order derived columns computed inside the row: gift line count,
     first gift position, tip line (first product-less line named 'tip…') and
     ``reason``, the outcome of the gift gate. ``keep_test`` and ``keep_unpaid``
-    let test orders and orders that aren't paid through the gate.
+    let test orders and orders that aren't paid through the gate. ``keep`` adds source columns.
     """
     lines = F.transform(F.coalesce(F.col("lineItems.edges"), F.array()),
                         lambda e, i: F.struct(i.cast("bigint").alias("pos"), e["node"].alias("node")))
@@ -108,6 +118,7 @@ def order_header(rows: DataFrame, gift_products: DataFrame, keep_test: bool = Fa
         F.col("totalPriceSet"),
         F.col("landed_at"),
         lines.alias("lines"),
+        *(keep or []),
     )
     flagged = flag_gift_lines(base, gift_products)
     gifts = F.filter(F.col("lines"), lambda x: x["is_gift"])
@@ -126,8 +137,24 @@ def is_tip_line(line: Column) -> Column:
     return line["node"]["product"].isNull() & name.startswith("tip")
 
 
-def current_headers(orders: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False) -> DataFrame:
-    return order_header(current_order_rows(orders), gift_products, keep_test, keep_unpaid)
+def current_headers(orders: DataFrame, gift_products: DataFrame, keep_test: bool = False, keep_unpaid: bool = False,
+                    for_gifts: dict[str, Column] | None = None) -> DataFrame:
+    """Headers of current orders.
+
+    ``for_gifts`` is for readers of kept orders' gifts: it adds the given
+    columns, and ``lines`` has gift lines only. Gate and columns are then worked
+    out in each landed row, before rows are shuffled to find the current ones.
+    A row that doesn't pass may still be its order's current one, so it takes
+    part, but without its documents.
+    """
+    if for_gifts is None:
+        return order_header(current_order_rows(orders), gift_products, keep_test, keep_unpaid)
+    headers = order_header(orders.withColumn("_content", row_content(orders)), gift_products, keep_test, keep_unpaid, keep=["_content"])
+    kept = F.col("reason") == "kept"
+    documents = {c: F.col(c) for c in ("customer", "tip", "totalPriceSet", "order_tags")} | for_gifts | {
+        "lines": F.filter("lines", lambda x: x["is_gift"])}
+    light = headers.withColumns({name: F.when(kept, value) for name, value in documents.items()})
+    return current_order_rows(light, "order_id", "status", F.col("_content")).drop("_content")
 
 
 def is_collected(status: Column) -> Column:

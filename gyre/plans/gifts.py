@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gyre.operators import customers as K
@@ -19,8 +19,8 @@ def _orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shop_orders")
 
 
-def _headers(spark: SparkSession, root: str) -> DataFrame:
-    return O.current_headers(_orders(spark, root), read_table(spark, root, "gift_products"))
+def _headers(spark: SparkSession, root: str, for_gifts: dict[str, Column] | None = None) -> DataFrame:
+    return O.current_headers(_orders(spark, root), read_table(spark, root, "gift_products"), for_gifts=for_gifts)
 
 
 def new_gifts(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +108,8 @@ def recurring_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken runs of monthly giving per donor."""
     donor = O.donor_columns()
     key = O.donor_key_col(*[donor[c] for c in ("first_name", "last_name", "email", "phone", "customer_id", "donor_name")])
-    kept = O.kept_headers(_headers(spark, root)).withColumn("donor_key", key)
-    return V.recurring_streaks(O.gift_rows(kept, keep=["donor_key"]).where("donation_type = 'Recurring'"))
+    kept = O.kept_headers(_headers(spark, root, {"donor_key": key}))
+    return V.recurring_streaks(O.gift_rows(kept, keep=["donor_key"]).where("donation_type = 'Recurring'"), materialize)
 
 
 def gift_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,34 @@ def test_streaks_of_monthly_gifts(spark):
         ("b", "2023-04", "2023-04", 1, 1, False), ("c", "2023-05", "2023-05", 1, 1, False)]
 
 
+def test_streaks_read_their_gifts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    days = [("a", "2023-01-01"), ("a", "2023-02-01"), ("b", "2023-05-01")]
+    gifts = spark.createDataFrame(spark.sparkContext.parallelize(days, 1).map(noted), "donor_key string, donation_date string")
+    found = V.recurring_streaks(gifts, loads.materialize).collect()
+    assert sorted(map(tuple, found)) == [("a", "2023-01", "2023-02", 2, 2, True), ("b", "2023-05", "2023-05", 1, 1, False)]
+    assert read.value == len(days)
+
+
+def test_gifts_are_the_same_when_the_gate_comes_before_the_current_version(spark):
+    rng = random.Random(4)
+    lines = [line("l1", "Mug", MERCH), line("l2", "Gift", GIFT, "5"), line("l3", "Tip", None, "2"), line("l4", "recurring", GIFT, None)]
+    docs = [order(f"o{rng.randrange(150)}", rng.sample(lines, rng.randrange(5)), rng.choice(["PAID", "REFUNDED", None]), rng.choice(["2024-03-01T10:00:00Z", None]),
+                  f"2024-03-0{rng.randrange(1, 4)} 11:00:00", rng.random() < 0.1, rng.choice(["c1", "", None]), rng.choice(["a@x", None])) for _ in range(400)]
+    orders = frame(spark, "shop_orders", docs + docs[:50])
+    email = O.donor_columns()["email"]
+    late = O.kept_headers(O.current_headers(orders, gift_products(spark))).withColumn("donor", email)
+    early = O.kept_headers(O.current_headers(orders, gift_products(spark), for_gifts={"donor": email}))
+    found = [O.gift_rows(x, keep=["donor", "processed_at", "reason"]).drop("line_pos").collect() for x in (late, early)]
+    assert len(found[0]) > 10
+    assert sorted(map(repr, found[0])) == sorted(map(repr, found[1]))
+
+
 def test_receipts_add_up_and_take_the_newest_address(spark):
     columns = ["contact_key", "order_id", "processed_at", "donation_date", "currency", "amount", *V.RECEIPT_FIELDS]
     rows = [("c1", "o1", "2023-01-05T00:00:00Z", "2023-01-05", "CAD", "5", "Old", "a@x", "1", "", "", "", ""),

annual_receipts: shuffle gifts without other documents, link people only by shared e-mails

Symptom: Yearly receipts shuffled fifteen times what they read from the landed orders.
Evidence: Whole current orders were shuffled twice, once for gifts and once for donors, with orders that hold no kept gift. Each round that links people then shuffled a link for every e-mail, though most belong to one contact.
Fix: Both passes apply the gift gate before the shuffle. Contacts that share an e-mail are linked with the smallest of them, so e-mails of one contact take no part in the rounds. donor_merge gains from both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 844 s, shuffle 3.49 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 3266 -> 1904 s, shuffle 23.10 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 856 -> 940 MB; with hot keys, at 1 GB of input CPU 913 -> 791 s, shuffle 4.20 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -12,8 +12,6 @@ from gyre.operators import loads as L
 from gyre.operators import orders as O
 
 ERP_PREFIX = "erp:"
-# Sorts e-mails after all contact keys, so that the smallest node of a group is a contact.
-EMAIL_PREFIX = "\U0010ffff"
 
 
 def store_records(headers: DataFrame) -> DataFrame:
@@ -52,19 +50,21 @@ def donor_merge(store: DataFrame, members: DataFrame, erp: DataFrame, keep: Call
     """Person of each contact record: the smallest contact key among the records linked with it.
 
     Records are linked by equal e-mails, trimmed and in lower case, and an ERP
-    contact is also linked with the record whose key it carries. An e-mail is a
-    node of its own, so one shared by n records takes n links. A record without
-    links is its own person.
+    contact is also linked with the record whose key it carries. All records
+    that share an e-mail are linked with the smallest of them, so n records take
+    n - 1 links, and an e-mail of one record takes none. A record without links
+    is its own person.
     """
     same = ["contact_key", "email"]
     rows = store.select(*same).unionByName(members.select(*same)).unionByName(erp.select(*same))
     rows = keep(rows.select("contact_key", F.lower(strip_ws(F.col("email"))).alias("email")).distinct())
     records = rows.select("contact_key").distinct()
-    by_email = rows.where(F.col("email") != "").select(
-        F.col("contact_key").alias("a"), F.concat(F.lit(EMAIL_PREFIX), F.col("email")).alias("b"))
+    named = rows.where(F.col("email") != "")
+    shared = named.groupBy("email").agg(F.min("contact_key").alias("b"), F.max("contact_key").alias("last")).where("b <> last")
+    by_email = named.join(shared, "email").where("contact_key <> b").select(F.col("contact_key").alias("a"), "b")
     by_key = erp.select(F.col("contact_key").alias("a"), F.col("same_as").alias("b")).join(
         records.select(F.col("contact_key").alias("b")), "b", "left_semi")
-    groups = linked_groups(by_email.unionByName(by_key.select("a", "b")), keep)
+    groups = linked_groups(by_email.unionByName(by_key), keep)
     persons = keep(records.join(groups, F.col("contact_key") == F.col("node"), "left").select(
         "contact_key", F.coalesce("smallest", "contact_key").alias("person_id")))
     sizes = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_records"))

@@ -100,7 +100,7 @@ def annual_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Yearly donation receipts per person, over all accounts and guest orders."""
     donor = O.donor_columns()
     fields = {c: donor[c] for c in V.RECEIPT_FIELDS} | {"contact_key": L.contact_key(donor["customer_id"], F.col("order_id"))}
-    kept = O.kept_headers(_headers(spark, root)).withColumns(fields)
+    kept = O.kept_headers(_headers(spark, root, fields))
     return V.annual_receipts(O.gift_rows(kept, keep=[*fields, "processed_at", "order_id"]), donor_merge(spark, root))
 
 
@@ -136,5 +136,5 @@ def donor_merge(spark: SparkSession, root: str) -> DataFrame:
     contacts = read_table(spark, root, "erp_contacts")
     members = M.member_rows(read_table(spark, root, "member_pages"))
     emails = M.member_email(members, M.pledge_emails(read_table(spark, root, "pledge_pages")))
-    return P.donor_merge(P.store_records(_headers(spark, root)), M.member_contacts(members, emails, contacts),
+    return P.donor_merge(P.store_records(_headers(spark, root, {})), M.member_contacts(members, emails, contacts),
                          P.erp_records(contacts), materialize)

@@ -184,6 +184,22 @@ def test_people_are_linked_through_chains_of_emails(spark):
     assert found == want | {x[0]: ("erp:00", 20) for x in chain}
 
 
+def test_emails_of_one_contact_take_no_links(spark):
+    columns, stored = "contact_key string, email string", []
+
+    def keep(found):
+        stored.append(loads.materialize(found))
+        return stored[-1]
+
+    own = [(f"c{i}", f"{i}@x") for i in range(5)]
+    store = spark.createDataFrame([*own, *own, ("c1", "shared@x"), ("c3", "Shared@x"), (None, "0@x")], columns)
+    erp = spark.createDataFrame([], f"{columns}, same_as string")
+    found = {(r.contact_key, r.person_id, r.n_records) for r in P.donor_merge(store, spark.createDataFrame([], columns), erp, keep).collect()}
+    assert found == {("c0", "c0", 1), ("c1", "c1", 2), ("c2", "c2", 1), ("c3", "c1", 2), ("c4", "c4", 1)}
+    links = stored[1]
+    assert {tuple(x) for x in links.collect()} == {("c1", "c3"), ("c3", "c1")}
+
+
 def test_contacts_written_equal_the_counter_and_are_found_again(spark, sf_tiny, scratch):
     out = f"{scratch}/out"
 
